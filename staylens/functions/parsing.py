@@ -1,94 +1,85 @@
-"""Column expressions that type raw listing text.
+"""Typing rules for raw listing text, as Spark SQL expressions.
 
-Each ``parse_*`` function returns ``(value, failed)``: the typed value (null when the
-text is null or breaks its rule) and a boolean column that is true only when a
-non-null text broke the rule. Everything is a built-in expression, so parsing
-stays inside whole-stage code generation.
+``typed_sql(column)`` gives the expression that types one raw text column: the
+typed value, or null when the text is null or breaks the column's rule. A value
+failed to parse exactly when its text is present and its typed value is null.
+Expressions are SQL text so that a 40-column staging projection is built in one
+call and compiled whole by Catalyst and whole-stage code generation.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staylens.schemas import NULL_TOKENS, RANGES, STAGED_TYPES
 
-_INTEGER = r"^-?[0-9]+(\.0)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MONEY = r"^\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?$"
-_RATE = r"^[0-9]+(\.[0-9]{1,2})?%$"
+_INTEGER = "^-?[0-9]+([.]0)?$"
+_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_MONEY = "^[$]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)([.][0-9]{1,2})?$"
+_RATE = "^[0-9]+([.][0-9]{1,2})?%$"
 
 
-def null_tokens_to_null(c: Column) -> Column:
-    """Null when the whole field is one of the missing-value tokens; text kept byte for byte."""
-    return F.when(~c.isin(*NULL_TOKENS), c)
-
-
-def is_null_token(c: Column) -> Column:
-    return c.isin(*NULL_TOKENS)
-
-
-def _checked(text: Column, ok: Column, value: Column) -> tuple[Column, Column]:
-    good = F.coalesce(ok & value.isNotNull(), F.lit(False))
-    return F.when(good, value), text.isNotNull() & ~good
-
-
-def parse_integer(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """Optional '-', digits, optional '.0'; null when the value does not fit the type."""
-    digits = F.regexp_replace(text, r"\.0$", "")
-    return _checked(text, text.rlike(_INTEGER), digits.try_cast(dtype))
-
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def parse_date(text: Column) -> tuple[Column, Column]:
-    """A real calendar date written yyyy-MM-dd."""
-    return _checked(text, text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
+def null_tokens_sql(col: str) -> str:
+    """The column's text, or null when the whole field is a missing-value token."""
+    tokens = ", ".join(_quote(t) for t in NULL_TOKENS)
+    return f"CASE WHEN `{col}` IN ({tokens}) THEN NULL ELSE `{col}` END"
 
-def parse_money(text: Column, dtype: T.DecimalType) -> tuple[Column, Column]:
-    """'$1,250.00' style amounts: optional '$', comma groups of three, up to two decimals."""
-    plain = F.translate(text, "$,", "")
-    return _checked(text, text.rlike(_MONEY), plain.try_cast(dtype))
 
+def null_tokens_to_null(c: Column) -> Column:
+    """Column form of ``null_tokens_sql``: text kept byte for byte unless it is a token."""
+    return F.when(~c.isin(*NULL_TOKENS), c)
 
-def parse_rate(text: Column, dtype: T.DecimalType) -> tuple[Column, Column]:
-    """'95%' style percentages from 0 to 100."""
-    value = F.regexp_replace(text, "%$", "").try_cast(dtype)
-    return _checked(text, text.rlike(_RATE) & value.between(0, 100), value)
 
+def is_null_token(c: Column) -> Column:
+    return c.isin(*NULL_TOKENS)
 
-def parse_flag(text: Column) -> tuple[Column, Column]:
-    """'t' is true and 'f' false; anything else fails."""
-    value = F.when(text == "t", F.lit(True)).when(text == "f", F.lit(False))
-    return _checked(text, text.isin("t", "f"), value)
 
+def _checked(ok: str, value: str) -> str:
+    return f"CASE WHEN coalesce(({ok}) AND ({value}) IS NOT NULL, false) THEN {value} END"
 
-def parse_decimal(text: Column, dtype: T.DecimalType, low=None, high=None) -> tuple[Column, Column]:
-    """Optional '-', digits, optional '.' and at most ``scale`` digits, within [low, high]."""
-    pattern = rf"^-?[0-9]+(\.[0-9]{{1,{dtype.scale}}})?$"
-    value = text.try_cast(dtype)
-    ok = text.rlike(pattern)
-    if low is not None:
-        ok = ok & (value >= F.lit(low))
-    if high is not None:
-        ok = ok & (value <= F.lit(high))
-    return _checked(text, ok, value)
 
+def typed_sql(name: str, text: str | None = None) -> str:
+    """SQL typing ``text`` (default: the column ``name``) by the staging rule of ``name``.
 
-def parse_column(name: str, text: Column) -> tuple[Column, Column]:
-    """Type one listing column by its staging rule."""
+    integer: optional '-', digits, optional '.0', fitting the type; date: a real
+    yyyy-MM-dd date; money: optional '$', comma groups of three, up to two decimals;
+    rate: up to two decimals then '%', 0 to 100; flag: 't' or 'f'; decimal: optional
+    '-', digits, at most ``scale`` decimals, within the column's range.
+    """
     kind, dtype = STAGED_TYPES[name]
+    t = text or f"`{name}`"
+    sql_type = dtype.simpleString().upper()
     if kind == "text":
-        return text, F.lit(False)
+        return t
     if kind == "integer":
-        return parse_integer(text, dtype)
+        return _checked(f"{t} RLIKE '{_INTEGER}'", f"try_cast(regexp_replace({t}, '[.]0$', '') AS {sql_type})")
     if kind == "date":
-        return parse_date(text)
+        return _checked(f"{t} RLIKE '{_DATE}'", f"try_to_date({t}, 'yyyy-MM-dd')")
     if kind == "money":
-        return parse_money(text, dtype)
+        return _checked(f"{t} RLIKE '{_MONEY}'", f"try_cast(translate({t}, '$,', '') AS {sql_type})")
     if kind == "rate":
-        return parse_rate(text, dtype)
+        value = f"try_cast(regexp_replace({t}, '%$', '') AS {sql_type})"
+        return _checked(f"{t} RLIKE '{_RATE}' AND {value} BETWEEN 0 AND 100", value)
     if kind == "flag":
-        return parse_flag(text)
+        return f"CASE {t} WHEN 't' THEN true WHEN 'f' THEN false END"
+    value = f"try_cast({t} AS {sql_type})"
+    ok = f"{t} RLIKE '^-?[0-9]+([.][0-9]{{1,{dtype.scale}}})?$'"
     low, high = RANGES.get(name, (None, None))
-    return parse_decimal(text, dtype, low, high)
+    if low is not None:
+        ok += f" AND {value} >= {low}"
+    if high is not None:
+        ok += f" AND {value} <= {high}"
+    return _checked(ok, value)
+
+
+def failed_sql(name: str, text: str | None = None) -> str:
+    """True when a present text breaks the rule of ``name`` (never true for text columns)."""
+    t = text or f"`{name}`"
+    if STAGED_TYPES[name][0] == "text":
+        return "false"
+    return f"({t} IS NOT NULL AND ({typed_sql(name, t)}) IS NULL)"

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import is_null_token, null_tokens_to_null, parse_column
+from staylens.functions.parsing import failed_sql, is_null_token, null_tokens_sql, typed_sql
 from staylens.schemas import LISTING_COLUMNS, STAGED_TYPES, TYPED_COLUMNS
 
 SOURCE_COLUMNS = ("source_id", "snapshot_date")
@@ -19,15 +17,14 @@ def stage_listings(ingested: DataFrame) -> DataFrame:
     One output row per input row. Lineage columns (source_id, snapshot_date), when
     present, pass through after parse_errors.
     """
-    values, failures = [], []
-    for name in LISTING_COLUMNS:
-        value, failed = parse_column(name, F.col(name))
-        values.append(value.alias(name))
-        if STAGED_TYPES[name][0] != "text":
-            failures.append(failed.cast("int"))
-    errors = reduce(lambda a, b: a + b, failures).cast("int").alias("parse_errors")
     extra = [c for c in SOURCE_COLUMNS if c in ingested.columns]
-    return ingested.select(*values, errors, *extra)
+    typed = ingested.selectExpr(
+        *[f"{typed_sql(c)} AS `{c}`" for c in LISTING_COLUMNS],
+        *[f"`{c}` AS `_raw_{c}`" for c in TYPED_COLUMNS],
+        *extra,
+    )
+    errors = " + ".join(f"CAST(`_raw_{c}` IS NOT NULL AND `{c}` IS NULL AS INT)" for c in TYPED_COLUMNS)
+    return typed.selectExpr(*[f"`{c}`" for c in LISTING_COLUMNS], f"CAST({errors} AS INT) AS parse_errors", *extra)
 
 
 def fact_eligible(staged: DataFrame) -> DataFrame:
@@ -42,11 +39,9 @@ def parse_error_report(ingested: DataFrame) -> DataFrame:
     """
     aggs = []
     for name in TYPED_COLUMNS:
-        _, failed = parse_column(name, F.col(name))
-        aggs.append(F.count(name).alias(f"p_{name}"))
-        aggs.append(F.count_if(failed).alias(f"f_{name}"))
-    wide = ingested.agg(*aggs)
-    pairs = ", ".join(f"'{n}', p_{n}, f_{n}" for n in TYPED_COLUMNS)
+        aggs += [f"count(`{name}`) AS `p_{name}`", f"count_if({failed_sql(name)}) AS `f_{name}`"]
+    wide = ingested.selectExpr(*aggs)
+    pairs = ", ".join(f"'{n}', `p_{n}`, `f_{n}`" for n in TYPED_COLUMNS)
     return wide.selectExpr(f"stack({len(TYPED_COLUMNS)}, {pairs}) as (column_name, present, failed)") \
         .select("column_name", F.col("present").cast("bigint"), F.col("failed").cast("bigint"))
 
@@ -78,8 +73,8 @@ def quarantine_listing_rows(landed: DataFrame) -> DataFrame:
     'bad_id' when the id is null after typing, else 'bad_last_scraped'. The raw
     values are as landed, before null-token handling.
     """
-    typed_id, _ = parse_column("id", null_tokens_to_null(F.col("id")))
-    typed_date, _ = parse_column("last_scraped", null_tokens_to_null(F.col("last_scraped")))
+    typed_id = F.expr(typed_sql("id", f"({null_tokens_sql('id')})"))
+    typed_date = F.expr(typed_sql("last_scraped", f"({null_tokens_sql('last_scraped')})"))
     reason = F.when(typed_id.isNull(), F.lit("bad_id")).when(typed_date.isNull(), F.lit("bad_last_scraped"))
     return landed.select(
         "source_id", F.col("id").alias("raw_id"), F.col("last_scraped").alias("raw_last_scraped"),

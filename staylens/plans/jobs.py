@@ -12,10 +12,13 @@ from staylens.operators import analytics, correlation, snapshots, staging
 from staylens.operators import weather_analytics as wxa
 from staylens.operators.fact import check_keys as _check_keys
 from staylens.operators.fact import listing_plausibility_checks as _plausibility
+from staylens.plans import ingest
 from staylens.plans.warehouse import Warehouse
 from staylens.schemas import MAIN_POINT
 from staylens.session import apply_job_conf
+from staylens.sources.requests import DEFAULT_ARCHIVE_URL
 from staylens.sources import listings as listing_source
+from staylens.sources import requests
 from staylens.sources import weather as weather_source
 
 
@@ -273,3 +276,29 @@ def weather_plausibility_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
 def weather_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wxa.weather_revisions(_warehouse(spark, raw_dir).raw.weather_payloads)
 
+
+
+# ingest runs and their logs
+
+def source_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _warehouse(spark, raw_dir).raw
+    return ingest.source_status(raw.listing_files, raw.weather_requests, raw.weather_payloads)
+
+
+def ingest_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole ingest run; writes the outputs and run log, returns each source's outcome."""
+    apply_job_conf(spark)
+    return ingest.ingest_run(spark, raw_dir, out_dir)
+
+
+def resume_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _warehouse(spark, raw_dir).raw
+    return ingest.resume_plan(raw.run_log, raw.listing_files, raw.weather_requests)
+
+
+def run_step_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ingest.run_step_log(_warehouse(spark, raw_dir).raw.run_log)
+
+
+def weather_request_urls(spark: SparkSession, raw_dir: str, base_url: str = DEFAULT_ARCHIVE_URL) -> DataFrame:
+    return requests.weather_request_urls(_warehouse(spark, raw_dir).raw.weather_requests, base_url)

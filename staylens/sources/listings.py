@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.joins import broadcast_if_small
-from staylens.functions.parsing import null_tokens_to_null
+from staylens.functions.parsing import null_tokens_sql
 from staylens.schemas import LISTING_COLUMNS
 
 
@@ -50,12 +49,27 @@ def loaded_files(listing_files: DataFrame) -> DataFrame:
 def landed_rows(listing_snapshots: DataFrame, listing_files: DataFrame) -> DataFrame:
     """Rows of loaded files, raw text untouched, with source_id and snapshot_date.
 
-    The file table is tiny next to the rows (a file holds thousands of rows), so it is
-    broadcast after a size check and the join never shuffles the rows.
+    The file table is tiny next to the rows (a file holds thousands of rows). Spark
+    broadcasts it when its measured size is under the broadcast threshold, so the rows
+    never shuffle; beyond it the join falls back to a shuffle join.
     """
-    files = broadcast_if_small(loaded_files(listing_files))
+    files = loaded_files(listing_files)
     rows = listing_snapshots.select(*LISTING_COLUMNS, "source_id")
-    return rows.join(files, "source_id", "inner")
+    return spread(rows.join(files, "source_id", "inner"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all cores when the scan yields fewer splits than cores.
+
+    Landed extracts can be a few large files with one row group each, which Spark
+    reads as one task apiece; typing 40 columns of text is CPU-heavy, so such input is
+    spread first. Inputs already split at least once per core pass through untouched,
+    which is the normal case on a large cluster.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def listings_ingest(listing_snapshots: DataFrame, listing_files: DataFrame,
@@ -66,7 +80,7 @@ def listings_ingest(listing_snapshots: DataFrame, listing_files: DataFrame,
     of each row's file are kept too, for lineage and tie-breaking downstream.
     """
     rows = landed_rows(listing_snapshots, listing_files)
-    cols = [null_tokens_to_null(F.col(c)).alias(c) for c in LISTING_COLUMNS]
+    cols = [f"{null_tokens_sql(c)} AS `{c}`" for c in LISTING_COLUMNS]
     if keep_source:
-        cols += [F.col("source_id"), F.col("snapshot_date")]
-    return rows.select(*cols)
+        cols += ["source_id", "snapshot_date"]
+    return rows.selectExpr(*cols)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.functions.joins import broadcast_if_small
 from staylens.schemas import WEATHER_MEASURES, WEATHER_VARIABLES
 
 DAILY_SCHEMA = T.StructType(
@@ -103,7 +102,7 @@ def weather_ingest(weather_requests: DataFrame, weather_payloads: DataFrame,
     """
     valid = checked_fetches(weather_payloads).filter(F.col("cause").isNull())
     latest = latest_per_request(valid).drop("fetch_rank")
-    points = broadcast_if_small(weather_requests.select("request_id", "latitude", "longitude"))
+    points = weather_requests.select("request_id", "latitude", "longitude")
     keep = ("fetch_id", "fetched_at") if keep_fetch else ()
     rows = daily_rows(latest.join(points, "request_id", "inner"), keep=("latitude", "longitude", *keep))
     return rows
