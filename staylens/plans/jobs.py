@@ -20,6 +20,8 @@ from staylens.sources.requests import DEFAULT_ARCHIVE_URL
 from staylens.sources import listings as listing_source
 from staylens.sources import requests
 from staylens.sources import weather as weather_source
+from staylens.streaming import listings as stream_listings
+from staylens.streaming import weather as stream_weather
 
 
 def _warehouse(spark: SparkSession, raw_dir: str, **kwargs) -> Warehouse:
@@ -302,3 +304,25 @@ def run_step_log(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def weather_request_urls(spark: SparkSession, raw_dir: str, base_url: str = DEFAULT_ARCHIVE_URL) -> DataFrame:
     return requests.weather_request_urls(_warehouse(spark, raw_dir).raw.weather_requests, base_url)
+
+
+# streams (each runs to the end of the landed data, then returns its current table)
+
+def listing_stream_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stream_listings.listing_stream_latest(spark, raw_dir)
+
+
+def listing_stream_neighbourhood_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stream_listings.listing_stream_neighbourhood_counts(spark, raw_dir)
+
+
+def listing_files_stream_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stream_listings.listing_files_stream_ingest(spark, raw_dir)
+
+
+def weather_payload_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stream_weather.weather_payload_stream(spark, raw_dir)
+
+
+def run_log_stream_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stream_weather.run_log_stream_status(spark, raw_dir)
