@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import analytics, correlation, snapshots, staging
+from staylens.operators import analytics, correlation, models, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
 from staylens.operators.fact import check_keys as _check_keys
 from staylens.operators.fact import listing_plausibility_checks as _plausibility
-from staylens.plans import ingest
+from staylens.plans import ingest, merge, refresh
 from staylens.plans.warehouse import Warehouse
 from staylens.schemas import MAIN_POINT
 from staylens.session import apply_job_conf
@@ -326,3 +326,44 @@ def weather_payload_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def run_log_stream_status(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stream_weather.run_log_stream_status(spark, raw_dir)
+
+
+# incremental merges and whole-warehouse runs
+
+def merge_snapshot_into_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return merge.merge_snapshot_into_fact(spark, raw_dir)
+
+
+def upsert_dim_host(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return merge.upsert_dim_host(spark, raw_dir)
+
+
+def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return refresh.warehouse_build(spark, raw_dir)
+
+
+def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return refresh.warehouse_refresh(spark, raw_dir)
+
+
+def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return refresh.dashboard_refresh(spark, raw_dir)
+
+
+# spatial and models
+
+def nearest_weather_point(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _warehouse(spark, raw_dir)
+    return spatial.nearest_weather_point(wh.star(latest=True, host=False), wh.staged_weather)
+
+
+def location_clusters(spark: SparkSession, raw_dir: str, k: int = 8) -> DataFrame:
+    return spatial.location_clusters(_warehouse(spark, raw_dir).star(latest=True, host=False), k=k)
+
+
+def rating_weather_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.rating_weather_regression(_warehouse(spark, raw_dir).star(latest=True, host=False))
+
+
+def listing_price_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.listing_price_model(_warehouse(spark, raw_dir).star(latest=True, host=False))
