@@ -83,3 +83,41 @@ def failed_sql(name: str, text: str | None = None) -> str:
     if STAGED_TYPES[name][0] == "text":
         return "false"
     return f"({t} IS NOT NULL AND ({typed_sql(name, t)}) IS NULL)"
+
+
+def duckdb_typed_sql(name: str, text: str) -> str:
+    """The same typing rule as ``typed_sql``, written for DuckDB (reference SQL only)."""
+    kind, dtype = STAGED_TYPES[name]
+    sql_type = dtype.simpleString().upper()
+    if kind == "text":
+        return text
+
+    def checked(ok: str, value: str) -> str:
+        return f"CASE WHEN coalesce(({ok}) AND ({value}) IS NOT NULL, false) THEN {value} END"
+
+    if kind == "integer":
+        return checked(f"regexp_full_match({text}, '{_INTEGER[1:-1]}')",
+                       f"TRY_CAST(regexp_replace({text}, '[.]0$', '') AS {sql_type})")
+    if kind == "date":
+        return checked(f"regexp_full_match({text}, '{_DATE[1:-1]}')", f"TRY_CAST({text} AS DATE)")
+    if kind == "money":
+        return checked(f"regexp_full_match({text}, '{_MONEY[1:-1]}')",
+                       f"TRY_CAST(replace(replace({text}, '$', ''), ',', '') AS {sql_type})")
+    if kind == "rate":
+        value = f"TRY_CAST(regexp_replace({text}, '%$', '') AS {sql_type})"
+        return checked(f"regexp_full_match({text}, '{_RATE[1:-1]}') AND {value} BETWEEN 0 AND 100", value)
+    if kind == "flag":
+        return f"CASE {text} WHEN 't' THEN true WHEN 'f' THEN false END"
+    value = f"TRY_CAST({text} AS {sql_type})"
+    ok = f"regexp_full_match({text}, '-?[0-9]+([.][0-9]{{1,{dtype.scale}}})?')"
+    low, high = RANGES.get(name, (None, None))
+    if low is not None:
+        ok += f" AND {value} >= {low}"
+    if high is not None:
+        ok += f" AND {value} <= {high}"
+    return checked(ok, value)
+
+
+def duckdb_null_tokens_sql(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END"

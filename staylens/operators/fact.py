@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.joins import bounded_broadcast
 from staylens.functions.keys import keep_first
-from staylens.operators.dimensions import date_parts, location_key, property_key
+from staylens.operators.dimensions import STAR_CTES_SQL, date_parts, location_key, property_key
 from staylens.schemas import (
     DATE_PART_COLUMNS,
     FACT_COLUMNS,
@@ -221,3 +221,50 @@ def listing_plausibility_checks(fact: DataFrame) -> DataFrame:
     return (
         fact.select("listing_id", "last_scraped", F.explode(F.array_compact(failed)).alias("rule"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the fact, the star and the checks; the star
+# CTEs are defined with the dimensions.
+
+FACT_LISTINGS_SQL = STAR_CTES_SQL + "\nSELECT * FROM fact"
+
+LISTING_STAR_SQL = STAR_CTES_SQL + "\nSELECT * FROM star"
+
+LISTING_PLAUSIBILITY_CHECKS_SQL = STAR_CTES_SQL + """
+SELECT listing_id, last_scraped, rule FROM (
+    SELECT listing_id, last_scraped, 'nights_order' AS rule FROM fact WHERE minimum_nights > maximum_nights
+    UNION ALL SELECT listing_id, last_scraped, 'availability_range' FROM fact
+        WHERE availability_365 < 0 OR availability_365 > 365
+    UNION ALL SELECT listing_id, last_scraped, 'reviews_ltm_within_total' FROM fact
+        WHERE number_of_reviews_ltm > number_of_reviews
+    UNION ALL SELECT listing_id, last_scraped, 'occupancy_range' FROM fact
+        WHERE occupancy_rate < 0 OR occupancy_rate > 1
+    UNION ALL SELECT listing_id, last_scraped, 'scores_without_reviews' FROM fact
+        WHERE number_of_reviews = 0 AND review_scores_rating IS NOT NULL
+    UNION ALL SELECT listing_id, last_scraped, 'price_positive' FROM fact WHERE price <= 0
+)"""
+
+CHECK_KEYS_SQL = STAR_CTES_SQL + """
+SELECT 'stage_listings' AS table_name, 'null_id' AS check_name, count(*) FILTER (WHERE id IS NULL) AS violations
+FROM staged
+UNION ALL SELECT 'stage_listings', 'null_last_scraped', count(*) FILTER (WHERE id IS NOT NULL AND last_scraped IS NULL)
+FROM staged
+UNION ALL SELECT 'stage_listings', 'duplicate_grain', (SELECT count(*) FROM eligible)
+    - (SELECT count(*) FROM (SELECT DISTINCT id, last_scraped FROM eligible))
+UNION ALL SELECT 'fact_listings', 'duplicate_key', (SELECT count(*) FROM fact)
+    - (SELECT count(*) FROM (SELECT DISTINCT listing_id, last_scraped FROM fact))
+UNION ALL SELECT 'fact_listings', 'null_key', count(*) FILTER (WHERE listing_id IS NULL OR last_scraped IS NULL)
+FROM fact
+UNION ALL SELECT 'fact_listings', 'null_host', count(*) FILTER (WHERE host_id IS NULL) FROM fact
+UNION ALL SELECT 'fact_listings', 'orphan_host', count(*) FROM fact f
+    WHERE f.host_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_host h WHERE h.host_id = f.host_id)
+UNION ALL SELECT 'fact_listings', 'no_weather', count(*) FILTER (WHERE weather_id IS NULL) FROM fact
+UNION ALL SELECT 'dim_host', 'duplicate_key', count(*) - count(DISTINCT host_id) FROM dim_host
+UNION ALL SELECT 'dim_property', 'duplicate_key', count(*) - (SELECT count(*) FROM (
+    SELECT DISTINCT property_type, room_type, accommodates, bathrooms_text, bedrooms, beds FROM dim_property))
+FROM dim_property
+UNION ALL SELECT 'dim_location', 'duplicate_key', count(*) - (SELECT count(*) FROM (
+    SELECT DISTINCT neighbourhood_cleansed, neighbourhood_group_cleansed, latitude, longitude FROM dim_location))
+FROM dim_location
+UNION ALL SELECT 'dim_date', 'duplicate_key', count(*) - count(DISTINCT full_date) FROM dim_date
+UNION ALL SELECT 'dim_weather', 'duplicate_key', count(*) - count(DISTINCT weather_date) FROM dim_weather"""

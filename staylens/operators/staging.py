@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.parsing import failed_sql, is_null_token, null_tokens_sql, typed_sql
-from staylens.schemas import LISTING_COLUMNS, STAGED_TYPES, TYPED_COLUMNS
+from staylens.functions.parsing import (
+    duckdb_null_tokens_sql,
+    duckdb_typed_sql,
+    failed_sql,
+    is_null_token,
+    null_tokens_sql,
+    typed_sql,
+)
+from staylens.schemas import LISTING_COLUMNS, NULL_TOKENS, STAGED_TYPES, TYPED_COLUMNS
 
 SOURCE_COLUMNS = ("source_id", "snapshot_date")
 
@@ -101,3 +108,85 @@ def duplicate_listing_keys(staged: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") >= 2)
     )
+
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names. The common table expressions state the ingest, staging and fact rules
+# independently of the Spark plans above; tests compare each job with its query.
+
+def _listing_ctes() -> str:
+    required = ", ".join(f"'{c}'" for c in LISTING_COLUMNS)
+    ingested = ", ".join(f"{duckdb_null_tokens_sql('s.' + c)} AS {c}" for c in LISTING_COLUMNS)
+    typed = ", ".join(f"{duckdb_typed_sql(c, c)} AS {c}" for c in LISTING_COLUMNS)
+    errors = " + ".join(_duckdb_failed(c) for c in TYPED_COLUMNS)
+    return f"""
+WITH loaded_files AS (
+    SELECT source_id, snapshot_date FROM listing_files
+    WHERE http_status = 200 AND error IS NULL AND header IS NOT NULL
+      AND list_has_all(header, [{required}])
+),
+landed AS (
+    SELECT s.*, f.snapshot_date FROM listing_snapshots s JOIN loaded_files f ON s.source_id = f.source_id
+),
+ingested AS (SELECT {ingested}, s.source_id, s.snapshot_date FROM landed s),
+staged AS (
+    SELECT {typed}, CAST({errors} AS INTEGER) AS parse_errors, source_id, snapshot_date FROM ingested
+),
+eligible AS (SELECT * FROM staged WHERE id IS NOT NULL AND last_scraped IS NOT NULL),
+fact_rows AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id, last_scraped
+                                     ORDER BY snapshot_date DESC, source_id DESC) AS rn
+        FROM eligible) WHERE rn = 1
+),
+latest_rows AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id
+                                     ORDER BY last_scraped DESC, snapshot_date DESC, source_id DESC) AS rn
+        FROM eligible) WHERE rn = 1
+)"""
+
+
+def _duckdb_failed(c: str) -> str:
+    return f"CAST({c} IS NOT NULL AND ({duckdb_typed_sql(c, c)}) IS NULL AS INTEGER)"
+
+
+def _tokens() -> str:
+    return ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+
+LISTING_CTES_SQL = _listing_ctes()
+
+LISTINGS_INGEST_SQL = LISTING_CTES_SQL + "\nSELECT * EXCLUDE (source_id, snapshot_date) FROM ingested"
+
+STAGE_LISTINGS_SQL = LISTING_CTES_SQL + "\nSELECT * EXCLUDE (source_id, snapshot_date) FROM staged"
+
+LATEST_LISTING_PER_ID_SQL = LISTING_CTES_SQL + \
+    "\nSELECT * EXCLUDE (parse_errors, source_id, snapshot_date) FROM latest_rows"
+
+PARSE_ERROR_REPORT_SQL = LISTING_CTES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS present, sum({_duckdb_failed(c)}) AS failed FROM ingested"
+    for c in TYPED_COLUMNS
+)
+
+COLUMN_NULL_PROFILE_SQL = LISTING_CTES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT source_id, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS raw_null, "
+    f"count(*) FILTER (WHERE {c} IN ({_tokens()})) AS token, "
+    f"count(*) FILTER (WHERE {c} NOT IN ({_tokens()})) AS filled FROM landed GROUP BY source_id"
+    for c in LISTING_COLUMNS
+)
+
+DUPLICATE_LISTING_KEYS_SQL = LISTING_CTES_SQL + f"""
+SELECT id, last_scraped, count(*) AS copies,
+       count(DISTINCT struct_pack({", ".join(f"{c} := {c}" for c in LISTING_COLUMNS if c not in ("id", "last_scraped"))})) AS distinct_versions,
+       count(DISTINCT source_id) AS files
+FROM eligible GROUP BY id, last_scraped HAVING count(*) >= 2"""
+
+QUARANTINE_LISTING_ROWS_SQL = LISTING_CTES_SQL + f"""
+SELECT source_id, id AS raw_id, last_scraped AS raw_last_scraped,
+       CASE WHEN ({duckdb_typed_sql("id", duckdb_null_tokens_sql("id"))}) IS NULL THEN 'bad_id'
+            ELSE 'bad_last_scraped' END AS reason
+FROM landed
+WHERE ({duckdb_typed_sql("id", duckdb_null_tokens_sql("id"))}) IS NULL
+   OR ({duckdb_typed_sql("last_scraped", duckdb_null_tokens_sql("last_scraped"))}) IS NULL"""

@@ -143,3 +143,71 @@ def stage_weather(ingested_with_fetch: DataFrame) -> DataFrame:
         .filter("_rn = 1")
         .select("latitude", "longitude", "date", *WEATHER_MEASURES)
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their
+# names: fetch validity, the newest valid fetch per request and its daily rows.
+
+def _weather_ctes() -> str:
+    measures = ",\n           ".join(
+        f"TRY_CAST(json_extract(body, '$.daily.{key}') AS DOUBLE[]) AS {out}" for key, out in WEATHER_VARIABLES
+    )
+    ragged = " OR ".join(f"coalesce(len({out}) <> len(t), false)" for _, out in WEATHER_VARIABLES)
+    day_values = ",\n           ".join(f"{out}[i] AS {out}" for _, out in WEATHER_VARIABLES)
+    return f"""
+WITH parsed AS (
+    SELECT fetch_id, request_id, fetched_at, http_status, body,
+           coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' AS is_object,
+           CASE WHEN coalesce(json_valid(body), false) THEN json_type(body, '$.daily') END AS daily_type,
+           CASE WHEN coalesce(json_valid(body), false) THEN json_type(body, '$.daily.time') END AS time_type
+    FROM weather_payloads
+),
+arrays AS (
+    SELECT *, CASE WHEN time_type = 'ARRAY' THEN TRY_CAST(json_extract(body, '$.daily.time') AS VARCHAR[]) END AS t,
+           {measures}
+    FROM parsed
+),
+checked AS (
+    SELECT *,
+           CASE WHEN http_status IS NULL THEN 'timeout'
+                WHEN http_status <> 200 THEN 'http_error'
+                WHEN body IS NULL OR NOT is_object THEN 'not_json'
+                WHEN daily_type IS DISTINCT FROM 'OBJECT' OR t IS NULL THEN 'no_daily'
+                WHEN {ragged} THEN 'ragged'
+                WHEN list_count(list_filter(t, lambda d: regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                                     AND TRY_CAST(d AS DATE) IS NOT NULL)) <> len(t)
+                     OR len(list_distinct(t)) <> len(t) THEN 'bad_date'
+           END AS cause
+    FROM arrays
+),
+newest_valid AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+        FROM checked WHERE cause IS NULL) WHERE rn = 1
+),
+weather_rows AS (
+    SELECT v.request_id, CAST(v.t[i] AS DATE) AS date,
+           {day_values},
+           r.latitude, r.longitude, v.fetch_id, v.fetched_at
+    FROM newest_valid v JOIN weather_requests r ON v.request_id = r.request_id,
+         generate_series(1, len(v.t)) AS g(i)
+),
+staged_weather AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY latitude, longitude, date
+                                     ORDER BY fetched_at DESC, fetch_id DESC, request_id DESC) AS rn
+        FROM weather_rows) WHERE rn = 1
+),
+dim_weather AS (
+    SELECT CAST(strftime(date, '%Y%m%d') AS BIGINT) AS weather_id, date AS weather_date,
+           {", ".join(WEATHER_MEASURES)}
+    FROM staged_weather WHERE latitude = -33.9388 AND longitude = 18.6462
+)"""
+
+
+WEATHER_CTES_SQL = _weather_ctes()
+
+WEATHER_INGEST_SQL = WEATHER_CTES_SQL + "\nSELECT * EXCLUDE (fetch_id, fetched_at) FROM weather_rows"
+
+STAGE_WEATHER_SQL = WEATHER_CTES_SQL + "\nSELECT latitude, longitude, date, " + ", ".join(WEATHER_MEASURES) + \
+    " FROM staged_weather"
