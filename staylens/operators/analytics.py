@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.operators.dimensions import STAR_CTES_SQL
 from staylens.schemas import SCORE_COLUMNS
 
 
@@ -274,3 +275,107 @@ def scrape_day_weather_context(fact: DataFrame, dim_weather: DataFrame) -> DataF
     return per.join(F.broadcast(wx), "last_scraped", "left").select(
         "last_scraped", "n_rows", "mean_rating", "temp_mean_c", "precipitation_sum_mm", "sunshine_duration_s"
     )
+
+
+# Reference SQL (DuckDB dialect) over the star reference CTEs (``latest_star`` holds
+# one row per listing, its last scrape).
+
+def _mean_sql(c: str) -> str:
+    return f"avg(CAST({c} AS DOUBLE))"
+
+
+NEIGHBOURHOOD_DISTRIBUTION_SQL = STAR_CTES_SQL + """
+SELECT neighbourhood_cleansed, count(*) AS listings, count(DISTINCT host_id) AS hosts,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM latest_star) AS share
+FROM latest_star GROUP BY neighbourhood_cleansed"""
+
+NEIGHBOURHOOD_QUALITY_SQL = STAR_CTES_SQL + f"""
+, per AS (
+    SELECT neighbourhood_cleansed, count(review_scores_rating) AS rated,
+           {", ".join(f"{_mean_sql(c)} AS mean_{c.removeprefix('review_scores_')}" for c in SCORE_COLUMNS)}
+    FROM latest_star GROUP BY neighbourhood_cleansed HAVING count(review_scores_rating) >= 1
+)
+SELECT *, CAST(dense_rank() OVER (ORDER BY round(mean_rating, 6) DESC NULLS LAST) AS INTEGER) AS rank FROM per"""
+
+
+def _rollup_sql(a: str, b: str) -> str:
+    return STAR_CTES_SQL + f"""
+SELECT {a}, {b}, CAST(grouping({a}, {b}) AS INTEGER) AS lvl, count(*) AS listings,
+       {_mean_sql("price")} AS mean_price, {_mean_sql("occupancy_rate")} AS mean_occupancy_rate,
+       {_mean_sql("estimated_revenue")} AS mean_revenue, {_mean_sql("review_scores_rating")} AS mean_rating
+FROM latest_star GROUP BY ROLLUP ({a}, {b})"""
+
+
+SEGMENT_PROFILE_SQL = _rollup_sql("room_type", "property_type")
+NEIGHBOURHOOD_GROUP_ROLLUP_SQL = _rollup_sql("neighbourhood_group_cleansed", "neighbourhood_cleansed")
+
+TOP_HOSTS_BY_LISTINGS_SQL = STAR_CTES_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY listings DESC, host_id) AS INTEGER) AS rank, * FROM (
+    SELECT host_id, any_value(host_name) AS host_name, count(*) AS listings,
+           count(DISTINCT neighbourhood_cleansed) AS neighbourhoods,
+           {_mean_sql("price")} AS mean_price, {_mean_sql("review_scores_rating")} AS mean_rating
+    FROM latest_star WHERE host_id IS NOT NULL GROUP BY host_id
+    ORDER BY listings DESC, host_id LIMIT 10)"""
+
+SUPERHOST_RATING_GAP_SQL = STAR_CTES_SQL + """
+SELECT neighbourhood_cleansed, super_n, other_n, super_mean, other_mean, super_mean - other_mean AS gap FROM (
+    SELECT neighbourhood_cleansed,
+           count(*) FILTER (WHERE host_is_superhost) AS super_n,
+           count(*) FILTER (WHERE NOT host_is_superhost) AS other_n,
+           avg(CAST(review_scores_rating AS DOUBLE)) FILTER (WHERE host_is_superhost) AS super_mean,
+           avg(CAST(review_scores_rating AS DOUBLE)) FILTER (WHERE NOT host_is_superhost) AS other_mean
+    FROM latest_star WHERE review_scores_rating IS NOT NULL GROUP BY neighbourhood_cleansed)"""
+
+ROOM_TYPE_MIX_SQL = STAR_CTES_SQL + """
+SELECT neighbourhood_cleansed, room_type, listings,
+       CAST(listings AS DOUBLE) / sum(listings) OVER (PARTITION BY neighbourhood_cleansed) AS share
+FROM (SELECT neighbourhood_cleansed, room_type, count(*) AS listings FROM latest_star
+      GROUP BY neighbourhood_cleansed, room_type)"""
+
+MULTI_LISTING_HOSTS_SQL = STAR_CTES_SQL + """
+, sizes AS (SELECT host_id, count(*) AS n FROM latest_star WHERE host_id IS NOT NULL GROUP BY host_id),
+bands AS (SELECT * FROM (VALUES ('1', 1, 1), ('2-5', 2, 5), ('6-20', 6, 20), ('21+', 21, NULL)) b(band, lo, hi))
+SELECT b.band, count(s.host_id) AS hosts, coalesce(sum(s.n), 0) AS listings,
+       CAST(coalesce(sum(s.n), 0) AS DOUBLE) / nullif((SELECT sum(n) FROM sizes), 0) AS share
+FROM bands b LEFT JOIN sizes s ON s.n >= b.lo AND (b.hi IS NULL OR s.n <= b.hi)
+GROUP BY b.band"""
+
+NEIGHBOURHOOD_PRICE_STATS_SQL = STAR_CTES_SQL + f"""
+SELECT neighbourhood_cleansed, count(*) AS n, min(price) AS min_price,
+       quantile_cont(CAST(price AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(price AS DOUBLE), 0.5) AS median,
+       quantile_cont(CAST(price AS DOUBLE), 0.75) AS q3, max(price) AS max_price, {_mean_sql("price")} AS mean_price
+FROM latest_star WHERE price IS NOT NULL GROUP BY neighbourhood_cleansed"""
+
+LISTING_DENSITY_GRID_SQL = STAR_CTES_SQL + f"""
+SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
+       count(*) AS listings, {_mean_sql("price")} AS mean_price
+FROM latest_star WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2"""
+
+HOST_TENURE_QUALITY_SQL = STAR_CTES_SQL + f"""
+SELECT CAST(year(host_since) AS INTEGER) AS since_year, count(*) AS listings, count(review_scores_rating) AS rated,
+       {_mean_sql("review_scores_rating")} AS mean_rating
+FROM latest_star GROUP BY 1"""
+
+MINIMUM_STAY_PROFILE_SQL = STAR_CTES_SQL + """
+SELECT neighbourhood_cleansed, count(*) AS listings, count(*) FILTER (WHERE minimum_nights >= 30) AS long_stay,
+       CAST(count(*) FILTER (WHERE minimum_nights >= 30) AS DOUBLE) / count(*) AS share
+FROM latest_star WHERE minimum_nights IS NOT NULL GROUP BY neighbourhood_cleansed"""
+
+RESPONSE_TIME_QUALITY_SQL = STAR_CTES_SQL + f"""
+SELECT host_response_time, count(*) AS listings, count(review_scores_rating) AS rated,
+       {_mean_sql("review_scores_rating")} AS mean_rating,
+       {_mean_sql("review_scores_communication")} AS mean_communication
+FROM latest_star GROUP BY host_response_time"""
+
+RATING_BY_SCRAPE_DAY_WEATHER_SQL = STAR_CTES_SQL + f"""
+SELECT day_kind, count(*) AS n_rows, count(review_scores_rating) AS rated,
+       {_mean_sql("review_scores_rating")} AS mean_rating, count(DISTINCT last_scraped) AS distinct_dates
+FROM (SELECT *, CASE WHEN precipitation_sum_mm > 0 THEN 'wet' WHEN precipitation_sum_mm = 0 THEN 'dry'
+                     ELSE 'unknown' END AS day_kind FROM star)
+GROUP BY day_kind"""
+
+SCRAPE_DAY_WEATHER_CONTEXT_SQL = STAR_CTES_SQL + f"""
+SELECT f.last_scraped, count(*) AS n_rows, {_mean_sql("f.review_scores_rating")} AS mean_rating,
+       any_value(w.temp_mean_c) AS temp_mean_c, any_value(w.precipitation_sum_mm) AS precipitation_sum_mm,
+       any_value(w.sunshine_duration_s) AS sunshine_duration_s
+FROM fact f LEFT JOIN dim_weather w ON f.last_scraped = w.weather_date GROUP BY f.last_scraped"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.dimensions import STAR_CTES_SQL
 from staylens.schemas import CORRELATED_MEASURES, SCORE_COLUMNS
 
 
@@ -49,3 +50,30 @@ def weather_rating_correlation(star: DataFrame, by: tuple[str, ...] = ()) -> Dat
     # Rounding can push |r| a hair past 1; clamp to the valid range.
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     return stats.select(*by, "measure", "score", r.alias("r"), "n_pairs", "distinct_dates")
+
+
+# Reference SQL (DuckDB dialect) over the star reference CTEs.
+
+def _correlation_sql(by: tuple[str, ...] = ()) -> str:
+    group = "".join(f"{c}, " for c in by)
+    pairs = "\nUNION ALL\n".join(
+        f"SELECT {group}'{m}' AS measure, '{s}' AS score, last_scraped, "
+        f"CASE WHEN {m} IS NOT NULL AND {s} IS NOT NULL THEN CAST({m} AS DOUBLE) END AS x, "
+        f"CASE WHEN {m} IS NOT NULL AND {s} IS NOT NULL THEN CAST({s} AS DOUBLE) END AS y FROM star"
+        for m in CORRELATED_MEASURES for s in SCORE_COLUMNS
+    )
+    return STAR_CTES_SQL + f"""
+, pairs AS ({pairs}),
+stats AS (
+    SELECT {group}measure, score, count(x) AS n_pairs, covar_samp(x, y) AS cov, var_samp(x) AS vx,
+           var_samp(y) AS vy, count(DISTINCT CASE WHEN x IS NOT NULL THEN last_scraped END) AS distinct_dates
+    FROM pairs GROUP BY {group}measure, score
+)
+SELECT {group}measure, score,
+       CASE WHEN n_pairs >= 2 AND vx > 0 AND vy > 0 THEN greatest(-1.0, least(1.0, cov / sqrt(vx * vy))) END AS r,
+       n_pairs, distinct_dates
+FROM stats"""
+
+
+WEATHER_RATING_CORRELATION_SQL = _correlation_sql()
+RATING_WEATHER_CORRELATION_BY_ROOM_TYPE_SQL = _correlation_sql(("room_type",))

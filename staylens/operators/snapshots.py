@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.keys import row_hash
+from staylens.operators.staging import LISTING_CTES_SQL
 from staylens.schemas import JUNE_SNAPSHOT, LISTING_COLUMNS, SEPTEMBER_SNAPSHOT
 
 
@@ -146,3 +147,81 @@ def snapshot_counts(listing_files: DataFrame, file_outcomes: DataFrame, staged:
         "snapshot_date", "files", "loaded_files",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "listings", "hosts")],
     )
+
+
+# Reference SQL (DuckDB dialect) over the staging reference CTEs.
+
+def _snapshot_latest_sql(extra: str = "") -> str:
+    return LISTING_CTES_SQL + f"""
+, snap AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id, snapshot_date
+                                     ORDER BY last_scraped DESC, source_id DESC) AS rn
+        FROM eligible WHERE snapshot_date IN (DATE '{JUNE_SNAPSHOT}', DATE '{SEPTEMBER_SNAPSHOT}')) WHERE rn = 1
+),
+june AS (SELECT * FROM snap WHERE snapshot_date = DATE '{JUNE_SNAPSHOT}'),
+sept AS (SELECT * FROM snap WHERE snapshot_date = DATE '{SEPTEMBER_SNAPSHOT}'){extra}"""
+
+
+SNAPSHOT_LISTING_CHURN_SQL = _snapshot_latest_sql() + """
+SELECT l.neighbourhood_cleansed,
+       count(*) FILTER (WHERE j.id IS NOT NULL AND s.id IS NOT NULL) AS kept,
+       count(*) FILTER (WHERE j.id IS NULL AND s.id IS NOT NULL) AS added,
+       count(*) FILTER (WHERE j.id IS NOT NULL AND s.id IS NULL) AS removed
+FROM latest_rows l LEFT JOIN june j ON l.id = j.id LEFT JOIN sept s ON l.id = s.id
+GROUP BY l.neighbourhood_cleansed"""
+
+PRICE_CHANGE_BY_NEIGHBOURHOOD_SQL = _snapshot_latest_sql() + """
+SELECT neighbourhood_cleansed, count(*) AS listings, avg(change) AS mean_change, median(change) AS median_change
+FROM (SELECT s.neighbourhood_cleansed, CAST(s.price AS DOUBLE) / CAST(j.price AS DOUBLE) - 1 AS change
+      FROM june j JOIN sept s ON j.id = s.id
+      WHERE j.price IS NOT NULL AND s.price IS NOT NULL AND j.price > 0)
+GROUP BY neighbourhood_cleansed"""
+
+REVIEW_GROWTH_SQL = _snapshot_latest_sql() + """
+SELECT neighbourhood_cleansed, listings, june_reviews, sept_reviews, sept_reviews - june_reviews AS gained FROM (
+    SELECT s.neighbourhood_cleansed, count(*) AS listings, sum(j.number_of_reviews) AS june_reviews,
+           sum(s.number_of_reviews) AS sept_reviews
+    FROM june j JOIN sept s ON j.id = s.id
+    WHERE j.number_of_reviews IS NOT NULL AND s.number_of_reviews IS NOT NULL
+    GROUP BY s.neighbourhood_cleansed)"""
+
+NEIGHBOURHOOD_RATING_CHANGE_SQL = _snapshot_latest_sql() + """
+SELECT neighbourhood_cleansed, june_rated, sept_rated, june_mean, sept_mean, sept_mean - june_mean AS change FROM (
+    SELECT neighbourhood_cleansed,
+           count(review_scores_rating) FILTER (WHERE snap = 'june') AS june_rated,
+           count(review_scores_rating) FILTER (WHERE snap = 'sept') AS sept_rated,
+           avg(CAST(review_scores_rating AS DOUBLE)) FILTER (WHERE snap = 'june') AS june_mean,
+           avg(CAST(review_scores_rating AS DOUBLE)) FILTER (WHERE snap = 'sept') AS sept_mean
+    FROM (SELECT 'june' AS snap, neighbourhood_cleansed, review_scores_rating FROM june
+          UNION ALL SELECT 'sept', neighbourhood_cleansed, review_scores_rating FROM sept)
+    GROUP BY neighbourhood_cleansed)"""
+
+HOST_ATTRIBUTE_CHANGES_SQL = LISTING_CTES_SQL + f"""
+, host_snap AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT host_id, snapshot_date, host_is_superhost, host_response_time, host_listings_count,
+               row_number() OVER (PARTITION BY host_id, snapshot_date ORDER BY last_scraped DESC, id DESC) AS rn
+        FROM eligible WHERE host_id IS NOT NULL) WHERE rn = 1
+)
+SELECT j.host_id, j.host_is_superhost AS june_superhost, s.host_is_superhost AS sept_superhost,
+       j.host_response_time AS june_response_time, s.host_response_time AS sept_response_time,
+       j.host_listings_count AS june_listings_count, s.host_listings_count AS sept_listings_count
+FROM host_snap j JOIN host_snap s ON j.host_id = s.host_id
+WHERE j.snapshot_date = DATE '{JUNE_SNAPSHOT}' AND s.snapshot_date = DATE '{SEPTEMBER_SNAPSHOT}'
+  AND (j.host_is_superhost IS DISTINCT FROM s.host_is_superhost
+       OR j.host_response_time IS DISTINCT FROM s.host_response_time
+       OR j.host_listings_count IS DISTINCT FROM s.host_listings_count)"""
+
+SNAPSHOT_COUNTS_SQL = LISTING_CTES_SQL + """
+, files AS (
+    SELECT f.snapshot_date, count(*) AS files, count(l.source_id) AS loaded_files
+    FROM listing_files f LEFT JOIN loaded_files l ON f.source_id = l.source_id GROUP BY f.snapshot_date
+),
+loaded_rows AS (
+    SELECT snapshot_date, count(*) AS n_rows, count(DISTINCT id) AS listings, count(DISTINCT host_id) AS hosts
+    FROM staged GROUP BY snapshot_date
+)
+SELECT f.snapshot_date, f.files, f.loaded_files, coalesce(r.n_rows, 0) AS n_rows,
+       coalesce(r.listings, 0) AS listings, coalesce(r.hosts, 0) AS hosts
+FROM files f LEFT JOIN loaded_rows r ON f.snapshot_date = r.snapshot_date"""

@@ -111,3 +111,25 @@ def location_clusters(listings: DataFrame, k: int = 8, seed: int = 7, max_iter:
         .join(F.broadcast(sizes), "cluster")
         .select("listing_id", "cluster", "centre_latitude", "centre_longitude", "cluster_size")
     )
+
+
+# Reference SQL (DuckDB dialect): brute force over every (listing, point) pair, as a check.
+def _nearest_weather_point_sql() -> str:
+    from staylens.operators.dimensions import STAR_CTES_SQL
+
+    return STAR_CTES_SQL + f"""
+, points AS (SELECT DISTINCT latitude AS plat, longitude AS plon FROM staged_weather),
+located AS (SELECT listing_id, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon
+            FROM latest_star WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+dist AS (
+    SELECT listing_id, plat, plon,
+           2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0, greatest(0.0,
+               sin((radians(plat) - radians(lat)) / 2) ^ 2
+               + cos(radians(lat)) * cos(radians(plat)) * sin((radians(plon) - radians(lon)) / 2) ^ 2)))) AS d
+    FROM located CROSS JOIN points
+)
+SELECT listing_id, plat AS point_latitude, plon AS point_longitude, d AS distance_km FROM (
+    SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY d, plat, plon) AS rn FROM dist) WHERE rn = 1"""
+
+
+NEAREST_WEATHER_POINT_SQL = _nearest_weather_point_sql()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.schemas import WEATHER_MEASURES
-from staylens.sources.weather import checked_fetches, daily_rows, latest_per_request
+from staylens.sources.weather import WEATHER_CTES_SQL, checked_fetches, daily_rows, latest_per_request
 
 COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
@@ -208,3 +208,120 @@ def weather_revisions(weather_payloads: DataFrame) -> DataFrame:
     ])
     long = both.select("request_id", "date", F.explode(pairs).alias("p")).select("request_id", "date", "p.*")
     return long.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+# Reference SQL (DuckDB dialect) over the weather reference CTEs.
+
+WEATHER_SUMMARY_SQL = WEATHER_CTES_SQL + """
+SELECT CAST(year(weather_date) AS INTEGER) AS year, CAST(month(weather_date) AS INTEGER) AS month, count(*) AS days,
+       avg(temp_mean_c) AS mean_temp_c, min(temp_min_c) AS min_temp_c, max(temp_max_c) AS max_temp_c,
+       sum(rain_sum_mm) AS rain_mm, sum(precipitation_sum_mm) AS precipitation_mm,
+       count(*) FILTER (WHERE precipitation_sum_mm > 0) AS wet_days,
+       avg(daylight_duration_s / 3600.0) AS mean_daylight_h, avg(sunshine_duration_s / 3600.0) AS mean_sunshine_h,
+       max(wind_max_speed_kmh) AS max_wind_kmh,
+       CASE WHEN sqrt(avg(sin(radians(wind_dominant_direction_deg))) ^ 2
+                      + avg(cos(radians(wind_dominant_direction_deg))) ^ 2) > 1e-12
+            THEN (round(degrees(atan2(avg(sin(radians(wind_dominant_direction_deg))),
+                                      avg(cos(radians(wind_dominant_direction_deg))))), 9) + 360) % 360
+       END AS mean_wind_direction_deg
+FROM dim_weather GROUP BY 1, 2"""
+
+WEATHER_EXTREMES_SQL = WEATHER_CTES_SQL + """
+, kinds AS (
+    SELECT 'hottest' AS kind, weather_date, temp_max_c AS value, -temp_max_c AS k FROM dim_weather
+    UNION ALL SELECT 'coldest', weather_date, temp_min_c, temp_min_c FROM dim_weather
+    UNION ALL SELECT 'wettest', weather_date, precipitation_sum_mm, -precipitation_sum_mm FROM dim_weather
+    UNION ALL SELECT 'windiest', weather_date, wind_max_speed_kmh, -wind_max_speed_kmh FROM dim_weather
+)
+SELECT kind, CAST(rank AS INTEGER) AS rank, weather_date, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY kind ORDER BY k, weather_date) AS rank
+    FROM kinds WHERE value IS NOT NULL) WHERE rank <= 5"""
+
+WET_SPELL_LENGTHS_SQL = WEATHER_CTES_SQL + """
+SELECT min(weather_date) AS start_date, max(weather_date) AS end_date, CAST(count(*) AS INTEGER) AS days,
+       sum(precipitation_sum_mm) AS total_mm
+FROM (SELECT weather_date, precipitation_sum_mm,
+             weather_date - CAST(row_number() OVER (ORDER BY weather_date) AS INTEGER) AS island
+      FROM dim_weather WHERE precipitation_sum_mm > 0)
+GROUP BY island"""
+
+WEATHER_ROLLING_TEMPERATURE_SQL = WEATHER_CTES_SQL + """
+SELECT a.weather_date, avg(b.temp_mean_c) AS rolling_mean_c, CAST(count(b.temp_mean_c) AS INTEGER) AS n_days,
+       any_value(a.temp_mean_c) - avg(b.temp_mean_c) AS anomaly_c
+FROM dim_weather a JOIN dim_weather b
+  ON b.weather_date BETWEEN a.weather_date - INTERVAL 6 DAY AND a.weather_date
+GROUP BY a.weather_date"""
+
+WIND_DIRECTION_SECTORS_SQL = WEATHER_CTES_SQL + """
+, months AS (
+    SELECT DISTINCT CAST(year(weather_date) AS INTEGER) AS year, CAST(month(weather_date) AS INTEGER) AS month
+    FROM dim_weather WHERE wind_dominant_direction_deg IS NOT NULL
+),
+sectors AS (SELECT * FROM (VALUES (0, 'N'), (1, 'NE'), (2, 'E'), (3, 'SE'), (4, 'S'), (5, 'SW'), (6, 'W'),
+                                  (7, 'NW')) s(idx, sector)),
+days AS (
+    SELECT CAST(year(weather_date) AS INTEGER) AS year, CAST(month(weather_date) AS INTEGER) AS month,
+           CAST(floor(((wind_dominant_direction_deg + 22.5) % 360 + 360) % 360 / 45) AS INTEGER) AS idx
+    FROM dim_weather WHERE wind_dominant_direction_deg IS NOT NULL
+)
+SELECT m.year, m.month, s.sector, count(d.idx) AS days
+FROM months m CROSS JOIN sectors s LEFT JOIN days d ON d.year = m.year AND d.month = m.month AND d.idx = s.idx
+GROUP BY m.year, m.month, s.sector"""
+
+WEATHER_POINT_SUMMARY_SQL = WEATHER_CTES_SQL + """
+SELECT latitude, longitude, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+       avg(temp_mean_c) AS mean_temp_c, sum(precipitation_sum_mm) AS precipitation_mm,
+       count(*) FILTER (WHERE precipitation_sum_mm > 0) AS wet_days
+FROM staged_weather GROUP BY latitude, longitude"""
+
+WEATHER_COVERAGE_GAPS_SQL = WEATHER_CTES_SQL + """
+SELECT request_id, expected, received, expected - received AS missing, outside,
+       expected - received = 0 AND expected > 0 AS complete FROM (
+    SELECT r.request_id,
+           CAST(CASE WHEN r.start_date > r.end_date THEN 0 ELSE r.end_date - r.start_date + 1 END AS INTEGER)
+               AS expected,
+           CAST(count(w.date) FILTER (WHERE w.date BETWEEN r.start_date AND r.end_date) AS INTEGER) AS received,
+           CAST(count(w.date) FILTER (WHERE NOT (w.date BETWEEN r.start_date AND r.end_date)) AS INTEGER) AS outside
+    FROM weather_requests r LEFT JOIN weather_rows w ON r.request_id = w.request_id
+    GROUP BY r.request_id, r.start_date, r.end_date)"""
+
+DUPLICATE_WEATHER_POINTS_SQL = """
+SELECT latitude, longitude, count(*) AS requests, list_sort(list(request_id)) AS request_ids
+FROM weather_requests WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY latitude, longitude HAVING count(*) >= 2"""
+
+WEATHER_PLAUSIBILITY_CHECKS_SQL = WEATHER_CTES_SQL + """
+SELECT latitude, longitude, date, rule FROM (
+    SELECT *, 'temp_order' AS rule FROM staged_weather
+        WHERE temp_min_c > temp_mean_c OR temp_mean_c > temp_max_c
+    UNION ALL SELECT *, 'rain_within_precipitation' FROM staged_weather WHERE rain_sum_mm > precipitation_sum_mm
+    UNION ALL SELECT *, 'sunshine_within_daylight' FROM staged_weather
+        WHERE sunshine_duration_s > daylight_duration_s
+    UNION ALL SELECT *, 'daylight_range' FROM staged_weather
+        WHERE daylight_duration_s < 0 OR daylight_duration_s > 86400
+    UNION ALL SELECT *, 'precipitation_hours_range' FROM staged_weather
+        WHERE precipitation_hours < 0 OR precipitation_hours > 24
+    UNION ALL SELECT *, 'non_negative' FROM staged_weather
+        WHERE precipitation_sum_mm < 0 OR rain_sum_mm < 0 OR wind_max_speed_kmh < 0
+    UNION ALL SELECT *, 'bearing_range' FROM staged_weather
+        WHERE wind_dominant_direction_deg < 0 OR wind_dominant_direction_deg > 360
+)"""
+
+WEATHER_REVISIONS_SQL = WEATHER_CTES_SQL + f"""
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, fetch_id DESC) AS fetch_rank
+    FROM checked WHERE cause IS NULL
+),
+days AS (
+    SELECT request_id, fetch_rank, CAST(t[i] AS DATE) AS date,
+           {", ".join(f"{m}[i] AS {m}" for m in WEATHER_MEASURES)}
+    FROM ranked, generate_series(1, len(t)) AS g(i) WHERE fetch_rank <= 2
+),
+pairs AS (
+    SELECT n.request_id, n.date, {", ".join(f"o.{m} AS old_{m}, n.{m} AS new_{m}" for m in WEATHER_MEASURES)}
+    FROM days n JOIN days o ON n.request_id = o.request_id AND n.date = o.date
+    WHERE n.fetch_rank = 1 AND o.fetch_rank = 2
+)
+SELECT * FROM (
+    {" UNION ALL ".join(f"SELECT request_id, date, '{m}' AS measure, old_{m} AS old_value, new_{m} AS new_value FROM pairs WHERE old_{m} IS DISTINCT FROM new_{m}" for m in WEATHER_MEASURES)}
+)"""

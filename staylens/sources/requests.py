@@ -40,3 +40,18 @@ def weather_request_urls(weather_requests: DataFrame, base_url: str = DEFAULT_AR
         F.when(complete, F.concat(F.lit(base_url), F.lit("?"), query)).alias("url"),
         F.lit(WEATHER_TIMEOUT_S).cast("int").alias("timeout_s"),
     )
+
+
+# Reference SQL (DuckDB dialect) over weather_requests registered as a view.
+WEATHER_REQUEST_URLS_SQL = f"""
+SELECT 'wx-' || CAST(request_id AS VARCHAR) AS source_id,
+       CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL
+            THEN '{DEFAULT_ARCHIVE_URL}?latitude=' || url_encode(CAST(latitude AS VARCHAR))
+                 || '&longitude=' || url_encode(CAST(longitude AS VARCHAR))
+                 || '&start_date=' || strftime(start_date, '%Y-%m-%d') || '&end_date=' || strftime(end_date, '%Y-%m-%d')
+                 || '&daily=' || url_encode('{",".join(key for key, _ in WEATHER_VARIABLES)}')
+                 || '&timezone=' || url_encode('{WEATHER_TIMEZONE}')
+                 {" ".join(f"|| '&{k}={v}'" for k, v in WEATHER_UNITS)}
+       END AS url,
+       {WEATHER_TIMEOUT_S} AS timeout_s
+FROM weather_requests"""

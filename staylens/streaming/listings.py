@@ -149,3 +149,23 @@ def listing_files_stream_ingest(spark: SparkSession, raw_dir: str, out_dir: str
     q_rows.awaitTermination()
     q_status.awaitTermination()
     return spark.read.parquet(f"{out}/listings")
+
+
+# Reference SQL (DuckDB dialect): a finished stream equals the batch result over the same rows.
+
+def _projection(sql: str, cols) -> str:
+    return f"SELECT {', '.join(cols)} FROM ({sql})"
+
+
+def _reference_sql():
+    from staylens.operators.analytics import NEIGHBOURHOOD_DISTRIBUTION_SQL
+    from staylens.operators.staging import LATEST_LISTING_PER_ID_SQL, LISTINGS_INGEST_SQL
+
+    return (
+        _projection(LATEST_LISTING_PER_ID_SQL, CURRENT_COLUMNS),
+        _projection(NEIGHBOURHOOD_DISTRIBUTION_SQL, ("neighbourhood_cleansed", "listings", "hosts")),
+        _projection(LISTINGS_INGEST_SQL, FILE_STREAM_COLUMNS),
+    )
+
+
+LISTING_STREAM_LATEST_SQL, LISTING_STREAM_NEIGHBOURHOOD_COUNTS_SQL, LISTING_FILES_STREAM_INGEST_SQL = _reference_sql()

@@ -68,3 +68,13 @@ def run_log_stream_status(spark: SparkSession, raw_dir: str, out_dir: str | None
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return table.current(spark).select(*STEP_STATUS_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): a finished stream equals the batch result over the same rows.
+def _weather_payload_stream_sql() -> str:
+    from staylens.sources.weather import WEATHER_INGEST_SQL
+
+    return f"SELECT {', '.join(DAILY_STREAM_COLUMNS)} FROM ({WEATHER_INGEST_SQL})"
+
+
+WEATHER_PAYLOAD_STREAM_SQL = _weather_payload_stream_sql()
