@@ -46,9 +46,10 @@ def weather_rating_correlation(star: DataFrame, by: tuple[str, ...] = ()) -> Dat
         F.count_distinct(F.when(F.col("x").isNotNull(), F.col("last_scraped"))).cast("bigint").alias("distinct_dates"),
     )
     usable = (F.col("n_pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    r = F.when(usable, F.col("cov") / F.sqrt(F.col("vx") * F.col("vy")))
-    # Rounding can push |r| a hair past 1; clamp to the valid range.
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    raw = F.col("cov") / F.sqrt(F.col("vx") * F.col("vy"))
+    # Rounding can push |r| a hair past 1; clamp to the valid range (greatest and
+    # least skip nulls, so the clamp sits inside the usable branch).
+    r = F.when(usable, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
     return stats.select(*by, "measure", "score", r.alias("r"), "n_pairs", "distinct_dates")
 
 
