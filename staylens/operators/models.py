@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,12 +44,14 @@ def _split(listing_id_col: str, holdout: float, seed: int):
     return F.when(u < holdout, F.lit("test")).otherwise(F.lit("train"))
 
 
-def listing_price_model(latest: DataFrame, holdout: float = 0.2, seed: int = 11, max_iter: int = 40) -> DataFrame:
-    """Gradient-boosted trees predicting log price from property and location attributes.
+def listing_price_model(latest: DataFrame, holdout: float = 0.2, seed: int = 11, trees: int = 60) -> DataFrame:
+    """A random forest predicting log price from property and location attributes.
 
     Listings with a positive price are split train/test by a seeded hash of the id
     (reproducible on any partitioning); the model is fitted on the training part and
-    scores every current listing. Columns: listing_id, split, price, predicted_price.
+    scores every current listing. Averaging many trees with large leaves keeps the fit
+    from chasing noise when the attributes explain little of the price.
+    Columns: listing_id, split, price, predicted_price.
     """
     base = latest.select(
         "listing_id", F.col("price").cast("double").alias("price"),
@@ -61,8 +63,8 @@ def listing_price_model(latest: DataFrame, holdout: float = 0.2, seed: int = 11,
     imputer = Imputer(inputCols=list(PRICE_NUMBERS), outputCols=[f"{c}_f" for c in PRICE_NUMBERS], strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in PRICE_CATEGORIES] + [f"{c}_f" for c in PRICE_NUMBERS],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=5, seed=seed,
-                       maxBins=128)
-    model = Pipeline(stages=[*indexers, imputer, assembler, gbt]).fit(labelled.filter(F.col("split") == "train"))
+    forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=6,
+                                   minInstancesPerNode=50, subsamplingRate=0.8, maxBins=128, seed=seed)
+    model = Pipeline(stages=[*indexers, imputer, assembler, forest]).fit(labelled.filter(F.col("split") == "train"))
     scored = model.transform(base)
     return scored.select("listing_id", "split", "price", F.exp("prediction").alias("predicted_price"))
