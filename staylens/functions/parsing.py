@@ -40,7 +40,12 @@ def is_null_token(c: Column) -> Column:
 
 
 def _checked(ok: str, value: str) -> str:
-    return f"CASE WHEN coalesce(({ok}) AND ({value}) IS NOT NULL, false) THEN {value} END"
+    """``value`` only where the text passes ``ok``; a null value (overflow) still fails.
+
+    The value appears once, after the guard, so a conversion is never attempted on
+    text that breaks the pattern (failed conversions are the slow path).
+    """
+    return f"CASE WHEN coalesce({ok}, false) THEN {value} END"
 
 
 def typed_sql(name: str, text: str | None = None) -> str:
@@ -57,24 +62,32 @@ def typed_sql(name: str, text: str | None = None) -> str:
     if kind == "text":
         return t
     if kind == "integer":
-        return _checked(f"{t} RLIKE '{_INTEGER}'", f"try_cast(regexp_replace({t}, '[.]0$', '') AS {sql_type})")
+        # The guard admits at most one '.', followed by '0', so the text before it is the number.
+        return _checked(f"{t} RLIKE '{_INTEGER}'", f"try_cast(substring_index({t}, '.', 1) AS {sql_type})")
     if kind == "date":
         return _checked(f"{t} RLIKE '{_DATE}'", f"try_to_date({t}, 'yyyy-MM-dd')")
     if kind == "money":
         return _checked(f"{t} RLIKE '{_MONEY}'", f"try_cast(translate({t}, '$,', '') AS {sql_type})")
     if kind == "rate":
-        value = f"try_cast(regexp_replace({t}, '%$', '') AS {sql_type})"
-        return _checked(f"{t} RLIKE '{_RATE}' AND {value} BETWEEN 0 AND 100", value)
+        value = f"try_cast(TRIM(TRAILING '%' FROM {t}) AS {sql_type})"
+        return _checked(f"{t} RLIKE '{_RATE}'", _in_range(value, 0, 100))
     if kind == "flag":
         return f"CASE {t} WHEN 't' THEN true WHEN 'f' THEN false END"
     value = f"try_cast({t} AS {sql_type})"
     ok = f"{t} RLIKE '^-?[0-9]+([.][0-9]{{1,{dtype.scale}}})?$'"
-    low, high = RANGES.get(name, (None, None))
+    return _checked(ok, _in_range(value, *RANGES.get(name, (None, None))))
+
+
+def _in_range(value: str, low, high) -> str:
+    """``value`` when it lies within [low, high] (a None bound is open), else null."""
+    conds = []
     if low is not None:
-        ok += f" AND {value} >= {low}"
+        conds.append(f"{value} >= {low}")
     if high is not None:
-        ok += f" AND {value} <= {high}"
-    return _checked(ok, value)
+        conds.append(f"{value} <= {high}")
+    if not conds:
+        return value
+    return f"CASE WHEN {' AND '.join(conds)} THEN {value} END"
 
 
 def failed_sql(name: str, text: str | None = None) -> str:

@@ -1,9 +1,20 @@
 """Pearson correlation of scrape-day weather with review scores.
 
-The star rows are unpivoted to one row per (measure, score) pair that has both
-values, then aggregated by pair with Spark's numerically stable co-moment
-aggregates. The aggregation is partial on the map side, so the 63 (or 63 per room
-type) groups never pull rows into one task.
+A scrape day's weather is one value per measure, so the star rows are first
+aggregated per (group, scrape date, measure values): for each score its count, mean,
+sum of squared deviations (from Spark's stable variance) and range. That pass is a
+single map-side combined aggregation with no per-pair row explosion; the handful of
+resulting groups are then unpivoted to (measure, score) pairs and combined exactly
+with the pooled-variance identities:
+
+    N   = sum n_g
+    Sxx = sum n_g (x_g - mean x)^2
+    Syy = sum M2_g + sum n_g (mean y_g - mean y)^2
+    Sxy = sum n_g (x_g - mean x)(mean y_g - mean y)
+    r   = Sxy / sqrt(Sxx Syy)
+
+Grouping by the measure values keeps this exact even if a date carried several
+weather values. Zero variance is detected exactly from the value ranges.
 """
 
 from __future__ import annotations
@@ -15,21 +26,18 @@ from staylens.operators.dimensions import STAR_CTES_SQL
 from staylens.schemas import CORRELATED_MEASURES, SCORE_COLUMNS
 
 
-def measure_score_pairs(star: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per star row and (measure, score): by..., last_scraped, measure, score, x, y.
-
-    x and y are nulled together unless both are present, so every aggregate below
-    sees complete pairs only, while every (group, measure, score) still appears.
-    """
-    pairs = []
-    for m in CORRELATED_MEASURES:
-        for s in SCORE_COLUMNS:
-            x, y = F.col(m).cast("double"), F.col(s).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            pairs.append(F.struct(F.lit(m).alias("measure"), F.lit(s).alias("score"),
-                                  F.when(both, x).alias("x"), F.when(both, y).alias("y")))
-    long = star.select(*by, "last_scraped", F.explode(F.array(*pairs)).alias("p"))
-    return long.select(*by, "last_scraped", "p.*")
+def score_moments(star: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (by..., last_scraped, measure values): count, mean, M2, min and max of each score."""
+    aggs = []
+    for i, s in enumerate(SCORE_COLUMNS):
+        y = F.col(s).cast("double")
+        aggs += [
+            F.count(y).alias(f"n{i}"), F.avg(y).alias(f"mean{i}"),
+            (F.var_pop(y) * F.count(y)).alias(f"m2_{i}"), F.min(y).alias(f"lo{i}"), F.max(y).alias(f"hi{i}"),
+        ]
+    measures = [F.col(m).cast("double").alias(m) for m in CORRELATED_MEASURES]
+    return star.select(*by, "last_scraped", *measures, *SCORE_COLUMNS).groupBy(
+        *by, "last_scraped", *CORRELATED_MEASURES).agg(*aggs)
 
 
 def weather_rating_correlation(star: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -38,19 +46,42 @@ def weather_rating_correlation(star: DataFrame, by: tuple[str, ...] = ()) -> Dat
     r is null with fewer than two pairs or when either side has zero variance, never
     an error. Pairs without complete rows still appear, with n_pairs 0.
     """
-    stats = measure_score_pairs(star, by).groupBy(*by, "measure", "score").agg(
-        F.count("x").cast("bigint").alias("n_pairs"),
-        F.covar_samp("x", "y").alias("cov"),
-        F.var_samp("x").alias("vx"),
-        F.var_samp("y").alias("vy"),
-        F.count_distinct(F.when(F.col("x").isNotNull(), F.col("last_scraped"))).cast("bigint").alias("distinct_dates"),
+    groups = score_moments(star, by)
+    pairs = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.lit(s).alias("score"), F.col(m).alias("x"),
+                 F.when(F.col(m).isNotNull(), F.col(f"n{i}")).otherwise(F.lit(0)).alias("n"),
+                 F.col(f"mean{i}").alias("my"), F.col(f"m2_{i}").alias("m2"),
+                 F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"))
+        for m in CORRELATED_MEASURES for i, s in enumerate(SCORE_COLUMNS)
+    ])
+    long = groups.select(*by, "last_scraped", F.explode(pairs).alias("p")).select(*by, "last_scraped", "p.*")
+    keys = [*by, "measure", "score"]
+    n = F.col("n")
+    used = n > 0
+    totals = long.groupBy(*keys).agg(
+        F.sum(n).cast("bigint").alias("n_pairs"),
+        F.count_distinct(F.when(used, F.col("last_scraped"))).cast("bigint").alias("distinct_dates"),
+        (F.sum(F.when(used, n * F.col("x"))) / F.sum(n)).alias("mx"),
+        (F.sum(F.when(used, n * F.col("my"))) / F.sum(n)).alias("mean_y"),
+        F.min(F.when(used, F.col("x"))).alias("x_lo"), F.max(F.when(used, F.col("x"))).alias("x_hi"),
+        F.min(F.when(used, F.col("lo"))).alias("y_lo"), F.max(F.when(used, F.col("hi"))).alias("y_hi"),
     )
-    usable = (F.col("n_pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    raw = F.col("cov") / F.sqrt(F.col("vx") * F.col("vy"))
-    # Rounding can push |r| a hair past 1; clamp to the valid range (greatest and
-    # least skip nulls, so the clamp sits inside the usable branch).
-    r = F.when(usable, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    return stats.select(*by, "measure", "score", r.alias("r"), "n_pairs", "distinct_dates")
+    means = totals.select(*[F.col(k).alias(f"_{k}") for k in keys], "mx", "mean_y")
+    # Group values may be null (a null room type is a group), so keys match null-safely.
+    on = [long[k].eqNullSafe(means[f"_{k}"]) for k in keys]
+    dx, dy = F.col("x") - F.col("mx"), F.col("my") - F.col("mean_y")
+    sums = long.filter(used).join(means, on).groupBy(*keys).agg(
+        F.sum(n * dx * dx).alias("sxx"),
+        F.sum(F.col("m2") + n * dy * dy).alias("syy"),
+        F.sum(n * dx * dy).alias("sxy"),
+    ).select(*[F.col(k).alias(f"_{k}") for k in keys], "sxx", "syy", "sxy")
+    joined = totals.join(sums, [totals[k].eqNullSafe(sums[f"_{k}"]) for k in keys], "left")
+    usable = (F.col("n_pairs") >= 2) & (F.col("x_lo") < F.col("x_hi")) & (F.col("y_lo") < F.col("y_hi"))
+    raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    # Rounding can push |r| a hair past 1; clamp without turning a null into a bound.
+    clamped = F.when(raw > 1.0, F.lit(1.0)).when(raw < -1.0, F.lit(-1.0)).otherwise(raw)
+    r = F.when(usable, clamped)
+    return joined.select(*[totals[k] for k in keys], r.alias("r"), "n_pairs", "distinct_dates")
 
 
 # Reference SQL (DuckDB dialect) over the star reference CTEs.

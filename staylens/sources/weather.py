@@ -150,14 +150,15 @@ def stage_weather(ingested_with_fetch: DataFrame) -> DataFrame:
 
 def _weather_ctes() -> str:
     measures = ",\n           ".join(
-        f"TRY_CAST(json_extract(body, '$.daily.{key}') AS DOUBLE[]) AS {out}" for key, out in WEATHER_VARIABLES
+        f"CASE WHEN is_object THEN TRY_CAST(json_extract(body, '$.daily.{key}') AS DOUBLE[]) END AS {out}"
+        for key, out in WEATHER_VARIABLES
     )
     ragged = " OR ".join(f"coalesce(len({out}) <> len(t), false)" for _, out in WEATHER_VARIABLES)
     day_values = ",\n           ".join(f"{out}[i] AS {out}" for _, out in WEATHER_VARIABLES)
     return f"""
 WITH parsed AS (
     SELECT fetch_id, request_id, fetched_at, http_status, body,
-           coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' AS is_object,
+           CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object,
            CASE WHEN coalesce(json_valid(body), false) THEN json_type(body, '$.daily') END AS daily_type,
            CASE WHEN coalesce(json_valid(body), false) THEN json_type(body, '$.daily.time') END AS time_type
     FROM weather_payloads

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -117,3 +118,28 @@ def test_price_stats_match_pandas_linear_quantiles(spark, sf001):
         assert math.isclose(row["median"], expected[(hood, 0.5)], rel_tol=1e-9)
         assert math.isclose(row["q3"], expected[(hood, 0.75)], rel_tol=1e-9)
     assert isinstance(pd.DataFrame(), pd.DataFrame)
+
+
+def test_two_phase_correlation_equals_direct_aggregates(spark, data_root):
+    # The odd tables hold nulls, repeats and a null room type; compare with one-pass aggregates.
+    from pyspark.sql import functions as F
+
+    from staylens.plans.warehouse import Warehouse
+
+    star = Warehouse.from_dir(spark, os.path.join(data_root, "odd")).star(host=False).cache()
+    got = {(r["room_type"], r["measure"], r["score"]): r
+           for r in weather_rating_correlation(star, by=("room_type",)).collect()}
+    for m in ("temp_mean_c", "sunshine_duration_s", "precipitation_sum_mm"):
+        for s in ("review_scores_rating", "review_scores_value"):
+            both = star.filter(F.col(m).isNotNull() & F.col(s).isNotNull())
+            direct = both.groupBy("room_type").agg(
+                F.count(F.lit(1)).alias("n"), F.corr(F.col(m), F.col(s).cast("double")).alias("r"),
+                F.count_distinct("last_scraped").alias("d"), F.stddev(m).alias("sx"),
+                F.stddev(F.col(s).cast("double")).alias("sy"))
+            for row in direct.collect():
+                mine = got[(row["room_type"], m, s)]
+                assert mine["n_pairs"] == row["n"] and mine["distinct_dates"] == row["d"]
+                if row["n"] >= 2 and row["sx"] > 0 and row["sy"] > 0:
+                    assert math.isclose(mine["r"], row["r"], rel_tol=1e-9, abs_tol=1e-12)
+                else:
+                    assert mine["r"] is None
