@@ -19,7 +19,7 @@ weather values. Zero variance is detected exactly from the value ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.dimensions import STAR_CTES_SQL
@@ -56,32 +56,31 @@ def weather_rating_correlation(star: DataFrame, by: tuple[str, ...] = ()) -> Dat
     ])
     long = groups.select(*by, "last_scraped", F.explode(pairs).alias("p")).select(*by, "last_scraped", "p.*")
     keys = [*by, "measure", "score"]
-    n = F.col("n")
-    used = n > 0
-    totals = long.groupBy(*keys).agg(
+    n, used = F.col("n"), F.col("n") > 0
+    # The per-group table is small (groups x dates x 63), so pooled means come from a
+    # window over it, and one aggregation then forms the sums of squares and products.
+    w = Window.partitionBy(*keys)
+    total = F.sum(n).over(w)
+    centred = long.select(
+        "*",
+        (F.sum(F.when(used, n * F.col("x"))).over(w) / total).alias("mx"),
+        (F.sum(F.when(used, n * F.col("my"))).over(w) / total).alias("mean_y"),
+    )
+    dx, dy = F.col("x") - F.col("mx"), F.col("my") - F.col("mean_y")
+    stats = centred.groupBy(*keys).agg(
         F.sum(n).cast("bigint").alias("n_pairs"),
         F.count_distinct(F.when(used, F.col("last_scraped"))).cast("bigint").alias("distinct_dates"),
-        (F.sum(F.when(used, n * F.col("x"))) / F.sum(n)).alias("mx"),
-        (F.sum(F.when(used, n * F.col("my"))) / F.sum(n)).alias("mean_y"),
+        F.sum(F.when(used, n * dx * dx)).alias("sxx"),
+        F.sum(F.when(used, F.col("m2") + n * dy * dy)).alias("syy"),
+        F.sum(F.when(used, n * dx * dy)).alias("sxy"),
         F.min(F.when(used, F.col("x"))).alias("x_lo"), F.max(F.when(used, F.col("x"))).alias("x_hi"),
         F.min(F.when(used, F.col("lo"))).alias("y_lo"), F.max(F.when(used, F.col("hi"))).alias("y_hi"),
     )
-    means = totals.select(*[F.col(k).alias(f"_{k}") for k in keys], "mx", "mean_y")
-    # Group values may be null (a null room type is a group), so keys match null-safely.
-    on = [long[k].eqNullSafe(means[f"_{k}"]) for k in keys]
-    dx, dy = F.col("x") - F.col("mx"), F.col("my") - F.col("mean_y")
-    sums = long.filter(used).join(means, on).groupBy(*keys).agg(
-        F.sum(n * dx * dx).alias("sxx"),
-        F.sum(F.col("m2") + n * dy * dy).alias("syy"),
-        F.sum(n * dx * dy).alias("sxy"),
-    ).select(*[F.col(k).alias(f"_{k}") for k in keys], "sxx", "syy", "sxy")
-    joined = totals.join(sums, [totals[k].eqNullSafe(sums[f"_{k}"]) for k in keys], "left")
     usable = (F.col("n_pairs") >= 2) & (F.col("x_lo") < F.col("x_hi")) & (F.col("y_lo") < F.col("y_hi"))
     raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
     # Rounding can push |r| a hair past 1; clamp without turning a null into a bound.
     clamped = F.when(raw > 1.0, F.lit(1.0)).when(raw < -1.0, F.lit(-1.0)).otherwise(raw)
-    r = F.when(usable, clamped)
-    return joined.select(*[totals[k] for k in keys], r.alias("r"), "n_pairs", "distinct_dates")
+    return stats.select(*keys, F.when(usable, clamped).alias("r"), "n_pairs", "distinct_dates")
 
 
 # Reference SQL (DuckDB dialect) over the star reference CTEs.
