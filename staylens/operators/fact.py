@@ -88,13 +88,15 @@ def fact_listings(eligible: DataFrame, dim_weather: DataFrame) -> DataFrame:
     return fact_projection(attach_weather(dedupe_grain(eligible, ["id", "last_scraped"]), dim_weather))
 
 
-def star_from_staged(wide: DataFrame, dim_host: DataFrame | None = None, hemisphere: str = "south") -> DataFrame:
-    """Star rows from staged rows that already carry their weather (see ``attach_weather``).
+def star_from_staged(wide: DataFrame, dim_host: DataFrame | None = None, hemisphere: str = "south",
+                     weather: bool = True) -> DataFrame:
+    """Star rows from staged rows, with their weather when ``weather`` (see ``attach_weather``).
 
     Property and location attributes are the row's own values (their keys hash
     exactly those values) and date parts are functions of last_scraped, so only the
     host dimension needs a join, and only when ``dim_host`` is given; without it the
-    host attribute columns are left out. The rows are the same as ``listing_star``'s.
+    host attribute columns are left out. Without ``weather`` the weather key and
+    measures are left out. The rows are the same as ``listing_star``'s.
     """
     rows = wide
     host_cols: list = []
@@ -102,13 +104,15 @@ def star_from_staged(wide: DataFrame, dim_host: DataFrame | None = None, hemisph
         renamed = dim_host.select("host_id", *[F.col(c).alias(f"_h_{c}") for c in HOST_COLUMNS if c != "host_id"])
         rows = rows.join(renamed, "host_id", "left")
         host_cols = [F.col(f"_h_{c}").alias(c) for c in HOST_COLUMNS if c != "host_id"]
+    fact_cols = _fact_columns() if weather else [c for c in _fact_columns() if not (
+        isinstance(c, str) and c == "weather_id")]
     return rows.select(
-        *_fact_columns(),
+        *fact_cols,
         *host_cols,
         *[c for c in PROPERTY_COLUMNS if c != "room_type"],
         *LOCATION_COLUMNS,
         *date_parts(F.col("last_scraped"), hemisphere),
-        *WEATHER_MEASURES,
+        *(WEATHER_MEASURES if weather else ()),
     )
 
 

@@ -131,68 +131,68 @@ def listing_plausibility_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
 # current-listing analytics
 
 def neighbourhood_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.neighbourhood_distribution(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.neighbourhood_distribution(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def neighbourhood_quality(spark: SparkSession, raw_dir: str, min_rated: int = 1) -> DataFrame:
-    return analytics.neighbourhood_quality(_warehouse(spark, raw_dir).star(latest=True, host=False), min_rated)
+    return analytics.neighbourhood_quality(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False), min_rated)
 
 
 def segment_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.segment_profile(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.segment_profile(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def neighbourhood_group_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.neighbourhood_group_rollup(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.neighbourhood_group_rollup(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def top_hosts_by_listings(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     wh = _warehouse(spark, raw_dir)
-    return analytics.top_hosts_by_listings(wh.star(latest=True, host=False), wh.dim_host, k)
+    return analytics.top_hosts_by_listings(wh.star(latest=True, host=False, weather=False), wh.dim_host, k)
 
 
 def superhost_rating_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.superhost_rating_gap(_warehouse(spark, raw_dir).star(latest=True))
+    return analytics.superhost_rating_gap(_warehouse(spark, raw_dir).star(latest=True, weather=False))
 
 
 def room_type_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.room_type_mix(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.room_type_mix(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def multi_listing_hosts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.multi_listing_hosts(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.multi_listing_hosts(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def neighbourhood_price_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.neighbourhood_price_stats(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.neighbourhood_price_stats(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def approx_price_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.approx_price_quantiles(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.approx_price_quantiles(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def approx_distinct_hosts_by_neighbourhood(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.approx_distinct_hosts(_warehouse(spark, raw_dir).star(host=False))
+    return analytics.approx_distinct_hosts(_warehouse(spark, raw_dir).star(host=False, weather=False))
 
 
 def listing_density_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.listing_density_grid(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.listing_density_grid(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def host_tenure_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.host_tenure_quality(_warehouse(spark, raw_dir).star(latest=True))
+    return analytics.host_tenure_quality(_warehouse(spark, raw_dir).star(latest=True, weather=False))
 
 
 def minimum_stay_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.minimum_stay_profile(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return analytics.minimum_stay_profile(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 
 
 def response_time_quality(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return analytics.response_time_quality(_warehouse(spark, raw_dir).star(latest=True))
+    return analytics.response_time_quality(_warehouse(spark, raw_dir).star(latest=True, weather=False))
 
 
 def stratified_listing_sample(spark: SparkSession, raw_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    return analytics.stratified_listing_sample(_warehouse(spark, raw_dir).star(latest=True, host=False),
+    return analytics.stratified_listing_sample(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False),
                                                fraction, seed)
 
 
@@ -354,11 +354,11 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def nearest_weather_point(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _warehouse(spark, raw_dir)
-    return spatial.nearest_weather_point(wh.star(latest=True, host=False), wh.staged_weather)
+    return spatial.nearest_weather_point(wh.star(latest=True, host=False, weather=False), wh.staged_weather)
 
 
 def location_clusters(spark: SparkSession, raw_dir: str, k: int = 8) -> DataFrame:
-    return spatial.location_clusters(_warehouse(spark, raw_dir).star(latest=True, host=False), k=k)
+    return spatial.location_clusters(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False), k=k)
 
 
 def rating_weather_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -366,4 +366,4 @@ def rating_weather_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def listing_price_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return models.listing_price_model(_warehouse(spark, raw_dir).star(latest=True, host=False))
+    return models.listing_price_model(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))

@@ -139,10 +139,20 @@ class Warehouse:
     def latest_fact(self) -> DataFrame:
         return fact_projection(self.wide_latest)
 
-    def star(self, latest: bool = False, host: bool = True, register: bool = False) -> DataFrame:
-        """The listing star; ``host=False`` leaves out the host attributes and their join."""
-        wide = self.wide_latest if latest else self.wide_fact
-        out = star_from_staged(wide, self.dim_host if host else None, self.hemisphere)
+    def star(self, latest: bool = False, host: bool = True, weather: bool = True,
+             register: bool = False) -> DataFrame:
+        """The listing star.
+
+        ``host=False`` leaves out the host attributes and their join; ``weather=False``
+        leaves out the weather key and measures, and with them the payload parsing and
+        the weather join (Catalyst cannot prove the weather dimension unique per day,
+        so it would keep that left join even when no weather column is used).
+        """
+        if weather:
+            wide = self.wide_latest if latest else self.wide_fact
+        else:
+            wide = latest_per_listing(self.eligible) if latest else dedupe_grain(self.eligible, ["id", "last_scraped"])
+        out = star_from_staged(wide, self.dim_host if host else None, self.hemisphere, weather=weather)
         if register:
             out.createOrReplaceTempView("listing_star")
         return out

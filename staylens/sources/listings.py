@@ -54,8 +54,8 @@ def landed_rows(listing_snapshots: DataFrame, listing_files: DataFrame) -> DataF
     never shuffle; beyond it the join falls back to a shuffle join.
     """
     files = loaded_files(listing_files)
-    rows = listing_snapshots.select(*LISTING_COLUMNS, "source_id")
-    return spread(rows.join(files, "source_id", "inner"))
+    rows = spread(listing_snapshots.select(*LISTING_COLUMNS, "source_id"))
+    return rows.join(files, "source_id", "inner")
 
 
 def spread(df: DataFrame) -> DataFrame:
