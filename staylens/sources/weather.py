@@ -57,24 +57,26 @@ def fetch_cause() -> Column:
     )
 
 
-def checked_fetches(weather_payloads: DataFrame) -> DataFrame:
-    """Every fetch with its parsed daily arrays and its cause (null when valid)."""
+def checked_fetches(weather_payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every fetch with its parsed daily arrays and its cause (null when valid); ``keep`` passes through."""
     parsed = weather_payloads.select(
-        "fetch_id", "request_id", "fetched_at", "http_status", "body",
+        "fetch_id", "request_id", "fetched_at", "http_status", "body", *keep,
         F.from_json("body", DAILY_SCHEMA).getField("daily").alias("daily"),
     )
     return parsed.select(
-        "fetch_id", "request_id", "fetched_at", "http_status", "daily", fetch_cause().alias("cause")
+        "fetch_id", "request_id", "fetched_at", "http_status", *keep, "daily", fetch_cause().alias("cause")
     )
 
 
-def latest_per_request(fetches: DataFrame, n: int = 1) -> DataFrame:
+def latest_per_request(fetches: DataFrame, n: int = 1, also: tuple[str, ...] = ()) -> DataFrame:
     """The ``n`` newest fetches of each request (greatest fetched_at, then fetch_id), ranked.
 
     Spark applies the rank limit on the map side before the shuffle, so a request
-    fetched very many times still moves at most ``n`` rows per task.
+    fetched very many times still moves at most ``n`` rows per task. ``also`` names
+    columns constant per request (its point) added to the partitioning, so filters
+    on them can be pushed below the window.
     """
-    w = Window.partitionBy("request_id").orderBy(*fetch_order())
+    w = Window.partitionBy("request_id", *also).orderBy(*fetch_order())
     return fetches.withColumn("fetch_rank", F.row_number().over(w)).filter(F.col("fetch_rank") <= n)
 
 
@@ -98,14 +100,16 @@ def weather_ingest(weather_requests: DataFrame, weather_payloads: DataFrame,
 
     Requests without a valid fetch give no rows. The point is the request's, never
     the one echoed in the body. With ``keep_fetch`` the fetch_id and fetched_at of
-    the chosen fetch are kept.
+    the chosen fetch are kept. Requests are joined before payloads are parsed, so a
+    filter on the point (as the single-point weather dimension applies) reaches the
+    requests scan and only that point's payloads are parsed.
     """
-    valid = checked_fetches(weather_payloads).filter(F.col("cause").isNull())
-    latest = latest_per_request(valid).drop("fetch_rank")
     points = weather_requests.select("request_id", "latitude", "longitude")
+    located = weather_payloads.join(points, "request_id", "inner")
+    valid = checked_fetches(located, keep=("latitude", "longitude")).filter(F.col("cause").isNull())
+    latest = latest_per_request(valid, also=("latitude", "longitude")).drop("fetch_rank")
     keep = ("fetch_id", "fetched_at") if keep_fetch else ()
-    rows = daily_rows(latest.join(points, "request_id", "inner"), keep=("latitude", "longitude", *keep))
-    return rows
+    return daily_rows(latest, keep=("latitude", "longitude", *keep))
 
 
 def request_source_id(request_id: Column) -> Column:
