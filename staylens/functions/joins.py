@@ -1,30 +1,20 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Broadcast policy.
+
+A side is broadcast on a job's own authority only when its size is bounded by
+construction: the calendar and the single-point weather dimension hold at most one
+row per day, top-k results hold k rows, cluster centres k rows. Metadata tables
+(files, requests) and dimensions that grow with the data (hosts, locations) are left
+to Spark, which broadcasts them only when their measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` (at planning or, with adaptive execution, at
+run time) and otherwise shuffles; adaptive execution also splits skewed partitions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a job broadcasts on its own authority. Beyond it the
-# join is left to Spark: a shuffle join, or a runtime broadcast chosen by adaptive
-# execution from measured sizes.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    Meant for metadata tables (files, requests) whose size is cheap to count; the
-    count reads at most ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a side whose size is bounded by construction.
-
-    Only for tables holding at most one row per calendar day (the calendar and the
-    single-point weather dimension), which stay a few thousand rows for any data size.
-    """
+    """Broadcast hint for a side holding at most one row per calendar day."""
     return F.broadcast(df)

@@ -277,6 +277,24 @@ def scrape_day_weather_context(fact: DataFrame, dim_weather: DataFrame) -> DataF
     )
 
 
+
+def neighbourhood_revenue_occupancy(latest: DataFrame) -> DataFrame:
+    """Per neighbourhood and room type: listings, occupancy and estimated revenue of current supply.
+
+    mean_occupancy_rate averages the occupancy rate over known values; revenue_listings
+    counts known revenues, whose total, mean and exact median (linear interpolation)
+    follow. Null neighbourhoods and room types are groups of their own.
+    """
+    rev = F.col("estimated_revenue")
+    return latest.groupBy("neighbourhood_cleansed", "room_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("listings"),
+        _mean("occupancy_rate").alias("mean_occupancy_rate"),
+        F.count(rev).cast("bigint").alias("revenue_listings"),
+        F.sum(rev).cast("double").alias("total_revenue"),
+        _mean("estimated_revenue").alias("mean_revenue"),
+        F.percentile(rev, 0.5).alias("median_revenue"),
+    )
+
 # Reference SQL (DuckDB dialect) over the star reference CTEs (``latest_star`` holds
 # one row per listing, its last scrape).
 
@@ -379,3 +397,10 @@ SELECT f.last_scraped, count(*) AS n_rows, {_mean_sql("f.review_scores_rating")}
        any_value(w.temp_mean_c) AS temp_mean_c, any_value(w.precipitation_sum_mm) AS precipitation_sum_mm,
        any_value(w.sunshine_duration_s) AS sunshine_duration_s
 FROM fact f LEFT JOIN dim_weather w ON f.last_scraped = w.weather_date GROUP BY f.last_scraped"""
+
+NEIGHBOURHOOD_REVENUE_OCCUPANCY_SQL = STAR_CTES_SQL + f"""
+SELECT neighbourhood_cleansed, room_type, count(*) AS listings, {_mean_sql("occupancy_rate")} AS mean_occupancy_rate,
+       count(estimated_revenue) AS revenue_listings, CAST(sum(estimated_revenue) AS DOUBLE) AS total_revenue,
+       {_mean_sql("estimated_revenue")} AS mean_revenue,
+       quantile_cont(CAST(estimated_revenue AS DOUBLE), 0.5) AS median_revenue
+FROM latest_star GROUP BY neighbourhood_cleansed, room_type"""

@@ -13,7 +13,7 @@ from staylens.functions.parsing import (
     null_tokens_sql,
     typed_sql,
 )
-from staylens.schemas import LISTING_COLUMNS, NULL_TOKENS, STAGED_TYPES, TYPED_COLUMNS
+from staylens.schemas import LISTING_COLUMNS, NULL_TOKENS, TYPED_COLUMNS
 
 SOURCE_COLUMNS = ("source_id", "snapshot_date")
 

@@ -175,6 +175,11 @@ def approx_distinct_hosts_by_neighbourhood(spark: SparkSession, raw_dir: str) ->
     return analytics.approx_distinct_hosts(_warehouse(spark, raw_dir).star(host=False, weather=False))
 
 
+def neighbourhood_revenue_occupancy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.neighbourhood_revenue_occupancy(_warehouse(spark, raw_dir).star(latest=True, host=False,
+                                                                                     weather=False))
+
+
 def listing_density_grid(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.listing_density_grid(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
 

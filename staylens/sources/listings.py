@@ -58,16 +58,17 @@ def landed_rows(listing_snapshots: DataFrame, listing_files: DataFrame) -> DataF
     return rows.join(files, "source_id", "inner")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over all cores when the scan yields fewer splits than cores.
+def spread(df: DataFrame, under: int = 4) -> DataFrame:
+    """Round-robin rows over all cores when the scan is badly under-split.
 
     Landed extracts can be a few large files with one row group each, which Spark
     reads as one task apiece; typing 40 columns of text is CPU-heavy, so such input is
-    spread first. Inputs already split at least once per core pass through untouched,
-    which is the normal case on a large cluster.
+    spread first. Only a scan with fewer than one split per ``under`` cores is spread:
+    on a large cluster reading many files the input passes through untouched, never
+    paying a shuffle for a small gain in parallelism.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * under <= cores:
         return df.repartition(cores)
     return df
 

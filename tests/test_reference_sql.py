@@ -46,6 +46,8 @@ CASES = {
     "multi_listing_hosts": (jobs.multi_listing_hosts, analytics.MULTI_LISTING_HOSTS_SQL),
     "neighbourhood_price_stats": (jobs.neighbourhood_price_stats, analytics.NEIGHBOURHOOD_PRICE_STATS_SQL),
     "listing_density_grid": (jobs.listing_density_grid, analytics.LISTING_DENSITY_GRID_SQL),
+    "neighbourhood_revenue_occupancy": (jobs.neighbourhood_revenue_occupancy,
+                                        analytics.NEIGHBOURHOOD_REVENUE_OCCUPANCY_SQL),
     "host_tenure_quality": (jobs.host_tenure_quality, analytics.HOST_TENURE_QUALITY_SQL),
     "minimum_stay_profile": (jobs.minimum_stay_profile, analytics.MINIMUM_STAY_PROFILE_SQL),
     "response_time_quality": (jobs.response_time_quality, analytics.RESPONSE_TIME_QUALITY_SQL),
