@@ -22,16 +22,22 @@ def date_key(c: Column) -> Column:
     return F.date_format(c, "yyyyMMdd").cast("bigint")
 
 
-def row_hash(cols: list[str]) -> Column:
-    """A deterministic hash of a whole row: the last tie-breaker, so reruns pick the same row."""
-    return F.xxhash64(*[F.col(c) for c in cols])
+def value_order(cols: list[str]) -> list[Column]:
+    """The last tie-breaker: the row's own values, largest first, nulls last.
+
+    Rows still tied after the business ordering are then picked the same way in every
+    run and on any partitioning; a sort compares these keys only between tied rows,
+    so untied rows cost nothing extra.
+    """
+    return [F.col(c).desc_nulls_last() for c in cols]
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys``: the first by ``order``, then by a hash of the whole row.
+    """One row per ``keys``: the first by ``order``, then by the row's values (``value_order``).
 
     Spark turns ``row_number() = 1`` into a map-side partial limit, so even a key
     holding a third of all rows sends at most one row per task through the shuffle.
     """
-    w = Window.partitionBy(*keys).orderBy(*order, row_hash(df.columns).desc())
+    rest = [c for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*order, *value_order(rest))
     return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")

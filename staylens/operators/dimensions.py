@@ -125,7 +125,8 @@ fact AS (
 ),
 dim_host AS (
     SELECT {", ".join(HOST_COLUMNS)} FROM (
-        SELECT *, row_number() OVER (PARTITION BY host_id ORDER BY last_scraped DESC, id DESC) AS rn
+        SELECT *, row_number() OVER (PARTITION BY host_id ORDER BY last_scraped DESC, id DESC,
+            {", ".join(f"{c} DESC NULLS LAST" for c in [*HOST_COLUMNS[1:], "last_scraped", "id"])}) AS rn
         FROM eligible WHERE host_id IS NOT NULL) WHERE rn = 1
 ),
 dim_property AS (

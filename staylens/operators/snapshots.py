@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.keys import row_hash
 from staylens.operators.staging import LISTING_CTES_SQL
 from staylens.schemas import JUNE_SNAPSHOT, LISTING_COLUMNS, SEPTEMBER_SNAPSHOT
 
@@ -21,8 +20,9 @@ def _in_snapshot(day: str) -> Column:
 
 
 def _listing_order() -> Column:
-    """Latest staged row of a listing: last_scraped, then snapshot_date, source_id and a row hash."""
-    return F.struct("last_scraped", "snapshot_date", "source_id", row_hash([*LISTING_COLUMNS, "source_id"]))
+    """Latest staged row of a listing: last_scraped, then snapshot_date and source_id, then the
+    row's values (a struct compares field by field; a null field sorts below any value)."""
+    return F.struct("last_scraped", "snapshot_date", "source_id", *[c for c in LISTING_COLUMNS])
 
 
 def snapshot_records(eligible: DataFrame, cols: list[str], key: str = "id",
@@ -112,7 +112,7 @@ def host_attribute_changes(eligible: DataFrame, june: str = JUNE_SNAPSHOT,
     (last_scraped, then id). Null differs from a value; null equals null.
     """
     hosted = eligible.filter(F.col("host_id").isNotNull())
-    order = F.struct("last_scraped", "id", row_hash([*LISTING_COLUMNS, "source_id"]))
+    order = F.struct("last_scraped", "id", *[c for c in LISTING_COLUMNS], "source_id")
     rec = snapshot_records(hosted, ["host_is_superhost", "host_response_time", "host_listings_count"],
                            key="host_id", order=order, june=june, september=september)
     both = rec.filter(F.col("june").isNotNull() & F.col("sept").isNotNull())
@@ -156,7 +156,8 @@ def _snapshot_latest_sql(extra: str = "") -> str:
 , snap AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id, snapshot_date
-                                     ORDER BY last_scraped DESC, source_id DESC) AS rn
+                                     ORDER BY last_scraped DESC, source_id DESC,
+                                              {", ".join(f"{c} DESC NULLS LAST" for c in LISTING_COLUMNS)}) AS rn
         FROM eligible WHERE snapshot_date IN (DATE '{JUNE_SNAPSHOT}', DATE '{SEPTEMBER_SNAPSHOT}')) WHERE rn = 1
 ),
 june AS (SELECT * FROM snap WHERE snapshot_date = DATE '{JUNE_SNAPSHOT}'),
@@ -201,7 +202,8 @@ HOST_ATTRIBUTE_CHANGES_SQL = LISTING_CTES_SQL + f"""
 , host_snap AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT host_id, snapshot_date, host_is_superhost, host_response_time, host_listings_count,
-               row_number() OVER (PARTITION BY host_id, snapshot_date ORDER BY last_scraped DESC, id DESC) AS rn
+               row_number() OVER (PARTITION BY host_id, snapshot_date ORDER BY last_scraped DESC, id DESC,
+                   {", ".join(f"{c} DESC NULLS LAST" for c in [*LISTING_COLUMNS, "source_id"])}) AS rn
         FROM eligible WHERE host_id IS NOT NULL) WHERE rn = 1
 )
 SELECT j.host_id, j.host_is_superhost AS june_superhost, s.host_is_superhost AS sept_superhost,

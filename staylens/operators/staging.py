@@ -115,7 +115,14 @@ def duplicate_listing_keys(staged: DataFrame) -> DataFrame:
 # names. The common table expressions state the ingest, staging and fact rules
 # independently of the Spark plans above; tests compare each job with its query.
 
+def _desc(cols) -> str:
+    """Trailing tie-break of the jobs: the row's values, largest first, nulls last."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
 def _listing_ctes() -> str:
+    grain_rest = [c for c in LISTING_COLUMNS if c not in ("id", "last_scraped")] + ["source_id", "snapshot_date"]
+    latest_rest = [c for c in LISTING_COLUMNS if c != "id"] + ["source_id", "snapshot_date"]
     required = ", ".join(f"'{c}'" for c in LISTING_COLUMNS)
     ingested = ", ".join(f"{duckdb_null_tokens_sql('s.' + c)} AS {c}" for c in LISTING_COLUMNS)
     typed = ", ".join(f"{duckdb_typed_sql(c, c)} AS {c}" for c in LISTING_COLUMNS)
@@ -137,13 +144,14 @@ eligible AS (SELECT * FROM staged WHERE id IS NOT NULL AND last_scraped IS NOT N
 fact_rows AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id, last_scraped
-                                     ORDER BY snapshot_date DESC, source_id DESC) AS rn
+                                     ORDER BY snapshot_date DESC, source_id DESC, {_desc(grain_rest)}) AS rn
         FROM eligible) WHERE rn = 1
 ),
 latest_rows AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id
-                                     ORDER BY last_scraped DESC, snapshot_date DESC, source_id DESC) AS rn
+                                     ORDER BY last_scraped DESC, snapshot_date DESC, source_id DESC,
+                                              {_desc(latest_rest)}) AS rn
         FROM eligible) WHERE rn = 1
 )"""
 

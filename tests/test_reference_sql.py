@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from compare import assert_same_rows
 
@@ -94,6 +96,14 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    # Nulls, repeated rows and keys whose copies differ: ties are broken by row values in both.
+    odd = os.path.join(data_root, "odd")
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd), odd, sql)
+
+
 @pytest.mark.parametrize("name", sorted(STREAM_CASES))
 def test_streams_and_merges_match_batch_reference(spark, sf0001, name):
     job, sql = STREAM_CASES[name]
