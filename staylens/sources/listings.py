@@ -85,3 +85,45 @@ def listings_ingest(listing_snapshots: DataFrame, listing_files: DataFrame,
     if keep_source:
         cols += ["source_id", "snapshot_date"]
     return rows.selectExpr(*cols)
+
+
+class MissingColumnsError(ValueError):
+    """A snapshot lacks required columns; the snapshot is rejected as a whole."""
+
+    def __init__(self, missing: list[str]):
+        super().__init__(f"snapshot lacks required columns: {', '.join(missing)}")
+        self.missing = missing
+
+
+def require_columns(snapshot: DataFrame) -> DataFrame:
+    """The 40 required columns of one read snapshot, by name and in order, as text.
+
+    Extra columns are dropped; a missing one rejects the snapshot (MissingColumnsError).
+    """
+    missing = [c for c in LISTING_COLUMNS if c not in snapshot.columns]
+    if missing:
+        raise MissingColumnsError(missing)
+    return snapshot.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in LISTING_COLUMNS])
+
+
+def normalize_nulls(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Null every value equal, as the whole field, to a missing-value token; other text is kept."""
+    cols = set(columns or df.columns)
+    return df.selectExpr(*[f"{null_tokens_sql(c)} AS `{c}`" if c in cols else f"`{c}`" for c in df.columns])
+
+
+def append_snapshots(frames: list[DataFrame], spark=None) -> DataFrame:
+    """UNION ALL of snapshots by column name; repeats are kept and no snapshot tag is added.
+
+    With no frames at all (every source failed) the result is an empty table with the
+    40 text columns, so a run still writes its output with a header.
+    """
+    if not frames:
+        if spark is None:
+            raise ValueError("a session is needed to build an empty snapshot table")
+        schema = ", ".join(f"`{c}` string" for c in LISTING_COLUMNS)
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

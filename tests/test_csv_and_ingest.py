@@ -145,3 +145,21 @@ def test_run_where_every_source_fails(spark, scratch_dir):
     assert read_snapshot(spark, os.path.join(out, "weather")).collect()[0]["marker"] == "kept"
     text = "".join(open(p).read() for p in glob.glob(os.path.join(out, "listings", "part-*")))
     assert text.strip() == ",".join(LISTING_COLUMNS)
+
+
+def test_snapshot_building_blocks(spark, scratch_dir):
+    from staylens.sources.listings import MissingColumnsError, append_snapshots, normalize_nulls, require_columns
+
+    full = spark.createDataFrame([tuple(f"{c}-1" for c in reversed(LISTING_COLUMNS)) + ("x",)],
+                                 ", ".join(f"`{c}` string" for c in [*reversed(LISTING_COLUMNS), "extra"]))
+    kept = require_columns(full)
+    assert kept.columns == list(LISTING_COLUMNS) and kept.first()["price"] == "price-1"
+    with pytest.raises(MissingColumnsError) as err:
+        require_columns(full.drop("price"))
+    assert err.value.missing == ["price"]
+    both = append_snapshots([kept, kept])
+    assert both.count() == 2
+    empty = append_snapshots([], spark)
+    assert empty.count() == 0 and empty.columns == list(LISTING_COLUMNS)
+    tokens = spark.createDataFrame([("N/A", "Nancy"), ("", "-nan")], "a string, b string")
+    assert [tuple(r) for r in normalize_nulls(tokens).collect()] == [(None, "Nancy"), (None, None)]
