@@ -8,9 +8,13 @@ so that awkward text survives a round trip unchanged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.schemas import LISTING_COLUMNS
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -70,3 +74,87 @@ def write_if_nonempty(df: DataFrame, path: str) -> bool:
 def csv_text_columns(df: DataFrame) -> DataFrame:
     """Cast every column to text, as CSV output stores it."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
+def _read_group(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
+    """Rows of CSV files sharing one header, every column text, ragged rows marked as corrupt."""
+    schema = ", ".join([*(f"`{c}` string" for c in header), "`_corrupt` string"])
+    reader = spark.read.schema(schema).format("csv")
+    for key, value in {**CSV_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}.items():
+        if value is not None:
+            reader = reader.option(key, value)
+    return reader.load(paths)
+
+
+def load_listing_files(spark: SparkSession, landed: DataFrame, staging_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load fetched listings CSV files (plain or gzip) into rows of the 40 required columns.
+
+    ``landed`` holds source_id, path and header (the file's column names) of files whose
+    fetch succeeded. Files are read in one pass per distinct header, so columns always
+    bind by the file's own names; rows are written once to ``staging_dir`` as Parquet.
+    A file is rejected when its header lacks a required column ('missing_columns'),
+    when any of its rows is ragged ('ragged') or when it cannot be read at all
+    ('unreadable', found by reading the files of a failing group one by one).
+    Returns (rows with source_id, one status row per file).
+    """
+    staging = staging_dir.rstrip("/")
+    files = landed.select("source_id", "path", "header").collect()
+    causes: dict[str, str] = {}
+    groups: dict[tuple, list] = {}
+    for f in files:
+        header = list(f["header"] or [])
+        if any(c not in header for c in LISTING_COLUMNS):
+            causes[f["source_id"]] = "missing_columns"
+        else:
+            groups.setdefault(tuple(header), []).append(f)
+
+    def write(header, members, target) -> None:
+        uri = {_qualified(spark, m["path"]): m["source_id"] for m in members}
+        mapping = spark.createDataFrame(list(uri.items()), "file_uri string, source_id string")
+        df = _read_group(spark, list(header), [m["path"] for m in members])
+        df = df.select(*[F.col(f"`{c}`") for c in LISTING_COLUMNS], "_corrupt",
+                       F.col("_metadata.file_path").alias("file_uri"))
+        df.join(F.broadcast(mapping), "file_uri").drop("file_uri").write.mode("overwrite").parquet(target)
+
+    for i, (header, members) in enumerate(groups.items()):
+        try:
+            write(header, members, f"{staging}/group={i}")
+        except Exception:  # one unreadable file fails its group: read that group's files one by one
+            for m in members:
+                try:
+                    write(header, [m], f"{staging}/file={m['source_id']}")
+                except Exception:
+                    causes[m["source_id"]] = "unreadable"
+
+    schema = ", ".join([*(f"`{c}` string" for c in LISTING_COLUMNS), "_corrupt string", "source_id string"])
+    parts = [spark.read.schema(schema).parquet(p) for p in _written_parts(spark, staging)]
+    staged = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+    per_file = staged.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("_corrupt").alias("ragged_rows"))
+    known = spark.createDataFrame(list(causes.items()), "source_id string, cause string")
+    status = landed.select("source_id").join(per_file, "source_id", "left").join(known, "source_id", "left")
+    cause = F.coalesce(F.col("cause"), F.when(F.col("ragged_rows") > 0, F.lit("ragged")))
+    status = status.select(
+        "source_id", F.when(cause.isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
+        cause.alias("cause"), F.when(cause.isNull(), F.coalesce("rows", F.lit(0))).otherwise(F.lit(0))
+        .cast("bigint").alias("row_count"))
+    good = status.filter(F.col("status") == "loaded").select("source_id")
+    rows = staged.join(good, "source_id", "left_semi").select(*LISTING_COLUMNS, "source_id")
+    return rows, status
+
+
+def _written_parts(spark: SparkSession, staging: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory()
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]

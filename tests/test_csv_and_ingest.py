@@ -163,3 +163,46 @@ def test_snapshot_building_blocks(spark, scratch_dir):
     assert empty.count() == 0 and empty.columns == list(LISTING_COLUMNS)
     tokens = spark.createDataFrame([("N/A", "Nancy"), ("", "-nan")], "a string, b string")
     assert [tuple(r) for r in normalize_nulls(tokens).collect()] == [(None, "Nancy"), (None, None)]
+
+
+def test_load_fetched_listing_files_isolates_bad_files(spark, scratch_dir):
+    from staylens.sources.csv_files import load_listing_files
+
+    def csv_text(cols, rows):
+        lines = [",".join(cols)] + [",".join(r) for r in rows]
+        return "\n".join(lines) + "\n"
+
+    cols = list(LISTING_COLUMNS)
+    row = lambda i: [f'"{c} {i}, with comma"' if c == "name" else str(i) if c == "id" else "x" for c in cols]
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    # Made-up landed files: good plain CSV, good gzip with reordered header plus an extra column,
+    # a ragged file, a truncated gzip and a file without the price column.
+    files = {
+        "good": (cols, csv_text(cols, [row(1), row(2)]), False),
+        "reordered": (list(reversed(cols)) + ["extra"],
+                      csv_text(list(reversed(cols)) + ["extra"], [list(reversed(row(3))) + ["e"]]), True),
+        "ragged": (cols, csv_text(cols, [row(4), row(5)[:-2]]), False),
+        "cut": (cols, csv_text(cols, [row(i) for i in range(6, 400)]), True),
+        "noprice": ([c for c in cols if c != "price"], "ignored\n", False),
+    }
+    landed = []
+    for sid, (header, text, zipped) in files.items():
+        path = os.path.join(landing, f"{sid}.csv.gz" if zipped else f"{sid}.csv")
+        if zipped:
+            data = gzip.compress(text.encode())
+            with open(path, "wb") as fh:
+                fh.write(data[: len(data) // 2] if sid == "cut" else data)
+        else:
+            with open(path, "w") as fh:
+                fh.write(text)
+        landed.append((sid, path, header))
+    landed_df = spark.createDataFrame(landed, "source_id string, path string, header array<string>")
+    rows, status = load_listing_files(spark, landed_df, os.path.join(scratch_dir, "staging"))
+    outcome = {r["source_id"]: (r["status"], r["cause"], r["row_count"]) for r in status.collect()}
+    assert outcome == {"good": ("loaded", None, 2), "reordered": ("loaded", None, 1),
+                       "ragged": ("failed", "ragged", 0), "cut": ("failed", "unreadable", 0),
+                       "noprice": ("failed", "missing_columns", 0)}
+    got = {(r["source_id"], r["id"], r["name"]) for r in rows.collect()}
+    assert got == {("good", "1", "name 1, with comma"), ("good", "2", "name 2, with comma"),
+                   ("reordered", "3", "name 3, with comma")}
