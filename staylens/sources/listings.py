@@ -67,8 +67,12 @@ def spread(df: DataFrame, under: int = 4) -> DataFrame:
     on a large cluster reading many files the input passes through untouched, never
     paying a shuffle for a small gain in parallelism.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * under <= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) read the input as it is split
+        return df
+    if splits * under <= cores:
         return df.repartition(cores)
     return df
 
