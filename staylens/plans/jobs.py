@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import analytics, correlation, models, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
-from staylens.operators.fact import check_keys as _check_keys
 from staylens.operators.fact import listing_plausibility_checks as _plausibility
 from staylens.plans import ingest, merge, refresh
-from staylens.plans.warehouse import Warehouse
+from staylens.plans.warehouse import Warehouse, key_checks
 from staylens.schemas import MAIN_POINT
 from staylens.session import apply_job_conf
 from staylens.sources.requests import DEFAULT_ARCHIVE_URL
@@ -112,16 +111,7 @@ def listing_star(spark: SparkSession, raw_dir: str, latest: bool = False) -> Dat
 
 def check_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _warehouse(spark, raw_dir)
-    dims = {
-        "dim_host": (wh.dim_host, ["host_id"]),
-        "dim_property": (wh.dim_property, ["property_type", "room_type", "accommodates", "bathrooms_text",
-                                           "bedrooms", "beds"]),
-        "dim_location": (wh.dim_location, ["neighbourhood_cleansed", "neighbourhood_group_cleansed",
-                                           "latitude", "longitude"]),
-        "dim_date": (wh.dim_date, ["full_date"]),
-        "dim_weather": (wh.dim_weather, ["weather_date"]),
-    }
-    return _check_keys(wh.staged, wh.fact, dims, wh.dim_host)
+    return key_checks(wh.staged, wh)
 
 
 def listing_plausibility_checks(spark: SparkSession, raw_dir: str) -> DataFrame:

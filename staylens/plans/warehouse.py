@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylens.operators import dimensions as dims
 from staylens.operators.fact import (
     attach_weather,
+    check_keys,
     dedupe_grain,
     fact_listings,
     fact_projection,
@@ -25,7 +26,7 @@ from staylens.operators.fact import (
     star_from_staged,
 )
 from staylens.operators.staging import fact_eligible, stage_listings
-from staylens.schemas import HOST_COLUMNS, LISTING_COLUMNS, MAIN_POINT
+from staylens.schemas import HOST_COLUMNS, LISTING_COLUMNS, LOCATION_COLUMNS, MAIN_POINT, PROPERTY_COLUMNS
 from staylens.sources.listings import landed_rows, listings_ingest
 from staylens.sources.tables import RawTables
 from staylens.sources.weather import stage_weather, weather_ingest
@@ -38,13 +39,14 @@ class Warehouse:
 
     def __init__(self, raw: RawTables, hemisphere: str = "south", point: tuple[float, float] = MAIN_POINT,
                  staged: DataFrame | None = None, listing_snapshots: DataFrame | None = None,
-                 listing_files: DataFrame | None = None):
+                 listing_files: DataFrame | None = None, staged_weather: DataFrame | None = None):
         self.raw = raw
         self.hemisphere = hemisphere
         self.point = point
         self._staged = staged
         self._snapshots = listing_snapshots
         self._files = listing_files
+        self._staged_weather = staged_weather
 
     @classmethod
     def from_dir(cls, spark: SparkSession, raw_dir: str, **kwargs) -> "Warehouse":
@@ -98,6 +100,8 @@ class Warehouse:
 
     @cached_property
     def staged_weather(self) -> DataFrame:
+        if self._staged_weather is not None:
+            return self._staged_weather
         return stage_weather(self.weather_rows)
 
     # dimensions and fact
@@ -211,18 +215,34 @@ def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, hemisphere:
     source = Warehouse.from_dir(spark, raw_dir, hemisphere=hemisphere)
     write_table(source.staged, f"{out}/stage_listings")
     write_table(source.staged_weather, f"{out}/stage_weather")
-    staged = spark.read.parquet(f"{out}/stage_listings")
-    wh = Warehouse(source.raw, hemisphere=hemisphere, staged=staged)
-    wh.__dict__["staged_weather"] = spark.read.parquet(f"{out}/stage_weather")
+    wh = Warehouse(source.raw, hemisphere=hemisphere, staged=spark.read.parquet(f"{out}/stage_listings"),
+                   staged_weather=spark.read.parquet(f"{out}/stage_weather"))
     for name in ("dim_weather", "dim_date", "dim_host", "dim_property", "dim_location"):
         write_table(getattr(wh, name), f"{out}/{name}")
     stored = StoredWarehouse(spark, out)
     fact = fact_listings(wh.eligible, stored.dim_weather)
     write_table(fact, f"{out}/fact_listings", partition_by=["last_scraped"])
+    # Validate the stored star: the checks read only key columns of the written tables.
+    write_table(key_checks(stored.stage_listings, stored).coalesce(1), f"{out}/check_keys")
     summary = None
-    for name in ("stage_listings", "stage_weather", *WAREHOUSE_TABLES):
+    for name in ("stage_listings", "stage_weather", *WAREHOUSE_TABLES, "check_keys"):
         part = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"), F.lit(f"{out}/{name}").alias("path")
         )
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+DIMENSION_KEYS = {
+    "dim_host": ["host_id"],
+    "dim_property": list(PROPERTY_COLUMNS),
+    "dim_location": list(LOCATION_COLUMNS),
+    "dim_date": ["full_date"],
+    "dim_weather": ["weather_date"],
+}
+
+
+def key_checks(staged: DataFrame, wh) -> DataFrame:
+    """Key violations of staged listings, the fact and the five dimensions of ``wh``."""
+    dims = {name: (getattr(wh, name), keys) for name, keys in DIMENSION_KEYS.items()}
+    return check_keys(staged, wh.fact, dims, wh.dim_host)
