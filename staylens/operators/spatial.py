@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
-# Most weather points a job ships to every task for the nearest-point search.
+# Most weather points shipped to every task at once by the nearest-point search.
 MAX_BROADCAST_POINTS = 100_000
 
 
@@ -30,24 +30,42 @@ def haversine_col(lat1, lon1, lat2, lon2):
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))))
 
 
-def nearest_weather_point(listings: DataFrame, points: DataFrame, chunk: int = 2048) -> DataFrame:
+def nearest_weather_point(listings: DataFrame, points: DataFrame, chunk: int = 2048,
+                          max_points: int = MAX_BROADCAST_POINTS) -> DataFrame:
     """Each listing's nearest point by haversine distance; ties to smaller latitude, then longitude.
 
-    ``listings`` holds listing_id, latitude, longitude; ``points`` the distinct points
-    (latitude, longitude). The point set is small (one per requested location), is
-    counted first, and is shipped once to every task, where a vectorised search
-    scans it per batch of listings; the listings are never shuffled or paired with
-    points in the plan. Beyond ``MAX_BROADCAST_POINTS`` the job refuses rather than
-    flood executor memory.
+    ``listings`` holds listing_id, latitude, longitude; ``points`` the points (latitude,
+    longitude). The distinct points are counted; up to ``max_points`` of them are
+    shipped to every task, where a vectorised search scans them per batch of listings,
+    so listings are never shuffled or paired with points in the plan. Beyond that
+    bound the points are split by hash into chunks of at most ``max_points``, each
+    chunk is searched the same way, and each listing keeps its nearest over the
+    chunks: still exact, and no broadcast exceeds the bound.
     """
-    pts = points.select(F.col("latitude").cast("double"), F.col("longitude").cast("double")).distinct()
-    n = pts.limit(MAX_BROADCAST_POINTS + 1).count()
-    if n > MAX_BROADCAST_POINTS:
-        raise ValueError(f"more than {MAX_BROADCAST_POINTS} weather points; partition them spatially first")
-    spark = listings.sparkSession
+    pts = points.select(F.col("latitude").cast("double"), F.col("longitude").cast("double")).distinct() \
+        .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    located = listings.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "listing_id", F.col("latitude").cast("double"), F.col("longitude").cast("double")
+    )
+    n = pts.count()
+    chunks = max(1, -(-n // max_points))
+    if chunks == 1:
+        return _nearest_within(located, pts, chunk)
+    bucket = F.pmod(F.xxhash64("latitude", "longitude"), F.lit(chunks))
+    parts = [_nearest_within(located, pts.filter(bucket == k), chunk) for k in range(chunks)]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    best = F.min(F.struct("distance_km", "point_latitude", "point_longitude")).alias("b")
+    return found.groupBy("listing_id").agg(best).select("listing_id", "b.point_latitude", "b.point_longitude",
+                                                        "b.distance_km")
+
+
+def _nearest_within(located: DataFrame, pts: DataFrame, chunk: int) -> DataFrame:
+    """Nearest point of ``pts`` (a bounded set, shipped to every task) for each located listing."""
+    spark = located.sparkSession
     table = pts.orderBy("latitude", "longitude").toPandas()
     shared = spark.sparkContext.broadcast((table["latitude"].to_numpy(), table["longitude"].to_numpy()))
-
     radius = EARTH_RADIUS_KM
 
     def search(batches):
@@ -82,9 +100,6 @@ def nearest_weather_point(listings: DataFrame, points: DataFrame, chunk: int = 2
                 "distance_km": np.concatenate(out_d),
             })
 
-    located = listings.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "listing_id", F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    )
     schema = "listing_id bigint, point_latitude double, point_longitude double, distance_km double"
     return located.mapInPandas(search, schema)
 

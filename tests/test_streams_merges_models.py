@@ -131,3 +131,14 @@ def test_core_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     plan = jobs.neighbourhood_quality(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan and "amenities" not in plan
+
+
+def test_nearest_point_chunked_search_equals_single_search(spark, sf0001):
+    wh = Warehouse.from_dir(spark, sf0001)
+    listings = wh.star(latest=True, host=False, weather=False)
+    one = spatial.nearest_weather_point(listings, wh.staged_weather).toPandas().sort_values("listing_id")
+    many = spatial.nearest_weather_point(listings, wh.staged_weather, max_points=2).toPandas()
+    many = many.sort_values("listing_id")
+    assert len(one) == len(many) and (one["listing_id"].to_numpy() == many["listing_id"].to_numpy()).all()
+    assert np.allclose(one["distance_km"].to_numpy(), many["distance_km"].to_numpy(), rtol=1e-12)
+    assert (one["point_latitude"].to_numpy() == many["point_latitude"].to_numpy()).all()
