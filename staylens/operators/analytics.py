@@ -49,25 +49,26 @@ def neighbourhood_quality(latest: DataFrame, min_rated: int = 1) -> DataFrame:
     return per.withColumn("rank", rank.cast("int"))
 
 
-def rollup_profile(latest: DataFrame, a: str, b: str) -> DataFrame:
-    """Counts and mean price, occupancy, revenue and rating for a rollup of ``a`` then ``b``.
+def rollup_profile(latest: DataFrame, *by: str) -> DataFrame:
+    """Counts and mean price, occupancy, revenue and rating for a rollup over ``by``.
 
-    lvl is 0 for (a, b) groups, 1 for subtotals per ``a`` and 3 for the grand total,
-    so null attribute values stay distinguishable from subtotal rows.
+    lvl is ``grouping_id()``: 0 for the finest groups, then one bit per rolled-up
+    attribute from the right (for two attributes: 1 for subtotals of the first, 3 for
+    the grand total), so null attribute values stay distinguishable from subtotals.
     """
-    return latest.rollup(a, b).agg(
+    return latest.rollup(*by).agg(
         F.grouping_id().cast("int").alias("lvl"),
         F.count(F.lit(1)).cast("bigint").alias("listings"),
         _mean("price").alias("mean_price"),
         _mean("occupancy_rate").alias("mean_occupancy_rate"),
         _mean("estimated_revenue").alias("mean_revenue"),
         _mean("review_scores_rating").alias("mean_rating"),
-    ).select(a, b, "lvl", "listings", "mean_price", "mean_occupancy_rate", "mean_revenue", "mean_rating")
+    ).select(*by, "lvl", "listings", "mean_price", "mean_occupancy_rate", "mean_revenue", "mean_rating")
 
 
-def segment_profile(latest: DataFrame) -> DataFrame:
-    """Current supply by room type, then property type, with subtotals."""
-    return rollup_profile(latest, "room_type", "property_type")
+def segment_profile(latest: DataFrame, by: tuple[str, ...] = ("room_type", "property_type")) -> DataFrame:
+    """Current supply by any dimension attributes (room type, then property type by default), with subtotals."""
+    return rollup_profile(latest, *by)
 
 
 def neighbourhood_group_rollup(latest: DataFrame) -> DataFrame:

@@ -27,6 +27,19 @@ DAILY_SCHEMA = T.StructType(
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+def payload_renames() -> dict[str, str]:
+    """Archive payload names and the column names they become (the day is ``date``)."""
+    return {"time": "date", **dict(WEATHER_VARIABLES)}
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns by ``mapping`` (default: payload names to unit-bearing names).
+
+    Names in the mapping that the frame lacks are ignored.
+    """
+    return df.withColumnsRenamed(mapping if mapping is not None else payload_renames())
+
+
 def fetch_order() -> tuple[Column, Column]:
     """Newest fetch first: greatest fetched_at, then greatest fetch_id."""
     return F.col("fetched_at").desc(), F.col("fetch_id").desc()

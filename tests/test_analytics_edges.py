@@ -143,3 +143,20 @@ def test_two_phase_correlation_equals_direct_aggregates(spark, data_root):
                     assert math.isclose(mine["r"], row["r"], rel_tol=1e-9, abs_tol=1e-12)
                 else:
                     assert mine["r"] is None
+
+
+def test_rollup_over_three_attributes_and_payload_renames(spark):
+    from staylens.sources.weather import rename_columns
+
+    latest = spark.createDataFrame(
+        [("A", "x", "p", 10.0), ("A", "y", "p", 20.0), ("B", None, "q", 30.0)],
+        "room_type string, property_type string, neighbourhood_cleansed string, price double"
+    ).selectExpr("*", "CAST(NULL AS DOUBLE) AS occupancy_rate", "CAST(NULL AS DOUBLE) AS estimated_revenue",
+                 "CAST(NULL AS DOUBLE) AS review_scores_rating")
+    out = analytics.segment_profile(latest, by=("room_type", "property_type", "neighbourhood_cleansed")).collect()
+    levels = sorted({r["lvl"] for r in out})
+    assert levels == [0, 1, 3, 7]
+    total = [r for r in out if r["lvl"] == 7][0]
+    assert total["listings"] == 3 and total["mean_price"] == 20.0
+    renamed = rename_columns(spark.createDataFrame([("2025-06-01", 1.0, 2.0)], "time string, rain_sum double, x double"))
+    assert renamed.columns == ["date", "rain_sum_mm", "x"]
