@@ -98,7 +98,10 @@ def test_ingest_run_writes_outputs_and_logs_steps(spark, sf0001, scratch_dir):
     outcomes = run_ingest(spark, sf0001, out).collect()
     assert {r["status"] for r in outcomes} <= {"loaded", "failed"}
     log = spark.read.parquet(os.path.join(out, "run_log"))
-    assert log.filter("status = 'succeeded'").count() == 3
+    steps = log.filter("source_id IS NULL")
+    assert steps.filter("status = 'succeeded'").count() == steps.count() == 4
+    per_source = {r["source_id"]: r["status"] for r in log.filter("source_id IS NOT NULL").collect()}
+    assert per_source == {r["source_id"]: ("succeeded" if r["status"] == "loaded" else "failed") for r in outcomes}
     assert os.path.isdir(os.path.join(out, "listings")) and os.path.isdir(os.path.join(out, "weather"))
 
 
