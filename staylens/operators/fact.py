@@ -104,8 +104,8 @@ def star_from_staged(wide: DataFrame, dim_host: DataFrame | None = None, hemisph
         renamed = dim_host.select("host_id", *[F.col(c).alias(f"_h_{c}") for c in HOST_COLUMNS if c != "host_id"])
         rows = rows.join(renamed, "host_id", "left")
         host_cols = [F.col(f"_h_{c}").alias(c) for c in HOST_COLUMNS if c != "host_id"]
-    fact_cols = _fact_columns() if weather else [c for c in _fact_columns() if not (
-        isinstance(c, str) and c == "weather_id")]
+    # Without weather the fact's weather_id (a plain column name in the list) is left out.
+    fact_cols = [c for c in _fact_columns() if weather or not (isinstance(c, str) and c == "weather_id")]
     return rows.select(
         *fact_cols,
         *host_cols,

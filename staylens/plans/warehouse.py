@@ -25,6 +25,7 @@ from staylens.operators.fact import (
     listing_star,
     star_from_staged,
 )
+from staylens.operators.fact import STAR_VIEW
 from staylens.operators.staging import fact_eligible, stage_listings
 from staylens.schemas import HOST_COLUMNS, LISTING_COLUMNS, LOCATION_COLUMNS, MAIN_POINT, PROPERTY_COLUMNS
 from staylens.sources.listings import landed_rows, listings_ingest
@@ -158,7 +159,7 @@ class Warehouse:
             wide = latest_per_listing(self.eligible) if latest else dedupe_grain(self.eligible, ["id", "last_scraped"])
         out = star_from_staged(wide, self.dim_host if host else None, self.hemisphere, weather=weather)
         if register:
-            out.createOrReplaceTempView("listing_star")
+            out.createOrReplaceTempView(STAR_VIEW)
         return out
 
     def tables(self) -> dict[str, DataFrame]:
