@@ -149,6 +149,24 @@ def snapshot_counts(listing_files: DataFrame, file_outcomes: DataFrame, staged:
     )
 
 
+
+def listing_lifecycle(wide_fact: DataFrame) -> DataFrame:
+    """Per listing, over its fact rows: first and last scrape, scrapes, snapshots present,
+    distinct non-null prices and distinct hosts, a history of the listing across snapshots.
+
+    ``wide_fact`` holds one staged row per (listing, scrape date) with its snapshot_date.
+    One map-side combined aggregation by listing; the distinct counts are partial per
+    (listing, value) before the shuffle.
+    """
+    return wide_fact.groupBy(F.col("id").alias("listing_id")).agg(
+        F.min("last_scraped").alias("first_scraped"),
+        F.max("last_scraped").alias("last_scraped"),
+        F.count(F.lit(1)).cast("bigint").alias("scrapes"),
+        F.count_distinct("snapshot_date").cast("bigint").alias("snapshots"),
+        F.count_distinct("price").cast("bigint").alias("distinct_prices"),
+        F.count_distinct("host_id").cast("bigint").alias("distinct_hosts"),
+    )
+
 # Reference SQL (DuckDB dialect) over the staging reference CTEs.
 
 def _snapshot_latest_sql(extra: str = "") -> str:
@@ -227,3 +245,9 @@ loaded_rows AS (
 SELECT f.snapshot_date, f.files, f.loaded_files, coalesce(r.n_rows, 0) AS n_rows,
        coalesce(r.listings, 0) AS listings, coalesce(r.hosts, 0) AS hosts
 FROM files f LEFT JOIN loaded_rows r ON f.snapshot_date = r.snapshot_date"""
+
+LISTING_LIFECYCLE_SQL = LISTING_CTES_SQL + """
+SELECT id AS listing_id, min(last_scraped) AS first_scraped, max(last_scraped) AS last_scraped, count(*) AS scrapes,
+       count(DISTINCT snapshot_date) AS snapshots, count(DISTINCT price) AS distinct_prices,
+       count(DISTINCT host_id) AS distinct_hosts
+FROM fact_rows GROUP BY id"""

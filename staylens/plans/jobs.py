@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import analytics, correlation, models, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
+from staylens.operators.fact import dedupe_grain
 from staylens.operators.fact import listing_plausibility_checks as _plausibility
 from staylens.plans import ingest, merge, refresh
 from staylens.plans.warehouse import Warehouse, key_checks
@@ -214,6 +215,12 @@ def snapshot_listing_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
     return snapshots.snapshot_listing_churn(_warehouse(spark, raw_dir).eligible)
 
 
+def listing_lifecycle(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per listing: first and last scrape, scrapes, snapshots, distinct prices and hosts."""
+    wh = _warehouse(spark, raw_dir)
+    return snapshots.listing_lifecycle(dedupe_grain(wh.eligible, ["id", "last_scraped"]))
+
+
 def price_change_by_neighbourhood(spark: SparkSession, raw_dir: str) -> DataFrame:
     return snapshots.price_change_by_neighbourhood(_warehouse(spark, raw_dir).eligible)
 

@@ -59,6 +59,7 @@ CASES = {
     "rating_weather_correlation_by_room_type": (jobs.rating_weather_correlation_by_room_type,
                                                 correlation.RATING_WEATHER_CORRELATION_BY_ROOM_TYPE_SQL),
     "snapshot_listing_churn": (jobs.snapshot_listing_churn, snapshots.SNAPSHOT_LISTING_CHURN_SQL),
+    "listing_lifecycle": (jobs.listing_lifecycle, snapshots.LISTING_LIFECYCLE_SQL),
     "price_change_by_neighbourhood": (jobs.price_change_by_neighbourhood,
                                       snapshots.PRICE_CHANGE_BY_NEIGHBOURHOOD_SQL),
     "host_attribute_changes": (jobs.host_attribute_changes, snapshots.HOST_ATTRIBUTE_CHANGES_SQL),
