@@ -296,6 +296,27 @@ def neighbourhood_revenue_occupancy(latest: DataFrame) -> DataFrame:
         F.percentile(rev, 0.5).alias("median_revenue"),
     )
 
+
+def host_portfolio_spread(latest: DataFrame, min_listings: int = 2) -> DataFrame:
+    """Per host with at least ``min_listings`` current listings: how widely they spread.
+
+    listings, distinct non-null neighbourhoods and property types, and the share of the
+    host's listings in its largest neighbourhood (null neighbourhood counted as one).
+    Listings are first counted per (host, neighbourhood), so a host holding a large share
+    of all listings is reduced to a few rows before its final aggregation.
+    """
+    hosted = latest.filter(F.col("host_id").isNotNull())
+    per_hood = hosted.groupBy("host_id", "neighbourhood_cleansed").agg(F.count(F.lit(1)).alias("n"))
+    spread = per_hood.groupBy("host_id").agg(F.sum("n").alias("listings"), F.max("n").alias("top_n"))
+    kinds = hosted.groupBy("host_id").agg(
+        F.count_distinct("neighbourhood_cleansed").cast("bigint").alias("neighbourhoods"),
+        F.count_distinct("property_type").cast("bigint").alias("property_types"),
+    )
+    return spread.filter(F.col("listings") >= min_listings).join(kinds, "host_id").select(
+        "host_id", F.col("listings").cast("bigint"), "neighbourhoods", "property_types",
+        (F.col("top_n") / F.col("listings")).cast("double").alias("top_neighbourhood_share"),
+    )
+
 # Reference SQL (DuckDB dialect) over the star reference CTEs (``latest_star`` holds
 # one row per listing, its last scrape).
 
@@ -405,3 +426,16 @@ SELECT neighbourhood_cleansed, room_type, count(*) AS listings, {_mean_sql("occu
        {_mean_sql("estimated_revenue")} AS mean_revenue,
        quantile_cont(CAST(estimated_revenue AS DOUBLE), 0.5) AS median_revenue
 FROM latest_star GROUP BY neighbourhood_cleansed, room_type"""
+
+HOST_PORTFOLIO_SPREAD_SQL = STAR_CTES_SQL + """
+, per_hood AS (
+    SELECT host_id, neighbourhood_cleansed, count(*) AS n FROM latest_star WHERE host_id IS NOT NULL
+    GROUP BY host_id, neighbourhood_cleansed
+)
+SELECT h.host_id, h.listings, k.neighbourhoods, k.property_types,
+       CAST(h.top_n AS DOUBLE) / h.listings AS top_neighbourhood_share
+FROM (SELECT host_id, sum(n) AS listings, max(n) AS top_n FROM per_hood GROUP BY host_id) h
+JOIN (SELECT host_id, count(DISTINCT neighbourhood_cleansed) AS neighbourhoods,
+             count(DISTINCT property_type) AS property_types
+      FROM latest_star WHERE host_id IS NOT NULL GROUP BY host_id) k ON h.host_id = k.host_id
+WHERE h.listings >= 2"""

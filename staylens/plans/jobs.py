@@ -142,6 +142,11 @@ def top_hosts_by_listings(spark: SparkSession, raw_dir: str, k: int = 10) -> Dat
     return analytics.top_hosts_by_listings(wh.star(latest=True, host=False, weather=False), wh.dim_host, k)
 
 
+def host_portfolio_spread(spark: SparkSession, raw_dir: str, min_listings: int = 2) -> DataFrame:
+    return analytics.host_portfolio_spread(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False),
+                                           min_listings)
+
+
 def superhost_rating_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.superhost_rating_gap(_warehouse(spark, raw_dir).star(latest=True, weather=False))
 

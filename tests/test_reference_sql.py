@@ -43,6 +43,7 @@ CASES = {
     "segment_profile": (jobs.segment_profile, analytics.SEGMENT_PROFILE_SQL),
     "neighbourhood_group_rollup": (jobs.neighbourhood_group_rollup, analytics.NEIGHBOURHOOD_GROUP_ROLLUP_SQL),
     "top_hosts_by_listings": (jobs.top_hosts_by_listings, analytics.TOP_HOSTS_BY_LISTINGS_SQL),
+    "host_portfolio_spread": (jobs.host_portfolio_spread, analytics.HOST_PORTFOLIO_SPREAD_SQL),
     "superhost_rating_gap": (jobs.superhost_rating_gap, analytics.SUPERHOST_RATING_GAP_SQL),
     "room_type_mix": (jobs.room_type_mix, analytics.ROOM_TYPE_MIX_SQL),
     "multi_listing_hosts": (jobs.multi_listing_hosts, analytics.MULTI_LISTING_HOSTS_SQL),
