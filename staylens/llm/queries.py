@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import contamination, language, packing, token_files, toxicity, warc
+from staylens.llm import contamination, language, near_duplicates, packing, token_files, toxicity, warc
 from staylens.llm.tokens import tokenizer_path
 
 
@@ -58,3 +58,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back."""
     found = warc.read_archives(warc.write_archives(table(spark, folder, "pages")), payloads=False)
     return found.where("problem is null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and the one to keep of each."""
+    found = near_duplicates.near_duplicates(table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
