@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import contamination, language, near_duplicates, packing, token_files, toxicity, warc
+from staylens.llm import contamination, language, near_duplicates, packing, repeats, token_files, toxicity, warc
 from staylens.llm.tokens import tokenizer_path
 
 
@@ -64,3 +64,10 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and the one to keep of each."""
     found = near_duplicates.near_duplicates(table(spark, folder, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of 35 or more words found elsewhere, and a digest of the rest."""
+    left = repeats.without_repeats(table(spark, folder, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
