@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import contamination, language, near_duplicates, packing, repeats, token_files, toxicity, warc
+from staylens.llm import contamination, embeddings, language, near_duplicates, packing, repeats, token_files, toxicity, warc
 from staylens.llm.tokens import tokenizer_path
 
 
@@ -71,3 +71,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = repeats.without_repeats(table(spark, folder, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-equal embeddings, and the one to keep of each group."""
+    found = embeddings.near_embeddings(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
