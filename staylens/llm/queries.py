@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import contamination, embeddings, language, near_duplicates, packing, repeats, token_files, toxicity, warc
+from staylens.llm import contamination, embeddings, language, main_text, near_duplicates, packing, repeats, token_files, toxicity, warc
 from staylens.llm.tokens import tokenizer_path
 
 
@@ -77,3 +77,9 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-equal embeddings, and the one to keep of each group."""
     found = embeddings.near_embeddings(table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract(table(spark, folder, "pages"), main_text.train(spark))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))

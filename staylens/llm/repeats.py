@@ -10,12 +10,11 @@ corpus, no window that holds it with its surroundings can repeat: that rules out
 count of symbols. Text without such symbols, like one phrase over and over, is never ruled out. The windows left over are compared by hash, which settles exactly what repeats.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,14 +141,14 @@ def occurring_twice(rows: DataFrame, key: str) -> DataFrame:
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents without the words of any passage of `window` words or more that also starts elsewhere.
 
-    Returns doc_id, text, n_words and n_removed. All occurrences go, also within one document, and
-    all are judged on the input. Words are runs of anything but white space. Where words were
+    Returns the documents with a new text, n_words and n_removed. All occurrences go, also within one
+    document, and all are judged on the input. Words are runs of anything but white space. Where words were
     removed, the text is what is left, joined by one space; other texts, null ones too, stay as they are.
     doc_id must be unique and not null: rows without one are left as they are, and rows that share one
-    lose the words that repeat in any of them. Other columns are ignored.
+    lose the words that repeat in any of them. Other columns stay; those named like the results are replaced.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = stored(parsed(docs.where("doc_id is not null"), window), "symbols")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    known = stored(parsed(texts.where("doc_id is not null"), window), "symbols")
     classes = known.where(F.col("n_words") >= window).groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copied = known.join(classes.where("copies > 1"), "same").select("doc_id", (F.col("doc_id") == F.col("first")).alias("stands"))
     copied = stored(copied, "copies")
@@ -157,29 +156,25 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     names = single.select("doc_id", F.explode("names").alias("name"))
     shared = occurring_twice(names, "name").groupBy("doc_id").agg(F.collect_set("name").alias("shared"))
     compared = single.where(F.col("n_words") >= window).select("doc_id").distinct().join(shared, "doc_id", "left")
-    windows = stored(candidate_windows(docs.join(compared, "doc_id"), window), "windows")
+    windows = stored(candidate_windows(texts.join(compared, "doc_id"), window), "windows")
     starts = occurring_twice(windows, "window_hash").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     whole = copied.select("doc_id", F.lit(True).alias("whole")).distinct()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for part in range(0, rows.num_rows, 1000):
-                out = []
-                some = rows.slice(part, 1000)
-                for doc_id, text, starts, whole in zip(some["doc_id"].to_pylist(), some["text"].to_pylist(), some["starts"], some["whole"].to_pylist(), strict=True):
-                    words = (text or "").encode().split()
-                    gone = np.zeros(len(words) + 1, np.int64)
-                    if whole:
-                        gone[:] = 1
-                    elif starts.is_valid:
-                        at = starts.values.to_numpy()
-                        np.add.at(gone, at[at + window <= len(words)], 1)
-                        np.add.at(gone, at[at + window <= len(words)] + window, -1)
-                        gone = np.cumsum(gone)
-                    removed = int((gone[: len(words)] > 0).sum())
-                    kept = b" ".join([w for w, g in zip(words, gone.tolist(), strict=False) if not g]).decode() if removed else text
-                    out.append((doc_id, kept, len(words), removed))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.string(), pa.int64(), pa.int64()), strict=True)], ["doc_id", "text", "n_words", "n_removed"])
-
-    marked = starts.join(whole, "doc_id", "full_outer")
-    return docs.join(marked, "doc_id", "left").select("doc_id", "text", "starts", "whole").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    @F.pandas_udf("text string, n_words long, n_removed long")
+    def cut(texts: pd.Series, starts: pd.Series, whole: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, at, every in zip(texts, starts, whole, strict=True):
+            words = (text or "").encode().split()
+            gone = np.full(len(words) + 1, every is True, np.int64)
+            if at is not None and every is not True:
+                at = at[at + window <= len(words)]
+                np.add.at(gone, at, 1)
+                np.add.at(gone, at + window, -1)
+                gone = np.cumsum(gone)
+            removed = int((gone[: len(words)] > 0).sum())
+            out.append((b" ".join([w for w, g in zip(words, gone.tolist(), strict=False) if not g]).decode() if removed else text, len(words), removed))
+        return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
+
+    marked = starts.join(whole, "doc_id", "full_outer").select(F.col("doc_id").alias("_id"), F.col("starts").alias("_starts"), F.col("whole").alias("_whole"))
+    left = docs.join(marked, F.col("doc_id") == F.col("_id"), "left").withColumn("_left", cut(F.col("text").cast("string"), "_starts", "_whole"))
+    return left.withColumns({n: F.col("_left")[n] for n in ("text", "n_words", "n_removed")}).drop("_id", "_starts", "_whole", "_left")
