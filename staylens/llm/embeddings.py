@@ -21,10 +21,10 @@ from staylens.llm.frames import batch, fraction_for, hash_sample, stored
 
 MIN_COSINE = 0.9
 SAMPLE_ROWS = 10_000
-CELL_ROWS = 200
+CELL_ROWS = 1000
 BLOCK_ROWS = 2048
 #: Cells are visited up to this many standard deviations of a random difference of the largest length that links.
-DEVIATIONS = 4.0
+DEVIATIONS = 2.5
 
 
 def codebook(points: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -109,7 +109,7 @@ def directions(vectors: DataFrame) -> DataFrame:
 
 
 def fit(points: DataFrame, rows: int, min_cosine: float = MIN_COSINE, sample_rows: int = SAMPLE_ROWS) -> Grid:
-    """Codebooks from a sample of about `sample_rows` vectors, with cells for some hundred vectors each."""
+    """Codebooks from a sample of about `sample_rows` vectors, with cells for about a thousand vectors each."""
     sample = hash_sample(points, "vec_id", fraction_for(rows, sample_rows)).toArrow().sort_by("vec_id")
     vectors = matrix(sample.column("vector"))
     half, k = vectors.shape[1] // 2, max(2, ceil(sqrt(rows / CELL_ROWS)))
