@@ -30,15 +30,15 @@ def null_tokens_sql(col: str) -> str:
     return f"CASE WHEN `{col}` IN ({tokens}) THEN NULL ELSE `{col}` END"
 
 
-def null_tokens_to_null(c: Column) -> Column:
-    """Column form of ``null_tokens_sql``: text kept byte for byte unless it is a token."""
-    return F.when(~c.isin(*NULL_TOKENS), c)
-
-
 def is_null_token(c: Column) -> Column:
     return c.isin(*NULL_TOKENS)
 
 
+def _matches(text: str, pattern: str) -> str:
+    """Whether the whole text fits; a pattern's closing ``$`` alone would let a last line break through."""
+    return f"{text} RLIKE '{pattern.removesuffix('$')}\\\\z'"
+
+
 def _checked(ok: str, value: str) -> str:
     """``value`` only where the text passes ``ok``; a null value (overflow) still fails.
 
@@ -63,18 +63,18 @@ def typed_sql(name: str, text: str | None = None) -> str:
         return t
     if kind == "integer":
         # The guard admits at most one '.', followed by '0', so the text before it is the number.
-        return _checked(f"{t} RLIKE '{_INTEGER}'", f"try_cast(substring_index({t}, '.', 1) AS {sql_type})")
+        return _checked(_matches(t, _INTEGER), f"try_cast(substring_index({t}, '.', 1) AS {sql_type})")
     if kind == "date":
-        return _checked(f"{t} RLIKE '{_DATE}'", f"try_to_date({t}, 'yyyy-MM-dd')")
+        return _checked(_matches(t, _DATE), f"try_to_date({t}, 'yyyy-MM-dd')")
     if kind == "money":
-        return _checked(f"{t} RLIKE '{_MONEY}'", f"try_cast(translate({t}, '$,', '') AS {sql_type})")
+        return _checked(_matches(t, _MONEY), f"try_cast(translate({t}, '$,', '') AS {sql_type})")
     if kind == "rate":
         value = f"try_cast(TRIM(TRAILING '%' FROM {t}) AS {sql_type})"
-        return _checked(f"{t} RLIKE '{_RATE}'", _in_range(value, 0, 100))
+        return _checked(_matches(t, _RATE), _in_range(value, 0, 100))
     if kind == "flag":
         return f"CASE {t} WHEN 't' THEN true WHEN 'f' THEN false END"
     value = f"try_cast({t} AS {sql_type})"
-    ok = f"{t} RLIKE '^-?[0-9]+([.][0-9]{{1,{dtype.scale}}})?$'"
+    ok = _matches(t, f"^-?[0-9]+([.][0-9]{{1,{dtype.scale}}})?$")
     return _checked(ok, _in_range(value, *RANGES.get(name, (None, None))))
 
 

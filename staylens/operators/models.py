@@ -4,7 +4,7 @@ coefficients and tree ensembles reach the driver)."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from staylens.schemas import CORRELATED_MEASURES
 
 PRICE_CATEGORIES = ("room_type", "property_type", "neighbourhood_cleansed")
+#: A category's mean log price counts as if so many average listings had been added to it.
+PRIOR_LISTINGS = 20
 PRICE_NUMBERS = ("accommodates", "bedrooms", "beds", "latitude", "longitude")
 
 
@@ -49,7 +51,8 @@ def listing_price_model(latest: DataFrame, holdout: float = 0.2, seed: int = 11,
 
     Listings with a positive price are split train/test by a seeded hash of the id
     (reproducible on any partitioning); the model is fitted on the training part and
-    scores every current listing. Averaging many trees with large leaves keeps the fit
+    scores every current listing. A category enters as its mean log price among the training
+    listings, so it may have any number of values. Averaging many trees with large leaves keeps the fit
     from chasing noise when the attributes explain little of the price.
     Columns: listing_id, split, price, predicted_price.
     """
@@ -59,12 +62,16 @@ def listing_price_model(latest: DataFrame, holdout: float = 0.2, seed: int = 11,
         *[F.col(c).cast("double").alias(c) for c in PRICE_NUMBERS],
     ).withColumn("split", _split("listing_id", holdout, seed))
     labelled = base.filter(F.col("price") > 0).withColumn("label", F.log(F.col("price")))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in PRICE_CATEGORIES]
-    imputer = Imputer(inputCols=list(PRICE_NUMBERS), outputCols=[f"{c}_f" for c in PRICE_NUMBERS], strategy="median")
-    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in PRICE_CATEGORIES] + [f"{c}_f" for c in PRICE_NUMBERS],
-                                outputCol="features", handleInvalid="keep")
+    train = labelled.filter(F.col("split") == "train")
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    for c in PRICE_CATEGORIES:
+        levels = train.groupBy(c).agg(((F.sum("label") + PRIOR_LISTINGS * overall) / (F.count("label") + PRIOR_LISTINGS)).alias(f"{c}_level"))
+        base, labelled = base.join(levels, c, "left"), labelled.join(levels, c, "left")
+    numbers = [*PRICE_NUMBERS, *(f"{c}_level" for c in PRICE_CATEGORIES)]
+    imputer = Imputer(inputCols=numbers, outputCols=[f"{c}_f" for c in numbers], strategy="median")
+    assembler = VectorAssembler(inputCols=[f"{c}_f" for c in numbers], outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=6,
-                                   minInstancesPerNode=50, subsamplingRate=0.8, maxBins=128, seed=seed)
-    model = Pipeline(stages=[*indexers, imputer, assembler, forest]).fit(labelled.filter(F.col("split") == "train"))
+                                   minInstancesPerNode=50, subsamplingRate=0.8, seed=seed)
+    model = Pipeline(stages=[imputer, assembler, forest]).fit(labelled.filter(F.col("split") == "train"))
     scored = model.transform(base)
     return scored.select("listing_id", "split", "price", F.exp("prediction").alias("predicted_price"))

@@ -37,7 +37,7 @@ def publish_dashboards(spark: SparkSession, warehouse_dir: str, out_dir: str) ->
     summary = None
     for name, table in dashboard_tables(wh).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_table(table.coalesce(1), path)
+        write_table(table.repartition(1), path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(path).alias("path")
         )
@@ -56,7 +56,7 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
 def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rerun ingest, warehouse and dashboards after new sources land, logging each step.
 
-    A failed step is logged and the later steps still run. Returns this run's log rows.
+    A failed step is logged and ends the run, as each step works on the output of the one before. Returns this run's log rows.
     """
     apply_job_conf(spark)
     out = (out_dir or new_run_dir(spark, "refresh")).rstrip("/")
@@ -71,8 +71,9 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     def publish_step() -> int:
         return publish_dashboards(spark, f"{out}/warehouse", f"{out}/dashboard").agg(F.sum("row_count")).first()[0]
 
-    log.step("ingest", ingest_step)
-    log.step("build_warehouse", build_step)
-    log.step("write_outputs", publish_step)
+    for name, action in (("ingest", ingest_step), ("build_warehouse", build_step), ("write_outputs", publish_step)):
+        log.step(name, action)
+        if log.failures:
+            break
     log.flush()
     return spark.read.parquet(f"{out}/run_log").filter(F.col("run_id") == log.run_id)

@@ -8,6 +8,7 @@ so that awkward text survives a round trip unchanged.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,16 +72,12 @@ def write_if_nonempty(df: DataFrame, path: str) -> bool:
     return True
 
 
-def csv_text_columns(df: DataFrame) -> DataFrame:
-    """Cast every column to text, as CSV output stores it."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-
-
 def _qualified(spark: SparkSession, path: str) -> str:
+    """The file's address as rows name it: special characters encoded, one slash after the scheme."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toString()
+    return re.sub(r"^(\w+):/+", r"\1:/", fs.makeQualified(hpath).toUri().toString())
 
 
 def _read_group(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
@@ -120,7 +117,7 @@ def load_listing_files(spark: SparkSession, landed: DataFrame, staging_dir: str)
         mapping = spark.createDataFrame(list(uri.items()), "file_uri string, source_id string")
         df = _read_group(spark, list(header), [m["path"] for m in members])
         df = df.select(*[F.col(f"`{c}`") for c in LISTING_COLUMNS], "_corrupt",
-                       F.col("_metadata.file_path").alias("file_uri"))
+                       F.regexp_replace("_metadata.file_path", r"^(\w+):/+", "$1:/").alias("file_uri"))
         df.join(F.broadcast(mapping), "file_uri").drop("file_uri").write.mode("overwrite").parquet(target)
 
     for i, (header, members) in enumerate(groups.items()):

@@ -80,11 +80,11 @@ def fetch_sources(manifest: DataFrame, landing_dir: str, transport=None, max_par
                 try:
                     status, body = fetch(row)
                 except TimeoutError as exc:
-                    rec["error"] = f"timeout: {exc}"[:300]
+                    rec["error"] = f"timeout: {exc}"
                 except ConnectionError as exc:
-                    rec["error"] = f"connection: {exc}"[:300]
+                    rec["error"] = f"connection: {exc}"
                 except Exception as exc:  # any other failure of one source is recorded, not raised
-                    rec["error"] = f"{type(exc).__name__}: {exc}"[:300]
+                    rec["error"] = f"{type(exc).__name__}: {exc}"
                 else:
                     rec["http_status"] = int(status)
                     if int(status) == 200:

@@ -15,6 +15,13 @@ def _param(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}="), F.url_encode(value))
 
 
+def plain_decimal(value: Column) -> Column:
+    """The shortest decimal text of a double, never in exponent notation: 0.0005, not 5.0E-4."""
+    text = value.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "([.][0-9]+?)0*$", "$1")
+    return F.when(text.contains("E"), digits).otherwise(text)
+
+
 def weather_request_urls(weather_requests: DataFrame, base_url: str = DEFAULT_ARCHIVE_URL) -> DataFrame:
     """source_id 'wx-<request_id>', the archive URL and the timeout, one row per request.
 
@@ -24,8 +31,8 @@ def weather_request_urls(weather_requests: DataFrame, base_url: str = DEFAULT_AR
     """
     daily = ",".join(key for key, _ in WEATHER_VARIABLES)
     params = [
-        _param("latitude", F.col("latitude").cast("string")),
-        _param("longitude", F.col("longitude").cast("string")),
+        _param("latitude", plain_decimal(F.col("latitude"))),
+        _param("longitude", plain_decimal(F.col("longitude"))),
         _param("start_date", F.date_format("start_date", "yyyy-MM-dd")),
         _param("end_date", F.date_format("end_date", "yyyy-MM-dd")),
         _param("daily", F.lit(daily)),

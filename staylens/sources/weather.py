@@ -58,7 +58,7 @@ def fetch_cause() -> Column:
     ragged = F.lit(False)
     for key, _ in WEATHER_VARIABLES:
         arr = F.col(f"daily.{key}")
-        ragged = ragged | F.coalesce(F.size(arr) != F.size(time), F.lit(False))
+        ragged = ragged | (arr.isNotNull() & F.coalesce(F.size(arr) != F.size(time), F.lit(False)))
     bad_date = ~F.forall(time, _is_real_date) | (F.size(F.array_distinct(time)) != F.size(time))
     return (
         F.when(F.col("http_status").isNull(), F.lit("timeout"))

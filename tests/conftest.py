@@ -43,4 +43,4 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     """A fresh folder for one test's outputs."""
-    return tempfile.mkdtemp(prefix="staylens-run-")
+    return tempfile.mkdtemp(prefix="staylens run-")
