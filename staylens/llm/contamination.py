@@ -56,6 +56,12 @@ def windows_of(words: Words, size: int, whole_only: bool, window: int = WINDOW,
     return starts, marks[starts], hashes[starts]
 
 
+def bitmap(slots: np.ndarray) -> np.ndarray:
+    bits = np.zeros(1 << FILTER_BITS, bool)
+    bits[slots] = True
+    return np.packbits(bits)
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """All windows of the benchmark items; an item of fewer words is one window of its length."""
 
@@ -85,7 +91,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
     """
     items = benchmark_windows(benchmark, window, gram)
     slots = items.select(F.pmod("fingerprint", F.lit(1 << FILTER_BITS)).cast("int").alias("slot"), "size").distinct().toPandas()
-    allowed = {int(size): np.packbits(np.isin(np.arange(1 << FILTER_BITS), part.to_numpy())) for size, part in slots.groupby("size")["slot"]}
+    allowed = {int(size): bitmap(part.to_numpy()) for size, part in slots.groupby("size")["slot"]}
     shared = docs.sparkSession.sparkContext.broadcast(allowed)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

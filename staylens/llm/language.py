@@ -120,7 +120,8 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int =
         raise ValueError("the labelled texts are too few to sample")
     made = np.stack([np.frombuffer(v.as_buffer(), np.uint16) for v in rows.column("counts")]).astype(np.float32)
     idf = np.log((1 + len(made)) / (1 + (made > 0).sum(0))).astype(np.float32) + 1
-    made = normalised(made * idf)
+    made *= idf
+    made /= np.maximum(np.linalg.norm(made, axis=1, keepdims=True), 1e-12)
     langs = np.array(rows.column("lang").to_pylist())
     languages = tuple(dict.fromkeys(langs.tolist()))
     own = [clustered(made[langs == lang], centroids) for lang in languages]
