@@ -1,4 +1,4 @@
-"""Surrogate keys and row-level tie-breakers."""
+"""Surrogate keys and the choice of one row per key."""
 
 from __future__ import annotations
 
@@ -22,22 +22,14 @@ def date_key(c: Column) -> Column:
     return F.date_format(c, "yyyyMMdd").cast("bigint")
 
 
-def value_order(cols: list[str]) -> list[Column]:
-    """The last tie-breaker: the row's own values, largest first, nulls last.
-
-    Rows still tied after the business ordering are then picked the same way in every
-    run and on any partitioning; a sort compares these keys only between tied rows,
-    so untied rows cost nothing extra.
-    """
-    return [F.col(c).desc_nulls_last() for c in cols]
-
-
 def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys``: the first by ``order``, then by the row's values (``value_order``).
+    """One row per ``keys``: the first by ``order``; of rows that tie there, any one.
 
+    Only the keys and ``order`` are compared, so a report reads no more columns than it
+    uses. A job that goes over the picked rows more than once stores them first
+    (``session.stored``), as another pass may pick another of the tied rows.
     Spark turns ``row_number() = 1`` into a map-side partial limit, so even a key
     holding a third of all rows sends at most one row per task through the shuffle.
     """
-    rest = [c for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*order, *value_order(rest))
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.joins import bounded_broadcast
 from staylens.functions.keys import keep_first
 from staylens.operators.dimensions import STAR_CTES_SQL, date_parts, location_key, property_key
+from staylens.operators.staging import fact_eligible
 from staylens.schemas import (
     DATE_PART_COLUMNS,
     FACT_COLUMNS,
@@ -207,6 +208,31 @@ def check_keys(staged: DataFrame, fact: DataFrame, dims: dict[str, tuple[DataFra
     return out.select("table_name", "check_name", F.col("violations").cast("bigint"))
 
 
+def reconcile_rows(listing_snapshots: DataFrame, listing_files: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per file: its landed rows, each counted as rejected, quarantined, superseded or kept in the fact.
+
+    A row is rejected with its file, quarantined without an id or scrape date, and
+    superseded when the fact keeps another copy of its listing and scrape date.
+    """
+    landed = listing_snapshots.groupBy("source_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+    usable = F.col("id").isNotNull() & F.col("last_scraped").isNotNull()
+    loaded = staged.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("loaded"), F.count_if(usable).alias("usable"))
+    kept = dedupe_grain(fact_eligible(staged), ["id", "last_scraped"]).groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("fact_rows"))
+    counts = (
+        listing_files.select("source_id").join(landed, "source_id", "full")
+        .join(loaded, "source_id", "left").join(kept, "source_id", "left").fillna(0)
+    )
+    return counts.select(
+        "source_id", "landed_rows",
+        (F.col("landed_rows") - F.col("loaded")).alias("rejected_rows"),
+        (F.col("loaded") - F.col("usable")).alias("quarantined_rows"),
+        (F.col("usable") - F.col("fact_rows")).alias("superseded_rows"),
+        "fact_rows",
+    )
+
+
 def listing_plausibility_checks(fact: DataFrame) -> DataFrame:
     """Fact rows whose values contradict each other: one row per failed rule.
 
@@ -234,6 +260,18 @@ FACT_LISTINGS_SQL = STAR_CTES_SQL + "\nSELECT * FROM fact"
 
 LISTING_STAR_SQL = STAR_CTES_SQL + "\nSELECT * FROM star"
 
+LISTING_ROW_RECONCILIATION_SQL = STAR_CTES_SQL + """
+SELECT source_id, landed_rows, landed_rows - loaded AS rejected_rows, loaded - usable AS quarantined_rows,
+       usable - fact_rows AS superseded_rows, fact_rows
+FROM (
+    SELECT f.source_id,
+           (SELECT count(*) FROM listing_snapshots s WHERE s.source_id = f.source_id) AS landed_rows,
+           (SELECT count(*) FROM staged s WHERE s.source_id = f.source_id) AS loaded,
+           (SELECT count(*) FROM eligible s WHERE s.source_id = f.source_id) AS usable,
+           (SELECT count(*) FROM fact_rows s WHERE s.source_id = f.source_id) AS fact_rows
+    FROM (SELECT source_id FROM listing_files UNION SELECT source_id FROM listing_snapshots) f
+)"""
+
 LISTING_PLAUSIBILITY_CHECKS_SQL = STAR_CTES_SQL + """
 SELECT listing_id, last_scraped, rule FROM (
     SELECT listing_id, last_scraped, 'nights_order' AS rule FROM fact WHERE minimum_nights > maximum_nights

@@ -20,9 +20,8 @@ def _in_snapshot(day: str) -> Column:
 
 
 def _listing_order() -> Column:
-    """Latest staged row of a listing: last_scraped, then snapshot_date and source_id, then the
-    row's values (a struct compares field by field; a null field sorts below any value)."""
-    return F.struct("last_scraped", "snapshot_date", "source_id", *[c for c in LISTING_COLUMNS])
+    """Latest staged row of a listing: last_scraped, then snapshot_date and source_id."""
+    return F.struct("last_scraped", "snapshot_date", "source_id")
 
 
 def snapshot_records(eligible: DataFrame, cols: list[str], key: str = "id",
@@ -112,7 +111,7 @@ def host_attribute_changes(eligible: DataFrame, june: str = JUNE_SNAPSHOT,
     (last_scraped, then id). Null differs from a value; null equals null.
     """
     hosted = eligible.filter(F.col("host_id").isNotNull())
-    order = F.struct("last_scraped", "id", *[c for c in LISTING_COLUMNS], "source_id")
+    order = F.struct("last_scraped", "id")
     rec = snapshot_records(hosted, ["host_is_superhost", "host_response_time", "host_listings_count"],
                            key="host_id", order=order, june=june, september=september)
     both = rec.filter(F.col("june").isNotNull() & F.col("sept").isNotNull())

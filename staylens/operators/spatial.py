@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.operators.dimensions import STAR_CTES_SQL
+
 EARTH_RADIUS_KM = 6371.0
 
 # Most weather points shipped to every task at once by the nearest-point search.
@@ -23,13 +25,6 @@ def haversine_km(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
 
 
-def haversine_col(lat1, lon1, lat2, lon2):
-    """The same distance as a Spark column expression."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    a = F.pow(F.sin((p2 - p1) / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))))
-
-
 def nearest_weather_point(listings: DataFrame, points: DataFrame, chunk: int = 2048,
                           max_points: int = MAX_BROADCAST_POINTS) -> DataFrame:
     """Each listing's nearest point by haversine distance; ties to smaller latitude, then longitude.
@@ -128,10 +123,38 @@ def location_clusters(listings: DataFrame, k: int = 8, seed: int = 7, max_iter:
     )
 
 
+def weather_point_distance_bias(listings: DataFrame, points: DataFrame, studied: tuple[float, float]) -> DataFrame:
+    """Per weather point: how far the listings nearest to it lie, and their ratings beside all others'.
+
+    ``listings`` holds listing_id, latitude, longitude and review_scores_rating, and is read
+    twice. Points without listings are kept with counts of 0 and null means.
+    """
+    at = points.select(F.col("latitude").cast("double"), F.col("longitude").cast("double")).dropna().distinct()
+    rated = listings.select("listing_id", F.col("review_scores_rating").cast("double").alias("rating"))
+    per = nearest_weather_point(listings, points).join(rated, "listing_id").groupBy(
+        F.col("point_latitude").alias("latitude"), F.col("point_longitude").alias("longitude")
+    ).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.min("distance_km").alias("min_distance_km"),
+        F.avg("distance_km").alias("mean_distance_km"),
+        F.max("distance_km").alias("max_distance_km"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("total"),
+    )
+    counted = at.join(per, ["latitude", "longitude"], "left").fillna(0, ["listings", "rated"]).fillna(0.0, ["total"])
+    everywhere = Window.partitionBy()
+    others = F.sum("rated").over(everywhere) - F.col("rated")
+    return counted.select(
+        "latitude", "longitude",
+        ((F.col("latitude") == studied[0]) & (F.col("longitude") == studied[1])).alias("is_studied"),
+        "listings", "min_distance_km", "mean_distance_km", "max_distance_km", "rated",
+        F.try_divide("total", "rated").alias("mean_rating"),
+        F.try_divide(F.sum("total").over(everywhere) - F.col("total"), others).alias("other_mean_rating"),
+    )
+
+
 # Reference SQL (DuckDB dialect): brute force over every (listing, point) pair, as a check.
 def _nearest_weather_point_sql() -> str:
-    from staylens.operators.dimensions import STAR_CTES_SQL
-
     return STAR_CTES_SQL + f"""
 , points AS (SELECT DISTINCT latitude AS plat, longitude AS plon FROM staged_weather),
 located AS (SELECT listing_id, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon
@@ -148,3 +171,20 @@ SELECT listing_id, plat AS point_latitude, plon AS point_longitude, d AS distanc
 
 
 NEAREST_WEATHER_POINT_SQL = _nearest_weather_point_sql()
+STAR_SQL = STAR_CTES_SQL + "\nSELECT * FROM latest_star"
+POINTS_SQL = STAR_CTES_SQL + """
+SELECT DISTINCT latitude, longitude FROM staged_weather WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+WEATHER_POINT_DISTANCE_BIAS_SQL = f"""
+WITH near AS ({NEAREST_WEATHER_POINT_SQL}),
+rated AS (
+    SELECT n.*, CAST(s.review_scores_rating AS DOUBLE) AS rating
+    FROM near n JOIN ({STAR_SQL}) s USING (listing_id)
+)
+SELECT p.latitude, p.longitude, p.latitude = -33.9388 AND p.longitude = 18.6462 AS is_studied,
+       count(r.listing_id) AS listings, min(distance_km) AS min_distance_km, avg(distance_km) AS mean_distance_km,
+       max(distance_km) AS max_distance_km, count(rating) AS rated, avg(rating) AS mean_rating,
+       (SELECT avg(o.rating) FROM rated o WHERE o.point_latitude <> p.latitude OR o.point_longitude <> p.longitude)
+           AS other_mean_rating
+FROM ({POINTS_SQL}) p LEFT JOIN rated r ON r.point_latitude = p.latitude AND r.point_longitude = p.longitude
+GROUP BY p.latitude, p.longitude"""

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import analytics, correlation, models, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
-from staylens.operators.fact import dedupe_grain
+from staylens.operators.fact import dedupe_grain, reconcile_rows
 from staylens.operators.fact import listing_plausibility_checks as _plausibility
 from staylens.plans import ingest, merge, refresh
 from staylens.plans.warehouse import Warehouse, key_checks
 from staylens.schemas import MAIN_POINT
-from staylens.session import apply_job_conf
+from staylens.session import apply_job_conf, stored
 from staylens.sources.requests import DEFAULT_ARCHIVE_URL
 from staylens.sources import listings as listing_source
 from staylens.sources import requests
@@ -59,6 +59,12 @@ def duplicate_listing_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     return staging.duplicate_listing_keys(_warehouse(spark, raw_dir).staged)
 
 
+def listing_row_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What became of every landed listing row, counted per file."""
+    wh = _warehouse(spark, raw_dir)
+    return reconcile_rows(wh.listing_snapshots, wh.listing_files, wh.staged)
+
+
 def latest_listing_per_id(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _warehouse(spark, raw_dir).latest_listings
 
@@ -111,8 +117,9 @@ def listing_star(spark: SparkSession, raw_dir: str, latest: bool = False) -> Dat
 
 
 def check_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _warehouse(spark, raw_dir)
-    return key_checks(wh.staged, wh)
+    raw = _warehouse(spark, raw_dir)
+    staged, weather = stored(raw.staged, "staged-listings"), stored(raw.staged_weather, "staged-weather")
+    return key_checks(staged, Warehouse(raw.raw, staged=staged, staged_weather=weather))
 
 
 def listing_plausibility_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -143,8 +150,9 @@ def top_hosts_by_listings(spark: SparkSession, raw_dir: str, k: int = 10) -> Dat
 
 
 def host_portfolio_spread(spark: SparkSession, raw_dir: str, min_listings: int = 2) -> DataFrame:
-    return analytics.host_portfolio_spread(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False),
-                                           min_listings)
+    rows = _warehouse(spark, raw_dir).star(latest=True, host=False, weather=False)
+    return analytics.host_portfolio_spread(
+        stored(rows.select("host_id", "neighbourhood_cleansed", "property_type"), "host-portfolios"), min_listings)
 
 
 def superhost_rating_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -364,8 +372,18 @@ def nearest_weather_point(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spatial.nearest_weather_point(wh.star(latest=True, host=False, weather=False), wh.staged_weather)
 
 
+def weather_point_distance_bias(spark: SparkSession, raw_dir: str,
+                                studied: tuple[float, float] = MAIN_POINT) -> DataFrame:
+    """Whether the studied weather point stands for the whole city: distances and ratings per point."""
+    wh = _warehouse(spark, raw_dir)
+    rows = wh.star(latest=True, host=False, weather=False)
+    located = stored(rows.select("listing_id", "latitude", "longitude", "review_scores_rating"), "rated")
+    return spatial.weather_point_distance_bias(located, wh.staged_weather, studied)
+
+
 def location_clusters(spark: SparkSession, raw_dir: str, k: int = 8) -> DataFrame:
-    return spatial.location_clusters(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False), k=k)
+    rows = _warehouse(spark, raw_dir).star(latest=True, host=False, weather=False)
+    return spatial.location_clusters(stored(rows.select("listing_id", "latitude", "longitude"), "located"), k=k)
 
 
 def rating_weather_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -373,4 +391,6 @@ def rating_weather_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def listing_price_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return models.listing_price_model(_warehouse(spark, raw_dir).star(latest=True, host=False, weather=False))
+    rows = _warehouse(spark, raw_dir).star(latest=True, host=False, weather=False)
+    used = rows.select("listing_id", "price", *models.PRICE_CATEGORIES, *models.PRICE_NUMBERS)
+    return models.listing_price_model(stored(used, "priced"))

@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.keys import keep_first
-from staylens.operators.dimensions import dim_location, dim_property
-from staylens.operators.fact import fact_listings
 from staylens.plans.warehouse import Warehouse, write_table
-from staylens.schemas import HOST_COLUMNS, JUNE_SNAPSHOT, SEPTEMBER_SNAPSHOT
-from staylens.session import apply_job_conf, new_run_dir, shared_dir
+from staylens.schemas import FACT_COLUMNS, HOST_COLUMNS, JUNE_SNAPSHOT, SEPTEMBER_SNAPSHOT
+from staylens.session import apply_job_conf, new_run_dir, shared_dir, stored
 from staylens.sources.tables import RawTables
 
+#: The dimensions that grow with the fact, and the key that tells their members apart.
+DIMENSION_IDS = {"dim_property": "property_id", "dim_location": "location_id", "dim_host": "host_id", "dim_date": "full_date"}
 HOST_ORDER_COLUMNS = ("last_scraped", "id")
 
 
 def _snapshot_warehouse(raw: RawTables, snapshot_date: str) -> Warehouse:
     files = raw.listing_files.filter(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
-    return Warehouse(raw, listing_files=files)
+    typed = Warehouse(raw, listing_files=files)
+    return Warehouse(raw, listing_files=files, staged=stored(typed.staged, "staged-snapshot"))
 
 
 def merge_fact(spark: SparkSession, fact_path: str, incoming: DataFrame) -> None:
@@ -59,22 +60,22 @@ def merge_snapshot_into_fact(spark: SparkSession, raw_dir: str, out_dir: str | N
                              existing: str = JUNE_SNAPSHOT, incoming: str = SEPTEMBER_SNAPSHOT) -> DataFrame:
     """Build the fact from the ``existing`` snapshot, then merge the ``incoming`` one into it.
 
-    New property and location members needed by the incoming rows are appended to
-    their dimensions. Returns the stored fact after the merge.
+    Each snapshot is staged once. Hosts, dates, properties and locations that only the
+    incoming rows need are appended to their dimensions. Returns the stored fact after the merge.
     """
     apply_job_conf(spark)
     out = (out_dir or new_run_dir(spark, "merge-fact")).rstrip("/")
     raw = RawTables(spark, raw_dir)
     base = _snapshot_warehouse(raw, existing)
     write_table(base.fact, f"{out}/fact_listings", partition_by=["last_scraped"])
-    write_table(base.dim_property, f"{out}/dim_property")
-    write_table(base.dim_location, f"{out}/dim_location")
+    for name in DIMENSION_IDS:
+        write_table(getattr(base, name), f"{out}/{name}")
 
     new = _snapshot_warehouse(raw, incoming)
-    merge_fact(spark, f"{out}/fact_listings", fact_listings(new.eligible, new.dim_weather))
-    append_new_members(f"{out}/dim_property", dim_property(new.eligible), "property_id")
-    append_new_members(f"{out}/dim_location", dim_location(new.eligible), "location_id")
-    return spark.read.parquet(f"{out}/fact_listings")
+    merge_fact(spark, f"{out}/fact_listings", stored(new.fact, "incoming-fact"))
+    for name, key in DIMENSION_IDS.items():
+        append_new_members(f"{out}/{name}", getattr(new, name), key)
+    return spark.read.parquet(f"{out}/fact_listings").select(*FACT_COLUMNS)
 
 
 def host_candidates(eligible: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution (coalescing, skew splitting and
 # runtime broadcast conversion) and UTC timestamps.
@@ -66,3 +66,10 @@ def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder, unique to this call, under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows written once to the shared folder and read back, for jobs that go over them more than once."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
+import duckdb
 import pytest
-from compare import assert_same_rows
+from compare import RAW_TABLES, assert_same_rows
 
 from staylens.operators import analytics, correlation, dimensions, fact, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
 from staylens.plans import ingest, jobs, merge
+from staylens.schemas import LISTING_COLUMNS
 from staylens.sources import requests, weather
 from staylens.streaming import listings as stream_listings
 from staylens.streaming import weather as stream_weather
@@ -77,9 +81,16 @@ CASES = {
     "weather_plausibility_checks": (jobs.weather_plausibility_checks, wxa.WEATHER_PLAUSIBILITY_CHECKS_SQL),
     "weather_revisions": (jobs.weather_revisions, wxa.WEATHER_REVISIONS_SQL),
     "nearest_weather_point": (jobs.nearest_weather_point, spatial.NEAREST_WEATHER_POINT_SQL),
+    "weather_point_distance_bias": (jobs.weather_point_distance_bias, spatial.WEATHER_POINT_DISTANCE_BIAS_SQL),
+    "listing_row_reconciliation": (jobs.listing_row_reconciliation, fact.LISTING_ROW_RECONCILIATION_SQL),
     "ingest_run": (jobs.ingest_run, ingest.INGEST_RUN_SQL),
 }
 
+# Jobs over all rows; the others pick one row of several, and may pick any of those that tie.
+ALL_ROWS = {"listings_ingest", "stage_listings", "parse_error_report", "column_null_profile", "quarantine_listing_rows",
+            "duplicate_listing_keys", "snapshot_counts", "check_keys", "listing_row_reconciliation", "ingest_run",
+            "dim_property", "dim_location", "dim_date"}
+
 STREAM_CASES = {
     "listing_stream_latest": (jobs.listing_stream_latest, stream_listings.LISTING_STREAM_LATEST_SQL),
     "listing_stream_neighbourhood_counts": (jobs.listing_stream_neighbourhood_counts,
@@ -92,6 +103,34 @@ STREAM_CASES = {
 }
 
 
+@pytest.fixture(scope="session")
+def untied(data_root):
+    """The odd tables without listing rows that tie with a different row of their listing and scrape date."""
+    odd, folder = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="staylens-untied-")
+    for name in RAW_TABLES:
+        rows = f"read_parquet('{odd}/{name}.parquet')"
+        if name == "listing_snapshots":
+            rows = f"""(SELECT * EXCLUDE (versions) FROM (
+                SELECT *, count(DISTINCT ({", ".join(LISTING_COLUMNS)})) OVER (PARTITION BY id, last_scraped) AS versions
+                FROM {rows}) WHERE versions = 1)"""
+        duckdb.execute(f"COPY (SELECT * FROM {rows}) TO '{folder}/{name}.parquet' (FORMAT parquet)")
+    return folder
+
+
+def test_any_of_tied_rows_may_be_the_latest(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    latest = jobs.latest_listing_per_id(spark, odd)
+    staged = jobs.stage_listings(spark, odd).drop("parse_errors")
+    assert latest.exceptAll(latest.dropDuplicates(["id"])).isEmpty()
+    assert latest.exceptAll(staged).isEmpty()
+
+
+def test_report_reads_only_the_columns_it_uses(spark, sf0001):
+    plan = jobs.neighbourhood_distribution(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)", plan)
+    assert max(s.count(":") for s in schemas) <= 6
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
@@ -99,9 +138,9 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
-    # Nulls, repeated rows and keys whose copies differ: ties are broken by row values in both.
-    odd = os.path.join(data_root, "odd")
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, untied, name):
+    # Nulls, repeated rows and, for jobs over all rows, keys whose copies differ.
+    odd = os.path.join(data_root, "odd") if name in ALL_ROWS else untied
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd), odd, sql)
 
