@@ -17,6 +17,9 @@ REMEMBERED = 600_000
 #: A space before more white space or at the end: only there may a token reach past a space's left side.
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
 
+#: Leading western letters, with nothing behind them that could belong to the same word.
+_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])")
+
 
 class PieceEncoder:
     """Encodes texts piece by piece, a piece being a space and what follows up to the next one.
@@ -24,25 +27,50 @@ class PieceEncoder:
     The supported vocabularies never join characters across the left side of a single space, so the
     ids of the pieces in a row are those of the text. Other texts are encoded in one go. Strings
     that look like special tokens are ordinary text.
+
+    Finding the words in a piece takes the library longer than encoding them. So a piece that begins
+    with plain letters is divided behind them, and they go to the vocabulary's model as one word.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        small, large, spaced = self._direct(["a", "A", " a"])
+        self.lowers, self.drops_space = small == large, small == spaced
         self.first: dict[str, bytes] = {}
         self.rest: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
+
+    def _direct(self, texts: list[str], tokenizer: object = None) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _direct(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _words(self, words: list[str], before: str) -> list[bytes]:
+        if self.lowers:
+            words = [w.lower() for w in words]
+        return self._direct(words if self.drops_space else [before + w for w in words], self.words)
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = [p for p in pieces if p not in known]
-        known.update(zip(new, self._direct([before + p for p in new]), strict=True))
+        for held in (known, self.tails):
+            if len(held) > REMEMBERED:
+                held.clear()
+        words, tails, others = [], [], []
+        for piece in pieces:
+            if piece not in known:
+                if found := _WORD.match(piece):
+                    words.append(found[0])
+                    tails.append(piece[found.end() :])
+                else:
+                    others.append(piece)
+        new = list({t for t in tails if t not in self.tails})
+        self.tails.update(zip(new, self._direct(new), strict=True))
+        for word, tail, ids in zip(words, tails, self._words(words, before), strict=True):
+            known[word + tail] = ids + self.tails[tail]
+        known.update(zip(others, self._direct([before + p for p in others]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
