@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 
 import numpy as np
@@ -32,6 +33,17 @@ def test_pieces_encode_like_whole_texts(name):
     assert [f + b"\x09\0\0\0" for f in found] == [i.tobytes() for i in ids_of(name, 9)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encode_alike_whatever_surrounds_them(name):
+    # Made-up texts: letters, marks, digits, breaks and endings next to each other in any order.
+    parts = [*"aZéßĀİµº'\"\n\t.,-1²中ñ\u0301\u0085", "'s", "'re", "<|endoftext|>", "word", "The", " ", " ", " "]
+    choose = random.Random(3)
+    texts = ["".join(choose.choices(parts, k=choose.randint(0, 20))) for _ in range(20_000)]
+    encoder = PieceEncoder(tokenizer_path(name))
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in whole]
+
+
 def test_packing_places_every_id_once(spark):
     rows = pack(spark.createDataFrame(document_rows(TEXTS), DOCUMENTS).repartition(3), tokenizer_path("word_bpe_49k.json")).collect()
     ids, seen, used = ids_of("word_bpe_49k.json", 1), {}, {}
