@@ -14,6 +14,8 @@ from staylens.schemas import CORRELATED_MEASURES
 PRICE_CATEGORIES = ("room_type", "property_type", "neighbourhood_cleansed")
 #: A category's mean log price counts as if so many average listings had been added to it.
 PRIOR_LISTINGS = 20
+#: A training listing takes that mean from the other folds, so that the model never sees its own price.
+LEVEL_FOLDS = 5
 PRICE_NUMBERS = ("accommodates", "bedrooms", "beds", "latitude", "longitude")
 
 
@@ -61,17 +63,26 @@ def listing_price_model(latest: DataFrame, holdout: float = 0.2, seed: int = 11,
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in PRICE_CATEGORIES],
         *[F.col(c).cast("double").alias(c) for c in PRICE_NUMBERS],
     ).withColumn("split", _split("listing_id", holdout, seed))
-    labelled = base.filter(F.col("price") > 0).withColumn("label", F.log(F.col("price")))
-    train = labelled.filter(F.col("split") == "train")
+    train = base.filter((F.col("price") > 0) & (F.col("split") == "train")).withColumn("label", F.log(F.col("price")))
+    train = train.withColumn("fold", F.pmod(F.xxhash64("listing_id"), F.lit(LEVEL_FOLDS)))
     overall = train.agg(F.avg("label")).first()[0] or 0.0
+
+    def level(total, n):
+        return (total + PRIOR_LISTINGS * overall) / (n + PRIOR_LISTINGS)
+
+    fitted = train
     for c in PRICE_CATEGORIES:
-        levels = train.groupBy(c).agg(((F.sum("label") + PRIOR_LISTINGS * overall) / (F.count("label") + PRIOR_LISTINGS)).alias(f"{c}_level"))
-        base, labelled = base.join(levels, c, "left"), labelled.join(levels, c, "left")
+        per_fold = train.groupBy(c, "fold").agg(F.sum("label").alias("own"), F.count("label").alias("own_n"))
+        per = per_fold.groupBy(c).agg(F.sum("own").alias("total"), F.sum("own_n").alias("n"))
+        base = base.join(per.select(c, level(F.col("total"), F.col("n")).alias(f"{c}_level")), c, "left")
+        others = per_fold.join(per, c).select(
+            c, "fold", level(F.col("total") - F.col("own"), F.col("n") - F.col("own_n")).alias(f"{c}_level"))
+        fitted = fitted.join(others, [c, "fold"], "left")
     numbers = [*PRICE_NUMBERS, *(f"{c}_level" for c in PRICE_CATEGORIES)]
     imputer = Imputer(inputCols=numbers, outputCols=[f"{c}_f" for c in numbers], strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in numbers], outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=6,
                                    minInstancesPerNode=50, subsamplingRate=0.8, seed=seed)
-    model = Pipeline(stages=[imputer, assembler, forest]).fit(labelled.filter(F.col("split") == "train"))
+    model = Pipeline(stages=[imputer, assembler, forest]).fit(fitted)
     scored = model.transform(base)
     return scored.select("listing_id", "split", "price", F.exp("prediction").alias("predicted_price"))
