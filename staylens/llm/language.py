@@ -3,7 +3,8 @@
 A text becomes a vector of hashed letter n-grams (two and three bytes of UTF-8, ASCII case folded),
 weighted by TF-IDF and normalised. Each language has several centroids, found by clustering its
 training texts by cosine, so that its registers and alphabets need not share one mean. A text takes the
-language of the closest centroid, and is rejected when even that one is too far away.
+language of the closest centroid, and is rejected when even that one is too far away: how far is learned
+from labelled texts that the centroids they are compared with have not seen.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,13 @@ DIMENSIONS = 4096
 CENTROIDS = 4
 SAMPLE_ROWS = 4000
 UNKNOWN = "und"
-#: A text this far from every centroid shares next to no n-grams with any training text.
-MIN_COSINE = 0.05
+#: A text must come this near to a centroid, as a share of what all but one in a hundred unseen texts in known languages reach.
+NEARNESS = 0.8
+#: That reach where no language has a second text to compare: farther texts share next to no n-grams with any other.
+LEAST_REACH = 0.06
+#: Texts of this many distinct n-grams reach about 0.7 of the cosine of long ones, and the fewer they have, the more it scatters.
+SPREAD, SCATTER = 400, 120
+FOLDS = 4
 
 BLOCK_ROWS, BLOCK_BYTES = 256, 1 << 20
 
@@ -66,22 +72,30 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def expected(vectors: np.ndarray) -> np.ndarray:
+    """What texts in a known language reach at least, as a share of the cosine of very long ones: less for fewer distinct n-grams."""
+    distinct = np.count_nonzero(vectors, axis=1)
+    return np.sqrt(distinct / (distinct + SPREAD)) * distinct / (distinct + SCATTER)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
     idf: np.ndarray
     centroids: np.ndarray
     owner: np.ndarray  # index of each centroid's language
+    limit: float  # cosine up to which a very long text is in none of the languages
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the closest language and the cosine to its centroid."""
-        best, cosine = [], []
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the closest language, the cosine to its centroid, and whether that is too far."""
+        best, cosine, far = [], [], []
         for counts in count_vectors(texts):
             similarity = normalised(counts * self.idf) @ self.centroids.T
             nearest = similarity.argmax(1)
             best.append(self.owner[nearest])
             cosine.append(similarity[np.arange(len(nearest)), nearest])
-        return np.concatenate(best), np.clip(np.concatenate(cosine), 0.0, 1.0)
+            far.append(cosine[-1] <= self.limit * expected(counts))
+        return np.concatenate(best), np.clip(np.concatenate(cosine), 0.0, 1.0), np.concatenate(far)
 
 
 def clustered(vectors: np.ndarray, k: int, rounds: int = 12, seed: int = 7) -> np.ndarray:
@@ -94,6 +108,16 @@ def clustered(vectors: np.ndarray, k: int, rounds: int = 12, seed: int = 7) -> n
     return centroids
 
 
+def unseen_reach(vectors: np.ndarray, centroids: int) -> np.ndarray:
+    """Cosine of each text of one language to centroids of its other texts, over what is expected of it."""
+    fold, found = np.arange(len(vectors)) % FOLDS, []
+    for part in range(min(FOLDS, len(vectors)) if len(vectors) > 1 else 0):
+        unseen = vectors[fold == part]
+        cosine = (unseen @ clustered(vectors[fold != part], centroids).T).max(1)
+        found.append(cosine / np.maximum(expected(unseen), 1e-12))
+    return np.concatenate(found) if found else np.empty(0)
+
+
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int = CENTROIDS) -> LanguageModel:
     """Fit on rows of doc_id, text and lang.
 
@@ -125,33 +149,35 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int =
     langs = np.array(rows.column("lang").to_pylist())
     languages = tuple(dict.fromkeys(langs.tolist()))
     own = [clustered(made[langs == lang], centroids) for lang in languages]
-    return LanguageModel(languages, idf, np.concatenate(own), np.repeat(np.arange(len(own)), [len(c) for c in own]))
+    unseen = np.concatenate([unseen_reach(made[langs == lang], centroids) for lang in languages])
+    limit = NEARNESS * float(np.quantile(unseen, 0.01) if len(unseen) else LEAST_REACH)
+    return LanguageModel(languages, idf, np.concatenate(own), np.repeat(np.arange(len(own)), [len(c) for c in own]), limit)
 
 
 def has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts.cast(pa.large_string()).fill_null(""), r"\p{L}")
 
 
-def identify(docs: DataFrame, model: LanguageModel, min_cosine: float = MIN_COSINE) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents with lang_pred, lang_score (cosine to the closest centroid, 0 to 1) and rejected.
 
-    A null text, or one without any letter, is `und` with score 0 and rejected. A text farther than
-    `min_cosine` from all centroids is rejected too, and keeps the closest language's name. All rows and
-    columns are kept; columns named like the results are replaced.
+    A null text, or one without any letter, is `und` with score 0 and rejected. A text much farther from
+    all centroids than texts of its length in known languages is rejected too, and keeps the closest
+    language's name. All rows and columns are kept; columns named like the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, far boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         column = pa.Array.from_pandas(texts, type=pa.large_string())
-        found, score = shared.value.predict(column)
+        found, score, far = shared.value.predict(column)
         lettered = has_letter(column).to_numpy(zero_copy_only=False)
         names = np.array([*shared.value.languages, UNKNOWN], object)
-        return pd.DataFrame({"lang": names[np.where(lettered, found, -1)], "score": np.where(lettered, score, 0.0)})
+        return pd.DataFrame({"lang": names[np.where(lettered, found, -1)], "score": np.where(lettered, score, 0.0), "far": far | ~lettered})
 
     guess: Column = F.col("_guess")
     return (
         docs.withColumn("_guess", predict(F.col("text").cast("string")))
-        .withColumns({"lang_pred": guess["lang"], "lang_score": guess["score"], "rejected": (guess["lang"] == UNKNOWN) | (guess["score"] < min_cosine)})
+        .withColumns({"lang_pred": guess["lang"], "lang_score": guess["score"], "rejected": guess["far"]})
         .drop("_guess")
     )

@@ -26,6 +26,21 @@ def test_languages_of_held_out_documents(documents):
     assert right >= 0.99 * rows and rejected <= 0.001 * rows
 
 
+@pytest.mark.parametrize("lang", ["de", "en", "es", "fr"])
+def test_documents_in_unknown_languages_are_rejected(documents, lang):
+    model = language.train(documents.where(F.col("lang") != lang))
+    unknown = documents.where((F.col("lang") == lang) & (F.length("text") >= 200))
+    rejected, rows = language.identify(unknown, model).agg(F.count_if("rejected"), F.count("*")).first()
+    assert rejected >= 0.95 * rows
+
+
+def test_short_texts_in_known_languages_stay(documents):
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 1
+    short = documents.where(held_out).withColumn("text", F.substring("text", 1, 60)).where(~F.col("text").rlike("[0-9#%$=<{]"))
+    rejected, rows = language.identify(short, language.train(documents.where(~held_out))).agg(F.count_if("rejected"), F.count("*")).first()
+    assert rows > 1000 and rejected <= 0.002 * rows
+
+
 def test_language_of_odd_texts(spark, documents):
     rows = language.identify(spark.createDataFrame(document_rows([*ODD_TEXTS, "12 34 -"]), DOCUMENTS), language.train(documents)).collect()
     found = {r["doc_id"]: r for r in rows}
