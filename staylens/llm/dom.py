@@ -9,6 +9,8 @@ from math import log1p
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = frozenset("script style title template noscript svg iframe object head".split())
+#: Elements that can stand in a head; any other, and text, ends an open one, as its end tag may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that an opening tag ends, up to the nearest element that encloses a new scope.
 ENDS = {t: frozenset({t}) for t in ("li", "option", "tr")} | {t: frozenset({"td", "th"}) for t in ("td", "th")} | {t: frozenset({"dt", "dd"}) for t in ("dt", "dd")}
 ENDS |= {t: frozenset({"p"}) for t in "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()}
@@ -42,6 +44,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag in UNSHOWN:
             self.unshown += 1
             self.open.append((tag, self.open[-1][1]))
@@ -69,7 +73,14 @@ class Page(HTMLParser):
         self.pieces.append((-1, " "))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """The slash closes only foreign elements; on others HTML ignores it."""
         self.handle_starttag(tag, attrs)
+        if tag == "svg":
+            self._close(len(self.open) - 1)
+
+    def _end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
 
     def _close(self, at: int) -> None:
         for tag, _ in self.open[at:]:
@@ -88,6 +99,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.unshown and data.strip():
+            self._end_head()
         if not self.unshown:
             self.pieces.append((self.open[-1][1], data))
             self.links.append(len(self.pieces) - 1 if self.linked else -1)

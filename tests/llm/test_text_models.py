@@ -97,3 +97,16 @@ def test_main_text_of_written_pages(spark, trees):
     assert [found[1], found[2]] == ["", ""]
     assert found[4] == f"Flood & fields {story} Second part…"
     assert found[5] == f"{story} {story}"
+
+
+@pytest.mark.parametrize("html", [
+    "<html><head><title>Name</title><meta charset=utf-8><body><p>Shown text</p></body></html>",
+    "<head><title>Name <b>in bold</b></title><noscript><img src=a></noscript><style>p {}</style><p>Shown text",
+    "<head><title>Name</title>Shown text",
+    "<body><div><svg/><p>Shown text</p></div></body>",
+    "<head><title>Name</title></head><body><svg><title>Icon</title><path/></svg>Shown<svg class=i />text",
+])
+def test_text_after_open_heads_and_empty_drawings_is_shown(html):
+    """Pages made up for the test."""
+    made = main_text.Page(html)
+    assert made.text([True] * len(made.tags)) == "Shown text"
