@@ -4,15 +4,17 @@ Each half of the unit vectors has a codebook of its own, and a pair of codewords
 grid. A vector lives in the cell of its nearest codewords and visits cells around it, nearest first, until the
 expected recall is reached. In each cell, visitors are compared with residents exactly. Crowded cells are split
 into blocks that are compared pair by pair, so no task holds more than two blocks and no vector is left out.
+Vectors of each length have a grid and cells of their own, as only equal lengths can be compared.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ MIN_COSINE = 0.9
 SAMPLE_ROWS = 10_000
 CELL_ROWS = 1000
 BLOCK_ROWS = 2048
+#: So few vectors of one length share a single cell.
+FEW_ROWS = 32
 #: Cells are visited up to this many standard deviations of a random difference of the largest length that links.
 DEVIATIONS = 2.5
 
@@ -46,6 +50,11 @@ class Grid:
 
     halves: tuple[np.ndarray, np.ndarray]
     reach: float
+    first: int = 0  # number of its first cell, as no two grids share one
+
+    @property
+    def end(self) -> int:
+        return self.first + len(self.halves[0]) * len(self.halves[1])
 
     def beyond(self, half: int, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Nearest codeword of each point, and the squared distance to the border of every other's region."""
@@ -71,13 +80,13 @@ class Grid:
             while len(near) and rank < width:
                 near = near[far_a[near, a] + sorted_b[near, rank] <= limit]
                 who.append(near)
-                cells.append(a * width + order[near, rank])
+                cells.append(self.first + a * width + order[near, rank])
                 rank += 1
-        return own_a * width + own_b, np.concatenate(who), np.concatenate(cells)
+        return self.first + own_a * width + own_b, np.concatenate(who), np.concatenate(cells)
 
     def visits(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Whether each vector visits the cell beside it."""
-        half, (a, b) = vectors.shape[1] // 2, np.divmod(cells, len(self.halves[1]))
+        half, (a, b) = vectors.shape[1] // 2, np.divmod(cells - self.first, len(self.halves[1]))
         at = np.arange(len(cells))
         return self.beyond(0, vectors[:, :half])[1][at, a] + self.beyond(1, vectors[:, half:])[1][at, b] <= self.reach**2
 
@@ -90,22 +99,26 @@ def matrix(column: pa.Array | pd.Series) -> np.ndarray:
     return np.stack([np.frombuffer(x if isinstance(x, bytes) else x.as_py(), np.float64) for x in column])
 
 
+def by_length(rows: pa.RecordBatch, lengths: pa.Array) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each length."""
+    for length in pc.unique(lengths).to_pylist():
+        yield length, rows.filter(pc.equal(lengths, length))
+
+
 def directions(vectors: DataFrame) -> DataFrame:
     """Rows of comparable vectors: vec_id and the unit vector in double precision."""
     usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    usual = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if rows.num_rows:
+        for mixed in batches:
+            for size, rows in by_length(mixed, pc.list_value_length(mixed.column("embedding"))):
                 values = rows.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
                 with np.errstate(all="ignore"):
                     sound = np.isfinite(values).all(1) & (np.abs(values).max(1) > 0)
                     values = values[sound] / np.abs(values[sound]).max(1, keepdims=True)
                 yield batch(vec_id=rows.column("vec_id").filter(pa.array(sound)), vector=pa.array([v.tobytes() for v in unit(values)], pa.binary()))
 
-    return usable.where(F.size("embedding") == size).mapInArrow(run, "vec_id long, vector binary")
+    return usable.mapInArrow(run, "vec_id long, vector binary")
 
 
 def fit(points: DataFrame, rows: int, min_cosine: float = MIN_COSINE, sample_rows: int = SAMPLE_ROWS) -> Grid:
@@ -117,32 +130,46 @@ def fit(points: DataFrame, rows: int, min_cosine: float = MIN_COSINE, sample_row
     return Grid((codebook(vectors[:, :half], k), codebook(vectors[:, half:], k)), reach)
 
 
+def grids(points: DataFrame, min_cosine: float) -> dict[int, Grid]:
+    """The grid of each length, by the bytes of its vectors."""
+    found: dict[int, Grid] = {}
+    first, length = 0, F.octet_length("vector")
+    for size, rows in sorted(map(tuple, points.groupBy(length).count().collect())):
+        half = size // 16
+        whole = Grid((np.zeros((1, half)), np.zeros((1, size // 8 - half))), 0.0)
+        grid = whole if rows <= FEW_ROWS else fit(points.where(length == size), rows, min_cosine)
+        found[size] = replace(grid, first=first)
+        first = found[size].end
+    return found
+
+
 def near_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Links between vectors of a cosine of at least `min_cosine`, and the groups they form.
 
     Returns vec_id, n_links (other vectors linked directly) and component_id (the smallest vec_id
-    reachable). Vectors that are null, empty, zero, of another length than most, or hold a null or
-    non-finite component link with nothing. Equal vectors are compared once and counted as often as
+    reachable). Vectors of different lengths never link, and those that are null, empty, zero, or hold a
+    null or non-finite component link with nothing. Equal vectors are compared once and counted as often as
     they occur. Repeated ids are separate vectors of one result row; rows without an id are left out.
     Other columns are ignored.
     """
     ids = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long")).distinct()
     points = stored(directions(vectors), "directions")
     classes = stored(points.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    rows = classes.count()
-    if not rows:
+    made = grids(classes, min_cosine)
+    if not made:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    shared = vectors.sparkSession.sparkContext.broadcast(fit(classes, rows, min_cosine))
+    shared = vectors.sparkSession.sparkContext.broadcast(made)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            for at in range(0, part.num_rows, 2048):
-                some = part.slice(at, 2048)
-                home, who, cells = shared.value.route(matrix(some.column("vector")))
-                for index, cell, visitor in ((np.arange(len(home)), home, False), (who, cells, True)):
-                    chosen = some.take(pa.array(index))
-                    yield batch(cell=cell.astype(np.int64), visitor=np.full(len(index), visitor), home=home[index].astype(np.int64),
-                                vec_id=chosen.column("vec_id"), copies=chosen.column("copies"), vector=chosen.column("vector"))
+        for mixed in batches:
+            for size, part in by_length(mixed, pc.binary_length(mixed.column("vector"))):
+                for at in range(0, part.num_rows, 2048):
+                    some = part.slice(at, 2048)
+                    home, who, cells = shared.value[size].route(matrix(some.column("vector")))
+                    for index, cell, visitor in ((np.arange(len(home)), home, False), (who, cells, True)):
+                        chosen = some.take(pa.array(index))
+                        yield batch(cell=cell.astype(np.int64), visitor=np.full(len(index), visitor), home=home[index].astype(np.int64),
+                                    vec_id=chosen.column("vec_id"), copies=chosen.column("copies"), vector=chosen.column("vector"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         residents, visitors = group[~group["visitor"]], group[group["visitor"]]
@@ -153,7 +180,7 @@ def near_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         close = (a @ b.T >= min_cosine) & (id_a[:, None] != id_b[None, :])
         links_a = close @ residents["copies"].to_numpy()
         x, y = np.nonzero(close & (visitors["home"].to_numpy()[:, None] != residents["home"].to_numpy()[None, :]))
-        once = ~shared.value.visits(b[y], visitors["home"].to_numpy()[x]) if len(x) else np.empty(0, bool)
+        once = ~shared.value[b.shape[1] * 8].visits(b[y], visitors["home"].to_numpy()[x]) if len(x) else np.empty(0, bool)
         links_b = np.bincount(y[once], visitors["copies"].to_numpy()[x[once]], len(b)).astype(np.int64)
         root_a, root_b, most = id_a.copy(), id_b.copy(), np.iinfo(np.int64).max
         while True:

@@ -118,6 +118,17 @@ def test_near_embeddings_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == {i: (counts[i], root[i]) for i in range(len(values))}
 
 
+def test_embeddings_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    values = [v for size, count in ((16, 60), (8, 40), (5, 3), (1, 2)) for v in np.abs(rng.normal(size=(count, size)))]
+    values += [v * 2 for v in values[::7]] + [v + 0.05 for v in values[::5]]
+    linked = [(i, j) for i, a in enumerate(values) for j, b in enumerate(values)
+              if i != j and len(a) == len(b) and a @ b >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)]
+    root = groups(range(len(values)), linked)
+    found = near_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>"))
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == {i: (sum(a == i for a, _ in linked), root[i]) for i in range(len(values))}
+
+
 @pytest.mark.parametrize("job", [near_duplicates, without_repeats, lambda d: contamination(d, d.select(F.col("doc_id").alias("item_id"), "text"))])
 def test_empty_tables_give_no_rows(spark, job):
     assert job(spark.createDataFrame([], DOCUMENTS)).collect() == []
