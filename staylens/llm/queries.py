@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import contamination, embeddings, language, main_text, near_duplicates, packing, repeats, token_files, toxicity, warc
+from staylens.llm import (
+    contamination, embeddings, fill_in_middle, language, licenses, main_text, near_duplicates, packing, repeats, token_files, toxicity, warc,
+)
 from staylens.llm.tokens import tokenizer_path
 
 
@@ -83,3 +85,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = main_text.extract(table(spark, folder, "pages"), main_text.train(spark))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document becomes a fill-in-middle text, with digests of the result and of the text restored from it."""
+    found = fill_in_middle.output_digests(fill_in_middle.arranged_pieces(table(spark, folder, "documents")))
+    return found.withColumnRenamed("n_units", "n")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements of every document; base columns tell about the phrases that are counted everywhere."""
+    found = licenses.licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("detections", lambda d: d["tier"] == "phrase")
+    starts = F.transform(base, lambda d: d["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        licenses.labels(base).alias("base_labels"), licenses.labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["confidence"])), F.lit(0.0)).alias("score"))
