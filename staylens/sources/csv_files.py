@@ -8,13 +8,20 @@ so that awkward text survives a round trip unchanged.
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-
+import csv
+import gzip
+import io
+import zlib
+from collections.abc import Iterator
+from itertools import islice
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.schemas import LISTING_COLUMNS
+from staylens.sources.storage import open_file
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -72,86 +79,78 @@ def write_if_nonempty(df: DataFrame, path: str) -> bool:
     return True
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    """The file's address as rows name it: special characters encoded, one slash after the scheme."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return re.sub(r"^(\w+):/+", r"\1:/", fs.makeQualified(hpath).toUri().toString())
+#: What a damaged file raises while it is read. Failures of the storage are none of these and are raised.
+DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError, csv.Error)
 
+ROWS_AT_ONCE = 4096
+
+LOADED = pa.schema([*((c, pa.string()) for c in LISTING_COLUMNS), ("source_id", pa.string()), ("cause", pa.string()), ("row_count", pa.int64())])
+LOADED_SCHEMA = ", ".join([*(f"`{c}` string" for c in LISTING_COLUMNS), "source_id string", "cause string", "row_count bigint"])
+
+
+class FileRejected(Exception):
+    """A file can't be loaded; the message is the cause."""
 
-def _read_group(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
-    """Rows of CSV files sharing one header, every column text, ragged rows marked as corrupt."""
-    schema = ", ".join([*(f"`{c}` string" for c in header), "`_corrupt` string"])
-    reader = spark.read.schema(schema).format("csv")
-    for key, value in {**CSV_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}.items():
-        if value is not None:
-            reader = reader.option(key, value)
-    return reader.load(paths)
 
+def csv_rows(path: str) -> Iterator[list[str]]:
+    """Records of a CSV file, plain or gzip, whose body is read as it streams in."""
+    csv.field_size_limit(2**31 - 1)
+    with open_file(path) as raw:
+        zipped = raw.read(2) == b"\x1f\x8b"
+        raw.seek(0)
+        with io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if zipped else raw, "utf-8-sig", newline="") as text:
+            yield from (row for row in csv.reader(text) if row)
 
-def load_listing_files(spark: SparkSession, landed: DataFrame, staging_dir: str) -> tuple[DataFrame, DataFrame]:
+
+def listing_columns(path: str) -> Iterator[list[list[str]]]:
+    """The required columns of a listings file, a few thousand rows at a time, bound by its own header."""
+    rows = csv_rows(path)
+    header = next(rows, [])
+    if any(c not in header for c in LISTING_COLUMNS):
+        raise FileRejected("missing_columns")
+    at = [header.index(c) for c in LISTING_COLUMNS]
+    while part := list(islice(rows, ROWS_AT_ONCE)):
+        if any(len(row) != len(header) for row in part):
+            raise FileRejected("ragged")
+        yield [[row[i] for row in part] for i in at]
+
+
+def load_file(source_id: str, path: str) -> Iterator[pa.RecordBatch]:
+    """A file's rows, then one row with only its row count, or the cause for which all its rows are void."""
+    count, cause = 0, None
+    try:
+        for columns in listing_columns(path):
+            size = len(columns[0])
+            count += size
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([source_id] * size), pa.nulls(size, pa.string()), pa.nulls(size, pa.int64())], schema=LOADED)
+    except FileRejected as exc:
+        cause = str(exc)
+    except DAMAGE:
+        cause = "unreadable"
+    yield pa.RecordBatch.from_pylist([{"source_id": source_id, "cause": cause, "row_count": 0 if cause else count}], LOADED)
+
+
+def load_listing_files(spark: SparkSession, landed: DataFrame, staging_dir: str, max_parallel: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Load fetched listings CSV files (plain or gzip) into rows of the 40 required columns.
 
-    ``landed`` holds source_id, path and header (the file's column names) of files whose
-    fetch succeeded. Files are read in one pass per distinct header, so columns always
-    bind by the file's own names; rows are written once to ``staging_dir`` as Parquet.
-    A file is rejected when its header lacks a required column ('missing_columns'),
-    when any of its rows is ragged ('ragged') or when it cannot be read at all
-    ('unreadable', found by reading the files of a failing group one by one).
+    ``landed`` holds source_id and path of files whose fetch succeeded. Each file is read once, from
+    its start to its end, by one task (a gzip stream can't be divided), and never held whole; columns
+    bind by its own header. A file is rejected as a whole when its header lacks a required column
+    ('missing_columns'), when a row is ragged ('ragged') or when it is cut off or damaged
+    ('unreadable'). Rows are stored under ``staging_dir`` as Parquet. Missing values are empty text.
     Returns (rows with source_id, one status row per file).
     """
-    staging = staging_dir.rstrip("/")
-    files = landed.select("source_id", "path", "header").collect()
-    causes: dict[str, str] = {}
-    groups: dict[tuple, list] = {}
-    for f in files:
-        header = list(f["header"] or [])
-        if any(c not in header for c in LISTING_COLUMNS):
-            causes[f["source_id"]] = "missing_columns"
-        else:
-            groups.setdefault(tuple(header), []).append(f)
-
-    def write(header, members, target) -> None:
-        uri = {_qualified(spark, m["path"]): m["source_id"] for m in members}
-        mapping = spark.createDataFrame(list(uri.items()), "file_uri string, source_id string")
-        df = _read_group(spark, list(header), [m["path"] for m in members])
-        df = df.select(*[F.col(f"`{c}`") for c in LISTING_COLUMNS], "_corrupt",
-                       F.regexp_replace("_metadata.file_path", r"^(\w+):/+", "$1:/").alias("file_uri"))
-        df.join(F.broadcast(mapping), "file_uri").drop("file_uri").write.mode("overwrite").parquet(target)
-
-    for i, (header, members) in enumerate(groups.items()):
-        try:
-            write(header, members, f"{staging}/group={i}")
-        except Exception:  # one unreadable file fails its group: read that group's files one by one
-            for m in members:
-                try:
-                    write(header, [m], f"{staging}/file={m['source_id']}")
-                except Exception:
-                    causes[m["source_id"]] = "unreadable"
-
-    schema = ", ".join([*(f"`{c}` string" for c in LISTING_COLUMNS), "_corrupt string", "source_id string"])
-    parts = [spark.read.schema(schema).parquet(p) for p in _written_parts(spark, staging)]
-    staged = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-    per_file = staged.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("_corrupt").alias("ragged_rows"))
-    known = spark.createDataFrame(list(causes.items()), "source_id string, cause string")
-    status = landed.select("source_id").join(per_file, "source_id", "left").join(known, "source_id", "left")
-    cause = F.coalesce(F.col("cause"), F.when(F.col("ragged_rows") > 0, F.lit("ragged")))
-    status = status.select(
-        "source_id", F.when(cause.isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
-        cause.alias("cause"), F.when(cause.isNull(), F.coalesce("rows", F.lit(0))).otherwise(F.lit(0))
-        .cast("bigint").alias("row_count"))
-    good = status.filter(F.col("status") == "loaded").select("source_id")
-    rows = staged.join(good, "source_id", "left_semi").select(*LISTING_COLUMNS, "source_id")
-    return rows, status
-
-
-def _written_parts(spark: SparkSession, staging: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return [s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory()
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from load_file(row["source_id"], row["path"])
+
+    files = landed.select("source_id", "path").repartition(max_parallel or spark.sparkContext.defaultParallelism, "source_id")
+    at = f"{staging_dir.rstrip('/')}/{uuid4().hex}"
+    files.mapInArrow(load, LOADED_SCHEMA).write.parquet(at)
+    staged = spark.read.schema(LOADED_SCHEMA).parquet(at)
+    status = staged.where("row_count is not null").select(
+        "source_id", F.when(F.col("cause").isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"), "cause", "row_count")
+    good = status.where("status = 'loaded'").select("source_id")
+    return staged.where("row_count is null").join(good, "source_id", "left_semi").select(*LISTING_COLUMNS, "source_id"), status
