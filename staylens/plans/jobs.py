@@ -90,6 +90,11 @@ def dim_host(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _warehouse(spark, raw_dir).dim_host
 
 
+def dim_host_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of each host's record with the period it held."""
+    return _warehouse(spark, raw_dir).dim_host_history
+
+
 def dim_property(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _warehouse(spark, raw_dir).dim_property
 

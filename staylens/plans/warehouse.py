@@ -26,13 +26,14 @@ from staylens.operators.fact import (
     star_from_staged,
 )
 from staylens.operators.fact import STAR_VIEW
+from staylens.operators.history import dim_host_history
 from staylens.operators.staging import fact_eligible, stage_listings
 from staylens.schemas import HOST_COLUMNS, LISTING_COLUMNS, LOCATION_COLUMNS, MAIN_POINT, PROPERTY_COLUMNS
 from staylens.sources.listings import landed_rows, listings_ingest
 from staylens.sources.tables import RawTables
 from staylens.sources.weather import stage_weather, weather_ingest
 
-WAREHOUSE_TABLES = ("dim_host", "dim_property", "dim_location", "dim_date", "dim_weather", "fact_listings")
+WAREHOUSE_TABLES = ("dim_host", "dim_host_history", "dim_property", "dim_location", "dim_date", "dim_weather", "fact_listings")
 
 
 class Warehouse:
@@ -114,6 +115,10 @@ class Warehouse:
     def dim_host(self) -> DataFrame:
         return dims.dim_host(self.eligible)
 
+    @cached_property
+    def dim_host_history(self) -> DataFrame:
+        return dim_host_history(self.eligible)
+
     @cached_property
     def dim_property(self) -> DataFrame:
         return dims.dim_property(self.eligible)
@@ -218,7 +223,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, hemisphere:
     write_table(source.staged_weather, f"{out}/stage_weather")
     wh = Warehouse(source.raw, hemisphere=hemisphere, staged=spark.read.parquet(f"{out}/stage_listings"),
                    staged_weather=spark.read.parquet(f"{out}/stage_weather"))
-    for name in ("dim_weather", "dim_date", "dim_host", "dim_property", "dim_location"):
+    for name in ("dim_weather", "dim_date", "dim_host", "dim_host_history", "dim_property", "dim_location"):
         write_table(getattr(wh, name), f"{out}/{name}")
     stored = StoredWarehouse(spark, out)
     fact = fact_listings(wh.eligible, stored.dim_weather)

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from compare import RAW_TABLES, assert_same_rows
 
-from staylens.operators import analytics, correlation, dimensions, fact, snapshots, spatial, staging
+from staylens.operators import analytics, correlation, dimensions, fact, history, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
 from staylens.plans import ingest, jobs, merge
 from staylens.schemas import LISTING_COLUMNS
@@ -34,6 +34,7 @@ CASES = {
     "run_step_log": (jobs.run_step_log, ingest.RUN_STEP_LOG_SQL),
     "weather_request_urls": (jobs.weather_request_urls, requests.WEATHER_REQUEST_URLS_SQL),
     "dim_host": (jobs.dim_host, dimensions.DIM_HOST_SQL),
+    "dim_host_history": (jobs.dim_host_history, history.DIM_HOST_HISTORY_SQL),
     "dim_property": (jobs.dim_property, dimensions.DIM_PROPERTY_SQL),
     "dim_location": (jobs.dim_location, dimensions.DIM_LOCATION_SQL),
     "dim_date": (jobs.dim_date, dimensions.DIM_DATE_SQL),
