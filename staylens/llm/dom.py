@@ -8,6 +8,8 @@ from math import log1p
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without content that part the words beside them; others, like an image or a possible break, can stand within a word.
+BREAKS = frozenset(("br", "hr"))
 UNSHOWN = frozenset("script style title template noscript svg iframe object head".split())
 #: Elements that can stand in a head; any other, and text, ends an open one, as its end tag may be left out.
 HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -51,7 +53,8 @@ class Page(HTMLParser):
             self.open.append((tag, self.open[-1][1]))
             return
         if tag in VOID:
-            self.pieces.append((-1, " "))
+            if tag in BREAKS:
+                self.pieces.append((-1, " "))
             return
         if ends := ENDS.get(tag):
             for at in range(len(self.open) - 1, 0, -1):

@@ -47,7 +47,7 @@ def test_language_of_odd_texts(spark, documents):
     assert [i for i, r in found.items() if r["lang_pred"] == "und"] == [0, 1, 2, 9]
     assert all(found[i]["rejected"] and found[i]["lang_score"] == 0 for i in (0, 1, 2, 9))
     with pytest.raises(ValueError):
-        language.train(spark.createDataFrame([], DOCUMENTS))
+        language.train(spark.createDataFrame([(1, "no label", None, None)], DOCUMENTS))
 
 
 def test_toxicity_of_held_out_documents(spark, documents, data_root):
@@ -110,3 +110,9 @@ def test_text_after_open_heads_and_empty_drawings_is_shown(html):
     """Pages made up for the test."""
     made = main_text.Page(html)
     assert made.text([True] * len(made.tags)) == "Shown text"
+
+
+def test_only_breaks_and_blocks_part_words():
+    """A page made up for the test."""
+    made = main_text.Page("<p>super<wbr>market, fire<img src=a>works, one<br>two<b>three</b><hr>four</p>")
+    assert made.text([True] * len(made.tags)) == "supermarket, fireworks, one twothree four"
