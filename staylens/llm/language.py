@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import batch, fraction_for, hash_sample
@@ -23,6 +23,8 @@ from staylens.llm.words import PUNCTUATION
 DIMENSIONS = 4096
 CENTROIDS = 4
 SAMPLE_ROWS = 4000
+#: Rows to learn a language from, however many languages share the sample.
+LEAST_ROWS = 20
 UNKNOWN = "und"
 #: A text must come this near to a centroid, as a share of what all but one in a hundred unseen texts in known languages reach.
 NEARNESS = 0.8
@@ -123,13 +125,15 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int =
 
     About `sample_rows` rows in all are used, as many of each language as of the others where it has
     them; which ones follows from the hashed doc_id alone. Rows without text or lang are skipped. No
-    usable row at all raises an error.
+    usable row among others raises an error; an empty table gives a model that knows no language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") > 0))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if not counts and labelled.isEmpty():
+        return LanguageModel((), np.zeros(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), np.array([-1]), LEAST_REACH)
     if not counts:
         raise ValueError("language identification needs labelled texts to learn from")
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, fraction_for(n, sample_rows // len(counts)))])
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, fraction_for(n, max(LEAST_ROWS, sample_rows // len(counts))))])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -175,9 +179,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*shared.value.languages, UNKNOWN], object)
         return pd.DataFrame({"lang": names[np.where(lettered, found, -1)], "score": np.where(lettered, score, 0.0), "far": far | ~lettered})
 
-    guess: Column = F.col("_guess")
-    return (
-        docs.withColumn("_guess", predict(F.col("text").cast("string")))
-        .withColumns({"lang_pred": guess["lang"], "lang_score": guess["score"], "rejected": guess["far"]})
-        .drop("_guess")
-    )
+    found = docs.withColumn("lang_pred", predict(F.col("text").cast("string")))
+    return found.withColumns({"lang_pred": F.col("lang_pred.lang"), "lang_score": F.col("lang_pred.score"), "rejected": F.col("lang_pred.far")})

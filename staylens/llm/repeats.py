@@ -175,6 +175,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append((b" ".join([w for w, g in zip(words, gone.tolist(), strict=False) if not g]).decode() if removed else text, len(words), removed))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    marked = starts.join(whole, "doc_id", "full_outer").select(F.col("doc_id").alias("_id"), F.col("starts").alias("_starts"), F.col("whole").alias("_whole"))
-    left = docs.join(marked, F.col("doc_id") == F.col("_id"), "left").withColumn("_left", cut(F.col("text").cast("string"), "_starts", "_whole"))
-    return left.withColumns({n: F.col("_left")[n] for n in ("text", "n_words", "n_removed")}).drop("_id", "_starts", "_whole", "_left")
+    marked = starts.join(whole, "doc_id", "full_outer").withColumnRenamed("doc_id", "of")
+    rows = docs.select(F.struct("*").alias("row")).join(marked, F.col("row.doc_id") == F.col("of"), "left")
+    left = rows.select("row", cut(F.col("row.text").cast("string"), "starts", "whole").alias("left"))
+    results = ["text", "n_words", "n_removed"]
+    names = [*docs.columns, *(c for c in results if c not in docs.columns)]
+    return left.select(*[F.col("left" if c in results else "row")[c].alias(c) for c in names])
