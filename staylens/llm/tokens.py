@@ -12,7 +12,8 @@ from itertools import chain
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
-REMEMBERED = 600_000
+REMEMBERED_BYTES = 96 << 20
+ENTRY_BYTES = 200
 
 #: A space before more white space or at the end: only there may a token reach past a space's left side.
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
@@ -45,6 +46,17 @@ class PieceEncoder:
         self.first: dict[str, bytes] = {}
         self.rest: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
+        self.held_bytes = 0
+
+    def forget(self) -> None:
+        """Drop all remembered pieces."""
+        for known in (self.first, self.rest, self.tails):
+            known.clear()
+        self.held_bytes = 0
+
+    def _remember(self, known: dict[str, bytes], pieces: list[str], ids: list[bytes]) -> None:
+        known.update(zip(pieces, ids, strict=True))
+        self.held_bytes += sum(map(len, pieces)) + sum(map(len, ids)) + ENTRY_BYTES * len(pieces)
 
     def _direct(self, texts: list[str], tokenizer: object = None) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
@@ -55,9 +67,6 @@ class PieceEncoder:
         return self._direct(words if self.drops_space else [before + w for w in words], self.words)
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        for held in (known, self.tails):
-            if len(held) > REMEMBERED:
-                held.clear()
         words, tails, others = [], [], []
         for piece in pieces:
             if piece not in known:
@@ -67,13 +76,15 @@ class PieceEncoder:
                 else:
                     others.append(piece)
         new = list({t for t in tails if t not in self.tails})
-        self.tails.update(zip(new, self._direct(new), strict=True))
-        for word, tail, ids in zip(words, tails, self._words(words, before), strict=True):
-            known[word + tail] = ids + self.tails[tail]
-        known.update(zip(others, self._direct([before + p for p in others]), strict=True))
+        self._remember(self.tails, new, self._direct(new))
+        whole = [ids + self.tails[tail] for tail, ids in zip(tails, self._words(words, before), strict=True)]
+        self._remember(known, [word + tail for word, tail in zip(words, tails, strict=True)], whole)
+        self._remember(known, others, self._direct([before + p for p in others]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        if self.held_bytes > REMEMBERED_BYTES:
+            self.forget()
         parts = [None if _IRREGULAR.search(x) else x.split(" ") for x in texts]
         regular = [p for p in parts if p]
         self._learn(self.first, {p[0] for p in regular}, "")
@@ -97,7 +108,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[object, bytes]]:
-    """(doc_id, ids) of every row of doc_id and text, each ended by `end_id`; a null text is empty."""
+    """(doc_id, ids) of every row of doc_id and text, each ended by `end_id`; a null text is empty.
+
+    The remembered pieces go with the last row, as the Python worker lives on for other tasks.
+    """
     end = array("I", [end_id]).tobytes()
     encode = encoder(path).encode
     for rows in batches:
@@ -111,3 +125,4 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
                 for doc_id, own in zip(ids[first : i + 1], encode(sizes.slice(first, i + 1 - first).to_pylist()), strict=True):
                     yield doc_id, own + end
                 first, size = i + 1, 0
+    encoder(path).forget()
