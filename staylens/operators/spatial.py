@@ -1,102 +1,54 @@
-"""Spatial operators: nearest weather point and location clusters."""
+"""Spatial operators: nearest weather point, prices of nearby listings and location clusters."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators.dimensions import STAR_CTES_SQL
+from staylens.operators.nearest import EARTH_RADIUS_KM, nearest_points, uncrowded
 
-EARTH_RADIUS_KM = 6371.0
+def located(rows: DataFrame) -> DataFrame:
+    """Rows that have coordinates, as doubles."""
+    return rows.withColumns({c: F.col(c).cast("double") for c in ("latitude", "longitude")}).dropna(subset=["latitude", "longitude"])
 
-# Most weather points shipped to every task at once by the nearest-point search.
-MAX_BROADCAST_POINTS = 100_000
 
+def nearest_weather_point(listings: DataFrame, points: DataFrame) -> DataFrame:
+    """Each listing's nearest point by haversine distance; ties to smaller latitude, then longitude.
 
-def haversine_km(lat1, lon1, lat2, lon2):
-    """Great-circle distance in km on a sphere (numpy; inputs in degrees, broadcastable)."""
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    dphi = p2 - p1
-    dlmb = np.radians(lon2) - np.radians(lon1)
-    a = np.sin(dphi / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlmb / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+    ``listings`` holds listing_id, latitude, longitude; ``points`` the points (latitude,
+    longitude), repeats allowed. Listings without coordinates give no row, and none do
+    when there is no point.
+    """
+    places = located(listings.select(F.col("listing_id").alias("id"), "latitude", "longitude"))
+    targets = located(points.select("latitude", "longitude")).distinct().withColumn("id", F.lit(None).cast("bigint"))
+    found = nearest_points(places, targets, 1, ties=["latitude", "longitude"])
+    return found.select(F.col("id").alias("listing_id"), F.explode("nearest").alias("point")).select(
+        "listing_id", F.col("point.latitude").alias("point_latitude"), F.col("point.longitude").alias("point_longitude"), "point.distance_km")
 
 
-def nearest_weather_point(listings: DataFrame, points: DataFrame, chunk: int = 2048,
-                          max_points: int = MAX_BROADCAST_POINTS) -> DataFrame:
-    """Each listing's nearest point by haversine distance; ties to smaller latitude, then longitude.
+def comparable_listing_prices(listings: DataFrame, k: int = 10) -> DataFrame:
+    """Each listing's price beside the median of its k nearest comparable ones, which show whether it is dear for its place.
 
-    ``listings`` holds listing_id, latitude, longitude; ``points`` the points (latitude,
-    longitude). The distinct points are counted; up to ``max_points`` of them are
-    shipped to every task, where a vectorised search scans them per batch of listings,
-    so listings are never shuffled or paired with points in the plan. Beyond that
-    bound the points are split by hash into chunks of at most ``max_points``, each
-    chunk is searched the same way, and each listing keeps its nearest over the
-    chunks: still exact, and no broadcast exceeds the bound.
+    ``listings`` holds listing_id, price, latitude, longitude, room_type and accommodates and is read
+    twice; rows where any is null are left out. Comparable are other listings of the same room type for as
+    many guests. Distances that round to the same millimetre are ties, won by the smaller listing_id.
+    Without comparables the count is 0 and the figures from them are null.
     """
-    pts = points.select(F.col("latitude").cast("double"), F.col("longitude").cast("double")).distinct() \
-        .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    located = listings.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "listing_id", F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    )
-    n = pts.count()
-    chunks = max(1, -(-n // max_points))
-    if chunks == 1:
-        return _nearest_within(located, pts, chunk)
-    bucket = F.pmod(F.xxhash64("latitude", "longitude"), F.lit(chunks))
-    parts = [_nearest_within(located, pts.filter(bucket == k), chunk) for k in range(chunks)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    best = F.min(F.struct("distance_km", "point_latitude", "point_longitude")).alias("b")
-    return found.groupBy("listing_id").agg(best).select("listing_id", "b.point_latitude", "b.point_longitude",
-                                                        "b.distance_km")
-
-
-def _nearest_within(located: DataFrame, pts: DataFrame, chunk: int) -> DataFrame:
-    """Nearest point of ``pts`` (a bounded set, shipped to every task) for each located listing."""
-    spark = located.sparkSession
-    table = pts.orderBy("latitude", "longitude").toPandas()
-    shared = spark.sparkContext.broadcast((table["latitude"].to_numpy(), table["longitude"].to_numpy()))
-    radius = EARTH_RADIUS_KM
-
-    def search(batches):
-        # Self-contained: runs in Python workers that need not import this package.
-        import numpy as np
-        import pandas as pd
-
-        def distance(lat1, lon1, lat2, lon2):
-            p1, p2 = np.radians(lat1), np.radians(lat2)
-            a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((np.radians(lon2) - np.radians(lon1)) / 2) ** 2
-            return 2 * radius * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
-
-        plat, plon = shared.value
-        for pdf in batches:
-            if len(plat) == 0 or pdf.empty:
-                continue
-            out_lat, out_lon, out_d = [], [], []
-            lat = pdf["latitude"].to_numpy(dtype=float)
-            lon = pdf["longitude"].to_numpy(dtype=float)
-            for start in range(0, len(pdf), chunk):
-                d = distance(lat[start:start + chunk, None], lon[start:start + chunk, None], plat[None, :],
-                             plon[None, :])
-                # Points are sorted by (latitude, longitude), so argmin keeps the tie rule.
-                best = np.argmin(d, axis=1)
-                out_lat.append(plat[best])
-                out_lon.append(plon[best])
-                out_d.append(d[np.arange(len(best)), best])
-            yield pd.DataFrame({
-                "listing_id": pdf["listing_id"].to_numpy(),
-                "point_latitude": np.concatenate(out_lat),
-                "point_longitude": np.concatenate(out_lon),
-                "distance_km": np.concatenate(out_d),
-            })
-
-    schema = "listing_id bigint, point_latitude double, point_longitude double, distance_km double"
-    return located.mapInPandas(search, schema)
+    kind = ["room_type", "accommodates"]
+    rows = located(listings.select("listing_id", "price", "latitude", "longitude", *kind).dropna()).withColumns(
+        {"id": F.col("listing_id"), "amount": F.col("price").cast("double")})
+    found = nearest_points(rows, uncrowded(rows, k, *kind), k, ties=["id"], also=["amount"], decimals=6, category=F.struct(*kind))
+    amounts = F.array_sort(F.transform("nearest", lambda n: n["amount"]))
+    count = F.size("nearest")
+    middle = (F.get(amounts, F.floor((count - 1) / 2).cast("int")) + F.get(amounts, F.floor(count / 2).cast("int"))) / 2
+    near = found.select(
+        F.col("id").alias("listing_id"), count.cast("bigint").alias("comparables"), F.array_max(F.transform("nearest", lambda n: n["distance_km"])).alias("farthest_km"),
+        F.when(count > 0, middle).alias("median_price"))
+    return rows.select("listing_id", "price").join(near, "listing_id").select(
+        "listing_id", "price", "comparables", "farthest_km", "median_price", F.try_divide(F.col("price").cast("double"), "median_price").alias("price_ratio"))
 
 
 def location_clusters(listings: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
@@ -188,3 +140,23 @@ SELECT p.latitude, p.longitude, p.latitude = -33.9388 AND p.longitude = 18.6462
            AS other_mean_rating
 FROM ({POINTS_SQL}) p LEFT JOIN rated r ON r.point_latitude = p.latitude AND r.point_longitude = p.longitude
 GROUP BY p.latitude, p.longitude"""
+
+COMPARABLE_LISTING_PRICES_SQL = STAR_CTES_SQL + f"""
+, priced AS (
+    SELECT listing_id, price, room_type, accommodates, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon
+    FROM latest_star
+    WHERE price IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND room_type IS NOT NULL AND accommodates IS NOT NULL
+),
+pairs AS (
+    SELECT a.listing_id, b.listing_id AS other, b.price AS other_price,
+           2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0, greatest(0.0,
+               sin((radians(b.lat) - radians(a.lat)) / 2) ^ 2
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * sin((radians(b.lon) - radians(a.lon)) / 2) ^ 2)))) AS d
+    FROM priced a JOIN priced b USING (room_type, accommodates)
+    WHERE a.listing_id <> b.listing_id
+),
+nearest AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY round(d, 6), other) <= 10)
+SELECT p.listing_id, p.price, count(n.other) AS comparables, max(n.d) AS farthest_km, CAST(median(CAST(n.other_price AS DOUBLE)) AS DOUBLE) AS median_price,
+       CAST(p.price AS DOUBLE) / nullif(median(CAST(n.other_price AS DOUBLE)), 0) AS price_ratio
+FROM priced p LEFT JOIN nearest n USING (listing_id)
+GROUP BY p.listing_id, p.price"""

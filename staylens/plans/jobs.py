@@ -386,6 +386,13 @@ def weather_point_distance_bias(spark: SparkSession, raw_dir: str,
     return spatial.weather_point_distance_bias(located, wh.staged_weather, studied)
 
 
+def comparable_listing_prices(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    """Current listings priced above or below their nearest comparable ones."""
+    rows = _warehouse(spark, raw_dir).star(latest=True, host=False, weather=False)
+    used = rows.select("listing_id", "price", "latitude", "longitude", "room_type", "accommodates")
+    return spatial.comparable_listing_prices(stored(used, "priced"), k)
+
+
 def location_clusters(spark: SparkSession, raw_dir: str, k: int = 8) -> DataFrame:
     rows = _warehouse(spark, raw_dir).star(latest=True, host=False, weather=False)
     return spatial.location_clusters(stored(rows.select("listing_id", "latitude", "longitude"), "located"), k=k)

@@ -82,6 +82,7 @@ CASES = {
     "weather_plausibility_checks": (jobs.weather_plausibility_checks, wxa.WEATHER_PLAUSIBILITY_CHECKS_SQL),
     "weather_revisions": (jobs.weather_revisions, wxa.WEATHER_REVISIONS_SQL),
     "nearest_weather_point": (jobs.nearest_weather_point, spatial.NEAREST_WEATHER_POINT_SQL),
+    "comparable_listing_prices": (jobs.comparable_listing_prices, spatial.COMPARABLE_LISTING_PRICES_SQL),
     "weather_point_distance_bias": (jobs.weather_point_distance_bias, spatial.WEATHER_POINT_DISTANCE_BIAS_SQL),
     "listing_row_reconciliation": (jobs.listing_row_reconciliation, fact.LISTING_ROW_RECONCILIATION_SQL),
     "ingest_run": (jobs.ingest_run, ingest.INGEST_RUN_SQL),

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from compare import assert_same_rows
 
-from staylens.operators import spatial, staging
+from staylens.operators import nearest, spatial, staging
 from staylens.operators.fact import FACT_LISTINGS_SQL
 from staylens.plans import jobs, merge
 from staylens.plans.warehouse import Warehouse
@@ -120,7 +120,7 @@ def test_nearest_point_matches_numpy_brute_force(spark, sf0001):
     pts = wh.staged_weather.select("latitude", "longitude").distinct().toPandas().to_numpy()
     listings = wh.star(latest=True, host=False).select("listing_id", "latitude", "longitude").toPandas().dropna()
     for _, row in listings.head(50).iterrows():
-        d = spatial.haversine_km(float(row["latitude"]), float(row["longitude"]), pts[:, 0], pts[:, 1])
+        d = nearest.haversine_km(float(row["latitude"]), float(row["longitude"]), pts[:, 0], pts[:, 1])
         best = got[got["listing_id"] == row["listing_id"]].iloc[0]
         assert math.isclose(best["distance_km"], d.min(), rel_tol=1e-9)
 
@@ -133,11 +133,12 @@ def test_core_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
     assert "description" not in plan and "amenities" not in plan
 
 
-def test_nearest_point_chunked_search_equals_single_search(spark, sf0001):
+def test_nearest_point_over_many_blocks_equals_search_in_one(spark, sf0001, monkeypatch):
     wh = Warehouse.from_dir(spark, sf0001)
     listings = wh.star(latest=True, host=False, weather=False)
     one = spatial.nearest_weather_point(listings, wh.staged_weather).toPandas().sort_values("listing_id")
-    many = spatial.nearest_weather_point(listings, wh.staged_weather, max_points=2).toPandas()
+    monkeypatch.setattr(nearest, "BLOCK_BITS", 1)
+    many = spatial.nearest_weather_point(listings, wh.staged_weather).toPandas()
     many = many.sort_values("listing_id")
     assert len(one) == len(many) and (one["listing_id"].to_numpy() == many["listing_id"].to_numpy()).all()
     assert np.allclose(one["distance_km"].to_numpy(), many["distance_km"].to_numpy(), rtol=1e-12)
