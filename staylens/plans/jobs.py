@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import analytics, correlation, models, snapshots, spatial, staging
+from staylens.operators import analytics, correlation, exposure, models, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
 from staylens.operators.fact import dedupe_grain, reconcile_rows
 from staylens.operators.fact import listing_plausibility_checks as _plausibility
@@ -393,6 +393,18 @@ def comparable_listing_prices(spark: SparkSession, raw_dir: str, k: int = 10) ->
     return spatial.comparable_listing_prices(stored(used, "priced"), k)
 
 
+def listing_weather_exposure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The weather near each listing between its two snapshots, beside its rating change."""
+    wh = _warehouse(spark, raw_dir)
+    rows = wh.eligible.select("id", "last_scraped", "snapshot_date", "source_id", "review_scores_rating")
+    return exposure.listing_weather_exposure(rows, nearest_weather_point(spark, raw_dir), wh.staged_weather)
+
+
+def rating_change_weather_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether ratings moved with the weather between the snapshots."""
+    return exposure.exposure_correlation(listing_weather_exposure(spark, raw_dir))
+
+
 def location_clusters(spark: SparkSession, raw_dir: str, k: int = 8) -> DataFrame:
     rows = _warehouse(spark, raw_dir).star(latest=True, host=False, weather=False)
     return spatial.location_clusters(stored(rows.select("listing_id", "latitude", "longitude"), "located"), k=k)

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from compare import RAW_TABLES, assert_same_rows
 
-from staylens.operators import analytics, correlation, dimensions, fact, history, snapshots, spatial, staging
+from staylens.operators import analytics, correlation, dimensions, exposure, fact, history, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
 from staylens.plans import ingest, jobs, merge
 from staylens.schemas import LISTING_COLUMNS
@@ -83,6 +83,8 @@ CASES = {
     "weather_revisions": (jobs.weather_revisions, wxa.WEATHER_REVISIONS_SQL),
     "nearest_weather_point": (jobs.nearest_weather_point, spatial.NEAREST_WEATHER_POINT_SQL),
     "comparable_listing_prices": (jobs.comparable_listing_prices, spatial.COMPARABLE_LISTING_PRICES_SQL),
+    "listing_weather_exposure": (jobs.listing_weather_exposure, exposure.LISTING_WEATHER_EXPOSURE_SQL),
+    "rating_change_weather_correlation": (jobs.rating_change_weather_correlation, exposure.EXPOSURE_CORRELATION_SQL),
     "weather_point_distance_bias": (jobs.weather_point_distance_bias, spatial.WEATHER_POINT_DISTANCE_BIAS_SQL),
     "listing_row_reconciliation": (jobs.listing_row_reconciliation, fact.LISTING_ROW_RECONCILIATION_SQL),
     "ingest_run": (jobs.ingest_run, ingest.INGEST_RUN_SQL),
