@@ -16,15 +16,16 @@ from staylens.functions.parsing import (
 from staylens.schemas import LISTING_COLUMNS, NULL_TOKENS, TYPED_COLUMNS
 
 SOURCE_COLUMNS = ("source_id", "snapshot_date")
+RAW_KEYS = ("raw_id", "raw_last_scraped")
 
 
 def stage_listings(ingested: DataFrame) -> DataFrame:
     """Type the 40 columns; a value breaking its rule becomes null and counts in parse_errors.
 
-    One output row per input row. Lineage columns (source_id, snapshot_date), when
-    present, pass through after parse_errors.
+    One output row per input row. Lineage columns (source_id, snapshot_date) and the key
+    text as landed (raw_id, raw_last_scraped), when present, pass through after parse_errors.
     """
-    extra = [c for c in SOURCE_COLUMNS if c in ingested.columns]
+    extra = [c for c in (*SOURCE_COLUMNS, *RAW_KEYS) if c in ingested.columns]
     typed = ingested.selectExpr(
         *[f"{typed_sql(c)} AS `{c}`" for c in LISTING_COLUMNS],
         *[f"`{c}` AS `_raw_{c}`" for c in TYPED_COLUMNS],
@@ -89,6 +90,18 @@ def quarantine_listing_rows(landed: DataFrame) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
+def divided_rows(landed: DataFrame) -> DataFrame:
+    """Staged rows with their key text as landed, the reason that keeps them out of the fact, and their part.
+
+    ``part`` is 'quarantined' for rows with a reason, else 'staged'.
+    """
+    ingested = landed.selectExpr(
+        *[f"{null_tokens_sql(c)} AS `{c}`" for c in LISTING_COLUMNS], *SOURCE_COLUMNS, "id AS raw_id", "last_scraped AS raw_last_scraped")
+    reason = F.when(F.col("id").isNull(), F.lit("bad_id")).when(F.col("last_scraped").isNull(), F.lit("bad_last_scraped"))
+    part = F.when(F.col("reason").isNull(), F.lit("staged")).otherwise(F.lit("quarantined"))
+    return stage_listings(ingested).withColumn("reason", reason).withColumn("part", part)
+
+
 def duplicate_listing_keys(staged: DataFrame) -> DataFrame:
     """Grain keys (id, last_scraped) held by two or more staged rows.
 

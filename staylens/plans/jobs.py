@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import analytics, correlation, exposure, models, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
-from staylens.operators.fact import dedupe_grain, reconcile_rows
+from staylens.operators.fact import dedupe_grain
 from staylens.operators.fact import listing_plausibility_checks as _plausibility
-from staylens.plans import ingest, merge, refresh
+from staylens.plans import ingest, merge, quarantine, refresh
 from staylens.plans.warehouse import Warehouse, key_checks
 from staylens.schemas import MAIN_POINT
-from staylens.session import apply_job_conf, stored
+from staylens.session import apply_job_conf, new_run_dir, stored
 from staylens.sources.requests import DEFAULT_ARCHIVE_URL
 from staylens.sources import listings as listing_source
 from staylens.sources import requests
@@ -51,18 +51,19 @@ def column_null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return staging.column_null_profile(_warehouse(spark, raw_dir).landed)
 
 
-def quarantine_listing_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return staging.quarantine_listing_rows(_warehouse(spark, raw_dir).landed)
+def quarantine_listing_rows(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write staged and quarantined rows apart; the quarantined ones with their reason."""
+    landed = _warehouse(spark, raw_dir).landed
+    return quarantine.write_listing_rows(landed, f"{out_dir or new_run_dir(spark, 'staged')}/listing_rows")[1]
 
 
 def duplicate_listing_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     return staging.duplicate_listing_keys(_warehouse(spark, raw_dir).staged)
 
 
-def listing_row_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """What became of every landed listing row, counted per file."""
-    wh = _warehouse(spark, raw_dir)
-    return reconcile_rows(wh.listing_snapshots, wh.listing_files, wh.staged)
+def listing_row_reconciliation(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What became of every landed listing row, counted per file and checked against the written tables."""
+    return quarantine.reconciled_rows(_warehouse(spark, raw_dir), out_dir or new_run_dir(spark, "reconciled"))
 
 
 def latest_listing_per_id(spark: SparkSession, raw_dir: str) -> DataFrame:
