@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.parsing import null_tokens_sql, typed_sql
 from staylens.schemas import LISTING_COLUMNS
@@ -124,31 +125,41 @@ def listing_stream_neighbourhood_counts(spark: SparkSession, raw_dir: str, out_d
     )
 
 
-def listing_files_stream_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest listing files as their metadata and rows arrive, each file exactly once.
+def append_stream(rows: DataFrame, out: str, name: str) -> StreamingQuery:
+    """Append all rows that have arrived to a Parquet table, each exactly once across restarts."""
+    return (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{out}/_checkpoint_{name}")
+            .trigger(availableNow=True).start(f"{out}/{name}"))
+
+
+def streamed_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The appended rows of all files judged loaded so far, as 40 text columns with their source_id."""
+    out = out_dir.rstrip("/")
+    loaded = spark.read.parquet(f"{out}/file_status").where("loaded").select("source_id")
+    return spark.read.parquet(f"{out}/landed_rows").join(loaded, "source_id", "left_semi")
+
 
-    Rows wait in join state until their file's row arrives (and the reverse); rows of
-    loaded files are appended to a Parquet table by the exactly-once file sink, and a
-    second query appends each file's status as it is judged.
+def ingest_listing_files(spark: SparkSession, raw_dir: str, out_dir: str) -> None:
+    """Take in the listing files and rows that have arrived since the last call.
+
+    Rows are appended as they come, and each file's status once its record is there. Which rows count follows
+    from the two tables when they are read. So neither stream waits for the other, in whatever order files and
+    rows arrive, and no row is kept as state.
     """
     apply_job_conf(spark)
-    base = raw_dir.rstrip("/")
-    out = (out_dir or new_run_dir(spark, "listing-files-stream")).rstrip("/")
+    base, out = raw_dir.rstrip("/"), out_dir.rstrip("/")
     files = stream_table(spark, f"{base}/listing_files.parquet")
     rows = stream_table(spark, f"{base}/listing_snapshots.parquet")
-    outcomes = file_outcomes(files)
-    accepted = outcomes.filter("loaded").select("source_id")
-    landed = rows.select(*LISTING_COLUMNS, "source_id").join(accepted, "source_id", "inner")
-    listing_rows = landed.selectExpr(*[f"{null_tokens_sql(c)} AS `{c}`" for c in FILE_STREAM_COLUMNS])
-    q_rows = (listing_rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{out}/_checkpoint_rows").trigger(availableNow=True)
-              .start(f"{out}/listings"))
-    q_status = (outcomes.select("source_id", "snapshot_date", "cause", "loaded").writeStream.format("parquet")
-                .outputMode("append").option("checkpointLocation", f"{out}/_checkpoint_status")
-                .trigger(availableNow=True).start(f"{out}/file_status"))
-    q_rows.awaitTermination()
-    q_status.awaitTermination()
-    return spark.read.parquet(f"{out}/listings")
+    cleaned = rows.selectExpr(*[f"{null_tokens_sql(c)} AS `{c}`" for c in LISTING_COLUMNS], "source_id")
+    queries = [append_stream(cleaned, out, "landed_rows"), append_stream(file_outcomes(files), out, "file_status")]
+    for query in queries:
+        query.awaitTermination()
+
+
+def listing_files_stream_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listings of every usable file after streaming all that has arrived."""
+    out = out_dir or new_run_dir(spark, "listing-files-stream")
+    ingest_listing_files(spark, raw_dir, out)
+    return streamed_listings(spark, out).select(*FILE_STREAM_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect): a finished stream equals the batch result over the same rows.
