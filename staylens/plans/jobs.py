@@ -20,6 +20,7 @@ from staylens.sources.requests import DEFAULT_ARCHIVE_URL
 from staylens.sources import listings as listing_source
 from staylens.sources import requests
 from staylens.sources import weather as weather_source
+from staylens.streaming import hosts as stream_hosts
 from staylens.streaming import listings as stream_listings
 from staylens.streaming import weather as stream_weather
 
@@ -333,6 +334,10 @@ def listing_stream_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stream_listings.listing_stream_latest(spark, raw_dir)
 
 
+def dim_host_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stream_hosts.dim_host_stream(spark, raw_dir)
+
+
 def listing_stream_neighbourhood_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stream_listings.listing_stream_neighbourhood_counts(spark, raw_dir)
 

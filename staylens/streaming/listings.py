@@ -1,9 +1,9 @@
 """Listing rows and files arriving as streams.
 
 The current row per listing is a streaming aggregation (``max`` of an ordering
-struct per id) whose state lives in the checkpoint; each micro-batch's changed
-listings are upserted into a versioned table. Neighbourhood counts are maintained
-incrementally from the same changes: a listing that moves subtracts one from its old
+struct per id) whose state lives in the checkpoint; each micro-batch appends its
+changed listings to a table. Neighbourhood counts are maintained incrementally from
+the same changes: a listing that moves subtracts one from its old
 (neighbourhood, host) pair and adds one to its new pair.
 """
 
@@ -17,7 +17,7 @@ from staylens.functions.parsing import null_tokens_sql, typed_sql
 from staylens.schemas import LISTING_COLUMNS
 from staylens.session import apply_job_conf, new_run_dir
 from staylens.sources.listings import file_outcomes, loaded_files
-from staylens.streaming.upsert import UpsertTable
+from staylens.streaming.upsert import CountTable, UpsertTable
 
 CURRENT_COLUMNS = ("id", "last_scraped", "host_id", "neighbourhood_cleansed", "price", "review_scores_rating")
 FILE_STREAM_COLUMNS = ("id", "last_scraped", "name", "host_id", "price", "review_scores_rating",
@@ -87,18 +87,15 @@ def run_listing_stream(spark: SparkSession, raw_dir: str, out_dir: str | None =
     files = spark.read.parquet(f"{raw_dir.rstrip('/')}/listing_files.parquet")
     rows = stream_table(spark, f"{raw_dir.rstrip('/')}/listing_snapshots.parquet", max_files)
     current = UpsertTable(f"{out}/current", ["id"])
-    pairs = UpsertTable(f"{out}/pairs", ["neighbourhood_cleansed", "host_id"])
+    pairs = CountTable(f"{out}/pairs", ["neighbourhood_cleansed", "host_id"])
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
         previous = current.current(batch.sparkSession, before=epoch_id)
-        deltas = pair_deltas(previous, batch)
-        previous_pairs = pairs.current(batch.sparkSession, before=epoch_id)
-        if previous_pairs is not None:
-            deltas = deltas.unionByName(previous_pairs)
-        summed = deltas.groupBy("neighbourhood_cleansed", "host_id").agg(F.sum("n").alias("n"))
-        pairs_batch = summed.filter(F.col("n") != 0)
+        deltas = pair_deltas(previous, batch).groupBy("neighbourhood_cleansed", "host_id").agg(F.sum("n").alias("n"))
+        pairs.merge(deltas.where("n <> 0"), epoch_id)
         current.merge(batch, epoch_id)
-        pairs_batch.write.mode("overwrite").parquet(f"{pairs.path}/v={epoch_id:012d}")
+        batch.unpersist()
 
     query = (
         current_listing_updates(rows, files).writeStream.outputMode("update")

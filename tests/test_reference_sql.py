@@ -15,6 +15,7 @@ from staylens.operators import weather_analytics as wxa
 from staylens.plans import ingest, jobs, merge
 from staylens.schemas import LISTING_COLUMNS
 from staylens.sources import requests, weather
+from staylens.streaming import hosts as stream_hosts
 from staylens.streaming import listings as stream_listings
 from staylens.streaming import weather as stream_weather
 
@@ -99,6 +100,7 @@ STREAM_CASES = {
     "listing_stream_latest": (jobs.listing_stream_latest, stream_listings.LISTING_STREAM_LATEST_SQL),
     "listing_stream_neighbourhood_counts": (jobs.listing_stream_neighbourhood_counts,
                                             stream_listings.LISTING_STREAM_NEIGHBOURHOOD_COUNTS_SQL),
+    "dim_host_stream": (jobs.dim_host_stream, stream_hosts.DIM_HOST_STREAM_SQL),
     "listing_files_stream_ingest": (jobs.listing_files_stream_ingest, stream_listings.LISTING_FILES_STREAM_INGEST_SQL),
     "weather_payload_stream": (jobs.weather_payload_stream, stream_weather.WEATHER_PAYLOAD_STREAM_SQL),
     "run_log_stream_status": (jobs.run_log_stream_status, ingest.RUN_LOG_STREAM_STATUS_SQL),
