@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.components import components
-from staylens.llm.frames import batch, signed, stored
+from staylens.llm.frames import batch, numbered, occurring_twice, signed, stored
 from staylens.llm.words import WHITE_SPACE, Spans, Words, mix, sliced_words
 
 SHINGLE = 5
@@ -33,6 +33,8 @@ VALUES = ORDERS * PREFIX
 AGREEMENT = 34
 REGION_ROWS = 1024
 BLOCK_ROWS = 2048
+#: Bits of the map of ids whose texts are compared, as a power of two: at most 262,144 words of 64 bits.
+FILTER_BITS = 24
 
 _MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -70,23 +72,53 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n_shingles long, same binary, signature binary")
 
 
-def forest(representatives: DataFrame) -> DataFrame:
-    """One row per order: a key of the order's first values, and the signature from there on, a byte a value."""
+def signature_values(column: pa.Array) -> np.ndarray:
+    return np.stack([np.frombuffer(x.as_buffer(), np.uint32) for x in column])
+
+
+def region_keys(representatives: DataFrame) -> DataFrame:
+    """One row per order: a key of the order's first values, which representatives of one region share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for part in range(0, rows.num_rows, 4096):
-                ids = rows.column("doc_id").slice(part, 4096)
-                values = np.stack([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("signature").slice(part, 4096)])
-                short = (values & 0xFF).astype(np.uint8)
-                for order in range(ORDERS):
-                    key = np.full(len(ids), order + 1, np.uint64)
-                    for value in values[:, PREFIX * order : PREFIX * (order + 1)].T:
-                        key = mix(key + value)
-                    turned = np.ascontiguousarray(np.roll(short, -PREFIX * (order + 1), axis=1))
-                    yield batch(key=signed(key), turned=pa.array([r.tobytes() for r in turned], pa.binary()), doc_id=ids)
+        for _, rows in numbered(batches):
+            values = signature_values(rows.column("signature"))
+            for order in range(ORDERS):
+                key = np.full(len(values), order + 1, np.uint64)
+                for value in values[:, PREFIX * order : PREFIX * (order + 1)].T:
+                    key = mix(key + value)
+                yield batch(key=signed(key), place=np.full(len(values), order, np.int8), doc_id=rows.column("doc_id"))
+
+    return representatives.select("doc_id", "signature").mapInArrow(run, "key long, place byte, doc_id long")
+
+
+def forest(representatives: DataFrame) -> DataFrame:
+    """The representatives of every region that has several: its key, and the signature from the order's place on, a byte a value.
 
-    return representatives.select("doc_id", "signature").mapInArrow(run, "key long, turned binary, doc_id long")
+    Most keys occur once. They are dropped before any signature is sent along.
+    """
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in numbered(batches):
+            short = (signature_values(rows.column("signature")) & 0xFF).astype(np.uint8)
+            first = PREFIX * (rows.column("place").to_numpy().astype(np.int64) + 1)
+            turned = np.take_along_axis(short, (first[:, None] + np.arange(VALUES)) % VALUES, axis=1)
+            yield batch(key=rows.column("key"), turned=pa.array([r.tobytes() for r in turned], pa.binary()), doc_id=rows.column("doc_id"))
+
+    shared = occurring_twice(region_keys(representatives), "key")
+    return shared.join(representatives.select("doc_id", "signature"), "doc_id").select("key", "place", "doc_id", "signature").mapInArrow(
+        turn, "key long, turned binary, doc_id long")
+
+
+def mostly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose doc_id is among the ids, and few others, found without a shuffle of the rows.
+
+    Every task holds a bitmap of hashed ids, whose size is fixed. The more ids there are, the more other rows pass.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    bit = F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")
+    words = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.withColumn("slot", slot).withColumn("word", F.shiftright("slot", 6)).join(F.broadcast(words), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
 
 
 def tied(values: np.ndarray) -> np.ndarray:
@@ -154,7 +186,7 @@ def family_links(families: DataFrame, docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     spread = member.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "doc_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(member.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = mostly_among(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), member)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id").drop_duplicates("doc_id")

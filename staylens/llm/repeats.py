@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.frames import batch, signed, stored
+from staylens.llm.frames import batch, occurring_twice, signed, stored
 from staylens.llm.words import WHITE_SPACE, Spans, Words, mix, sliced_words
 
 WINDOW = 35
@@ -133,11 +133,6 @@ def candidate_windows(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "window_hash long, doc_id long, start int")
 
 
-def occurring_twice(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs in more than one row. Keys are counted before they are joined, so frequent ones can be split."""
-    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key, "left_semi")
-
-
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents without the words of any passage of `window` words or more that also starts elsewhere.
 
