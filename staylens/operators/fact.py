@@ -122,24 +122,26 @@ def latest_fact(fact: DataFrame) -> DataFrame:
     return keep_first(fact, ["listing_id"], [F.col("last_scraped").desc()])
 
 
-def listing_star(fact: DataFrame, dim_host: DataFrame, dim_property: DataFrame, dim_location: DataFrame,
+def listing_star(fact: DataFrame, dim_host: DataFrame | None, dim_property: DataFrame, dim_location: DataFrame,
                  dim_date: DataFrame, dim_weather: DataFrame, latest: bool = False,
                  register: bool = False) -> DataFrame:
     """The fact joined many-to-one to its five dimensions; never drops or multiplies a row.
 
+    Without ``dim_host`` the host attributes and their join are left out.
+
     With ``latest`` the fact is cut to each listing's last scrape before joining, so the
     joins see one row per listing. Date and weather dimensions hold one row per day and
     are broadcast; host, property and location grow with the data and are left to
     Spark, which broadcasts them only when measured small and splits skewed hosts.
     """
     rows = latest_fact(fact) if latest else fact
-    host = dim_host.select(*HOST_COLUMNS)
     prop = dim_property.select("property_id", *[c for c in PROPERTY_COLUMNS if c != "room_type"])
     loc = dim_location.select("location_id", *LOCATION_COLUMNS)
     cal = bounded_broadcast(dim_date.select(F.col("full_date").alias("last_scraped"), *DATE_PART_COLUMNS))
     wx = bounded_broadcast(dim_weather.select("weather_id", *WEATHER_MEASURES))
+    host_columns = [c for c in HOST_COLUMNS if c != "host_id"] if dim_host is not None else []
     star = (
-        rows.join(host, "host_id", "left")
+        (rows if dim_host is None else rows.join(dim_host.select(*HOST_COLUMNS), "host_id", "left"))
         .join(prop, "property_id", "left")
         .join(loc, "location_id", "left")
         .join(cal, "last_scraped", "left")
@@ -147,7 +149,7 @@ def listing_star(fact: DataFrame, dim_host: DataFrame, dim_property: DataFrame,
     )
     out = star.select(
         *FACT_COLUMNS,
-        *[c for c in HOST_COLUMNS if c != "host_id"],
+        *host_columns,
         *[c for c in PROPERTY_COLUMNS if c != "room_type"],
         *LOCATION_COLUMNS,
         *DATE_PART_COLUMNS,

@@ -28,7 +28,7 @@ from staylens.operators.fact import (
 from staylens.operators.fact import STAR_VIEW
 from staylens.operators.history import dim_host_history
 from staylens.operators.staging import fact_eligible, stage_listings
-from staylens.schemas import HOST_COLUMNS, LISTING_COLUMNS, LOCATION_COLUMNS, MAIN_POINT, PROPERTY_COLUMNS
+from staylens.schemas import LISTING_COLUMNS, LOCATION_COLUMNS, MAIN_POINT, PROPERTY_COLUMNS
 from staylens.sources.listings import landed_rows, listings_ingest
 from staylens.sources.tables import RawTables
 from staylens.sources.weather import stage_weather, weather_ingest
@@ -191,11 +191,8 @@ class StoredWarehouse:
         raise AttributeError(name)
 
     def star(self, latest: bool = False, host: bool = True, register: bool = False) -> DataFrame:
-        star = listing_star(self.fact, self.dim_host, self.dim_property, self.dim_location,
+        return listing_star(self.fact, self.dim_host if host else None, self.dim_property, self.dim_location,
                             self.dim_date, self.dim_weather, latest=latest, register=register)
-        if host:
-            return star
-        return star.drop(*[c for c in HOST_COLUMNS if c != "host_id"])
 
     @property
     def latest_fact(self) -> DataFrame:
