@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import analytics, correlation, exposure, models, snapshots, spatial, staging
+from staylens.operators import analytics, correlation, drift, exposure, models, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
 from staylens.operators.fact import dedupe_grain
 from staylens.operators.fact import listing_plausibility_checks as _plausibility
@@ -376,6 +376,11 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.dashboard_refresh(spark, raw_dir)
 
 
+def snapshot_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Columns whose nulls, failures or values changed between the snapshots."""
+    return drift.snapshot_drift(_warehouse(spark, raw_dir).ingested)
+
+
 # spatial and models
 
 def nearest_weather_point(spark: SparkSession, raw_dir: str) -> DataFrame:

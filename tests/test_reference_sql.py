@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from compare import RAW_TABLES, assert_same_rows
 
-from staylens.operators import analytics, correlation, dimensions, exposure, fact, history, snapshots, spatial, staging
+from staylens.operators import analytics, correlation, dimensions, drift, exposure, fact, history, snapshots, spatial, staging
 from staylens.operators import weather_analytics as wxa
 from staylens.plans import ingest, jobs, merge
 from staylens.schemas import LISTING_COLUMNS
@@ -65,6 +65,7 @@ CASES = {
     "weather_rating_correlation": (jobs.weather_rating_correlation, correlation.WEATHER_RATING_CORRELATION_SQL),
     "rating_weather_correlation_by_room_type": (jobs.rating_weather_correlation_by_room_type,
                                                 correlation.RATING_WEATHER_CORRELATION_BY_ROOM_TYPE_SQL),
+    "snapshot_drift": (jobs.snapshot_drift, drift.SNAPSHOT_DRIFT_SQL),
     "snapshot_listing_churn": (jobs.snapshot_listing_churn, snapshots.SNAPSHOT_LISTING_CHURN_SQL),
     "listing_lifecycle": (jobs.listing_lifecycle, snapshots.LISTING_LIFECYCLE_SQL),
     "price_change_by_neighbourhood": (jobs.price_change_by_neighbourhood,
@@ -93,7 +94,7 @@ CASES = {
 
 # Jobs over all rows; the others pick one row of several, and may pick any of those that tie.
 ALL_ROWS = {"listings_ingest", "stage_listings", "parse_error_report", "column_null_profile", "quarantine_listing_rows",
-            "duplicate_listing_keys", "snapshot_counts", "check_keys", "listing_row_reconciliation", "ingest_run",
+            "duplicate_listing_keys", "snapshot_counts", "snapshot_drift", "check_keys", "listing_row_reconciliation", "ingest_run",
             "dim_property", "dim_location", "dim_date"}
 
 STREAM_CASES = {
