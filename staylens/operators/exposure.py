@@ -75,6 +75,25 @@ def exposure_correlation(exposure: DataFrame) -> DataFrame:
     return exposure.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
+def new_review_rating_by_weather(eligible: DataFrame, exposure: DataFrame) -> DataFrame:
+    """Per weather point and period: what new reviews alone said of stays in that weather.
+
+    A listing's rating covers all its reviews. Its new ones are what the second scrape has more, and their
+    stars what its rating times its reviews grew by. Listings without new reviews, with fewer than before or
+    without the ratings this needs don't count. Scores are rounded, so a mean can lie outside 0 to 5; it is not
+    clipped.
+    """
+    scrapes = snapshot_records(eligible, ["number_of_reviews", "review_scores_rating"])
+    before, after = F.col("june.number_of_reviews"), F.col("sept.number_of_reviews")
+    old_stars = F.when(before == 0, F.lit(0.0)).otherwise(F.col("june.review_scores_rating").cast("double") * before)
+    counted = scrapes.where((before >= 0) & (before < after)).select(
+        F.col("id").alias("listing_id"), (after - before).cast("long").alias("reviews"), (F.col("sept.review_scores_rating").cast("double") * after - old_stars).alias("stars"))
+    period = [*POINT, "from_date", "to_date"]
+    return exposure.join(counted.where("stars IS NOT NULL"), "listing_id").groupBy(*period, *EXPOSURES).agg(
+        F.count("*").alias("listings"), F.sum("reviews").alias("new_reviews"), (F.sum("stars") / F.sum("reviews")).alias("new_review_rating"),
+    ).select(*period, "listings", "new_reviews", "new_review_rating", *EXPOSURES)
+
+
 LISTING_WEATHER_EXPOSURE_SQL = f"""
 WITH near AS ({NEAREST_WEATHER_POINT_SQL}),
 daily AS ({STAGE_WEATHER_SQL}),
@@ -94,3 +113,17 @@ EXPOSURE_CORRELATION_SQL = f"WITH exposure AS ({LISTING_WEATHER_EXPOSURE_SQL})\n
        CASE WHEN min({c}) < max({c}) AND min(rating_change) < max(rating_change) THEN corr({c}, CAST(rating_change AS DOUBLE)) END AS r,
        count(*) AS listings, count(DISTINCT {c}) AS distinct_values
 FROM exposure WHERE rating_change IS NOT NULL AND {c} IS NOT NULL""" for c in EXPOSURES)
+
+NEW_REVIEW_RATING_BY_WEATHER_SQL = f"""
+WITH exposure AS ({LISTING_WEATHER_EXPOSURE_SQL}),
+reviewed AS ({_snapshot_latest_sql()}
+    SELECT j.id AS listing_id, s.number_of_reviews - j.number_of_reviews AS reviews,
+           CAST(s.review_scores_rating AS DOUBLE) * s.number_of_reviews
+           - CASE WHEN j.number_of_reviews = 0 THEN 0 ELSE CAST(j.review_scores_rating AS DOUBLE) * j.number_of_reviews END AS stars
+    FROM june j JOIN sept s ON j.id = s.id
+    WHERE j.number_of_reviews >= 0 AND j.number_of_reviews < s.number_of_reviews AND s.review_scores_rating IS NOT NULL
+      AND (j.review_scores_rating IS NOT NULL OR j.number_of_reviews = 0))
+SELECT point_latitude, point_longitude, from_date, to_date, count(*) AS listings, sum(reviews) AS new_reviews, sum(stars) / sum(reviews) AS new_review_rating,
+       {", ".join(f"any_value({c}) AS {c}" for c in EXPOSURES)}
+FROM exposure e JOIN reviewed r ON e.listing_id = r.listing_id
+GROUP BY point_latitude, point_longitude, from_date, to_date"""

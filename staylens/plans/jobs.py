@@ -416,6 +416,11 @@ def rating_change_weather_correlation(spark: SparkSession, raw_dir: str) -> Data
     return exposure.exposure_correlation(listing_weather_exposure(spark, raw_dir))
 
 
+def new_review_rating_by_weather(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How guests rated stays between the snapshots, beside the weather of that time."""
+    return exposure.new_review_rating_by_weather(_warehouse(spark, raw_dir).eligible, listing_weather_exposure(spark, raw_dir))
+
+
 def location_clusters(spark: SparkSession, raw_dir: str, k: int = 8) -> DataFrame:
     rows = _warehouse(spark, raw_dir).star(latest=True, host=False, weather=False)
     return spatial.location_clusters(stored(rows.select("listing_id", "latitude", "longitude"), "located"), k=k)

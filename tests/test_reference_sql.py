@@ -87,6 +87,7 @@ CASES = {
     "comparable_listing_prices": (jobs.comparable_listing_prices, spatial.COMPARABLE_LISTING_PRICES_SQL),
     "listing_weather_exposure": (jobs.listing_weather_exposure, exposure.LISTING_WEATHER_EXPOSURE_SQL),
     "rating_change_weather_correlation": (jobs.rating_change_weather_correlation, exposure.EXPOSURE_CORRELATION_SQL),
+    "new_review_rating_by_weather": (jobs.new_review_rating_by_weather, exposure.NEW_REVIEW_RATING_BY_WEATHER_SQL),
     "weather_point_distance_bias": (jobs.weather_point_distance_bias, spatial.WEATHER_POINT_DISTANCE_BIAS_SQL),
     "listing_row_reconciliation": (jobs.listing_row_reconciliation, fact.LISTING_ROW_RECONCILIATION_SQL),
     "ingest_run": (jobs.ingest_run, ingest.INGEST_RUN_SQL),
