@@ -5,21 +5,23 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, takewhile
 
+import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
-REMEMBERED_BYTES = 96 << 20
-ENTRY_BYTES = 200
+REMEMBERED_BYTES = 128 << 20
+ENTRY_BYTES = 170
 
 #: A space before more white space or at the end: only there may a token reach past a space's left side.
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
 
-#: Leading western letters, with nothing behind them that could belong to the same word.
-_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])")
+#: Pieces divided behind leading western letters, unless something follows them that could belong to the same word.
+_DIVIDED = re.compile(r"(?: |\A)((?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F]))?+)([^ ]*+)")
 
 
 class PieceEncoder:
@@ -29,8 +31,10 @@ class PieceEncoder:
     ids of the pieces in a row are those of the text. Other texts are encoded in one go. Strings
     that look like special tokens are ordinary text.
 
-    Finding the words in a piece takes the library longer than encoding them. So a piece that begins
-    with plain letters is divided behind them, and they go to the vocabulary's model as one word.
+    Every different piece has a number, under which its ids are remembered. Finding the words in a
+    piece takes the library longer than encoding them. So a piece that begins with plain letters is
+    divided behind them: they go to the vocabulary's model as one word, once for all pieces that
+    begin with it.
     """
 
     def __init__(self, path: str) -> None:
@@ -39,63 +43,94 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words = Tokenizer(self.tokenizer.model)
-        self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        small, large, spaced = self._direct(["a", "A", " a"])
+        self.model = self.tokenizer.model
+        spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        #: How the vocabulary spells a space and the letters beyond ASCII.
+        self.spelled = {ord(c): spelling.pre_tokenize_str(c)[0][0] for c in " " + "".join(map(chr, range(0xC0, 0x100)))}
+        small, large, spaced = (self._direct([x])[0].tolist() for x in ("a", "A", " a"))
         self.lowers, self.drops_space = small == large, small == spaced
-        self.first: dict[str, bytes] = {}
-        self.rest: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
-        self.held_bytes = 0
+        self.forget()
 
     def forget(self) -> None:
         """Drop all remembered pieces."""
-        for known in (self.first, self.rest, self.tails):
-            known.clear()
+        number = count().__next__
+        #: Numbers of pieces, without their space, and of text that has none before it.
+        self.pieces: defaultdict[str, int] = defaultdict(number)
+        self.tails: defaultdict[str, int] = defaultdict(number)
+        #: Ids in a row; where those of each number begin, and how many they are.
+        self.ids = np.empty(0, "<u4")
+        self.starts = np.empty(0, np.int64)
+        self.sizes = np.empty(0, np.int64)
         self.held_bytes = 0
 
-    def _remember(self, known: dict[str, bytes], pieces: list[str], ids: list[bytes]) -> None:
-        known.update(zip(pieces, ids, strict=True))
-        self.held_bytes += sum(map(len, pieces)) + sum(map(len, ids)) + ENTRY_BYTES * len(pieces)
-
-    def _direct(self, texts: list[str], tokenizer: object = None) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _words(self, words: list[str], before: str) -> list[bytes]:
+    def _direct(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has."""
+        found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(x.ids for x in found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _words(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of western letters that follow a space."""
+        before = "" if self.drops_space else self.spelled[ord(" ")]
+        found = [self.model.tokenize(before + (w if w.isascii() else w.translate(self.spelled))) for w in words]
+        return np.array([token.id for tokens in found for token in tokens], "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of numbered pieces in a row, and how many each has."""
+        sizes = self.sizes[numbers]
+        at = np.repeat(self.starts[numbers] - np.cumsum(sizes) + sizes, sizes)
+        at += np.arange(len(at))
+        return self.ids[at], sizes
+
+    def _remember(self, numbers: Iterable[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        at = np.fromiter(numbers, np.int64)
+        self.starts[at] = len(self.ids) + np.cumsum(sizes) - sizes
+        self.sizes[at] = sizes
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _learn(self) -> None:
+        """Find the ids of everything that has been numbered since the last time."""
+        known, before = len(self.sizes), len(self.ids)
+        new = _numbered_since(self.pieces, known)
+        words, tails = zip(*_DIVIDED.findall(" ".join(new)), strict=True) if new else ((), ())
+        own = np.fromiter(new.values(), np.int64)
+        whole = {number: " " + piece for word, (piece, number) in zip(words, new.items(), strict=True) if not word}
         if self.lowers:
-            words = [w.lower() for w in words]
-        return self._direct(words if self.drops_space else [before + w for w in words], self.words)
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        words, tails, others = [], [], []
-        for piece in pieces:
-            if piece not in known:
-                if found := _WORD.match(piece):
-                    words.append(found[0])
-                    tails.append(piece[found.end() :])
-                else:
-                    others.append(piece)
-        new = list({t for t in tails if t not in self.tails})
-        self._remember(self.tails, new, self._direct(new))
-        whole = [ids + self.tails[tail] for tail, ids in zip(tails, self._words(words, before), strict=True)]
-        self._remember(known, [word + tail for word, tail in zip(words, tails, strict=True)], whole)
-        self._remember(known, others, self._direct([before + p for p in others]))
+            words = [*map(str.lower, words)]
+        first = np.fromiter(map(self.pieces.__getitem__, words), np.int64)
+        last = np.fromiter((self.tails[tail if word else ""] for word, tail in zip(words, tails, strict=True)), np.int64)
+        plain = {number: word for number, word in zip(first.tolist(), words, strict=True) if word and number >= known}
+        whole |= {number: tail for tail, number in _numbered_since(self.tails, known).items()}
+
+        more = np.zeros(len(self.pieces) + len(self.tails) - known, np.int64)
+        self.starts, self.sizes = np.concatenate([self.starts, more]), np.concatenate([self.sizes, more])
+        self._remember(plain, *self._words(plain.values()))
+        self._remember(whole, *self._direct(whole.values()))
+        divided = (own != first) & np.fromiter(map(bool, words), bool)
+        ids, sizes = self._joined(np.column_stack([first, last])[divided].ravel())
+        self._remember(own[divided], ids, sizes.reshape(-1, 2).sum(axis=1))
+        self.held_bytes += sum(map(len, chain(new, whole.values()))) + ENTRY_BYTES * len(more) + 4 * (len(self.ids) - before)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if self.held_bytes > REMEMBERED_BYTES:
             self.forget()
-        parts = [None if _IRREGULAR.search(x) else x.split(" ") for x in texts]
-        regular = [p for p in parts if p]
-        self._learn(self.first, {p[0] for p in regular}, "")
-        self._learn(self.rest, set(chain.from_iterable(p[1:] for p in regular)), " ")
-        ids = self.rest.__getitem__
+        parts = [[] if _IRREGULAR.search(x) else x.split(" ") for x in texts]
+        number = self.pieces.__getitem__
+        numbers = np.fromiter(chain.from_iterable((self.tails[p[0]], *map(number, p[1:])) for p in parts if p), np.int64)
+        self._learn()
+        ids, sizes = self._joined(numbers)
+        ends = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, parts)])].tolist()
         return [
-            self._direct([text])[0] if p is None else self.first[p[0]] + b"".join(map(ids, p[1:]))
-            for text, p in zip(texts, parts, strict=True)
+            ids[first:end].tobytes() if p else self._direct([text])[0].tobytes()
+            for text, p, first, end in zip(texts, parts, ends[:-1], ends[1:], strict=True)
         ]
 
 
+def _numbered_since(numbers: dict[str, int], first: int) -> dict[str, int]:
+    """The last entries, those with at least the given number, latest first."""
+    return dict(takewhile(lambda entry: entry[1] >= first, reversed(numbers.items())))
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
     """One encoder per Python worker and vocabulary."""

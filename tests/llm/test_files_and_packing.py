@@ -44,6 +44,19 @@ def test_words_encode_alike_whatever_surrounds_them(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in whole]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_each_word_is_encoded_once_until_forgotten(name, monkeypatch):
+    encoder, asked = PieceEncoder(tokenizer_path(name)), []
+    words = encoder._words
+    monkeypatch.setattr(encoder, "_words", lambda new, *more: asked.extend(new := list(new)) or words(new, *more))
+    texts = ["", "so one two, two. one", "so (two) one! été two;\nnew one", "so été, two"]
+    whole = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [encoder.encode(texts[:2]), encoder.encode(texts[2:])] == [whole[:2], whole[2:]]
+    assert sorted(asked) == ["one", "two", "été"]
+    encoder.forget()
+    assert encoder.encode(texts) == whole and len(asked) == 6
+
+
 def test_packing_places_every_id_once(spark):
     rows = pack(spark.createDataFrame(document_rows(TEXTS), DOCUMENTS).repartition(3), tokenizer_path("word_bpe_49k.json")).collect()
     ids, seen, used = ids_of("word_bpe_49k.json", 1), {}, {}
