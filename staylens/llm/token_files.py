@@ -25,6 +25,8 @@ from staylens.llm.tokens import encoded
 from staylens.session import new_run_dir
 
 FRAME_BYTES = 1 << 20
+#: Most memory in which a Python worker keeps the ids of words for the files it writes next.
+KEPT_BYTES = 320 << 20
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 ENTRY = struct.Struct("<III")
 FOOTER = struct.Struct("<IBI")
@@ -126,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
         task = TaskContext.get()
         path = f"{folder}/tokens-{task.partitionId():06d}-{task.taskAttemptId()}.zst"
         writer = None
-        for doc_id, ids in encoded(batches, tokenizer, end_id):
+        for doc_id, ids in encoded(batches, tokenizer, end_id, KEPT_BYTES):
             if doc_id is None:
                 raise ValueError("a document without doc_id cannot be written to a token file")
             writer = writer or TokenFileWriter(create(path), width)

@@ -5,17 +5,20 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, count, takewhile
+from itertools import batched, chain, compress, count, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 REMEMBERED_BYTES = 128 << 20
 ENTRY_BYTES = 170
+WORDS_AT_ONCE = 20_000
 
 #: A space before more white space or at the end: only there may a token reach past a space's left side.
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
@@ -43,12 +46,18 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        #: How the vocabulary spells a space and the letters beyond ASCII.
-        self.spelled = {ord(c): spelling.pre_tokenize_str(c)[0][0] for c in " " + "".join(map(chr, range(0xC0, 0x100)))}
+        #: The vocabulary's model without its search for words: they come spelled its way, in lines, with a comma between them.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        (self.comma,) = self.model.encode(",").ids
+        letters = " " + "".join(map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x100)]))
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(letters)[0][0]
+        spelling = dict(zip(letters.encode(), spelled, strict=True))
+        #: How the vocabulary spells each byte of such a text.
+        self.spelling = "".join(spelling.get(byte, chr(byte)) for byte in range(256))
         small, large, spaced = (self._direct([x])[0].tolist() for x in ("a", "A", " a"))
         self.lowers, self.drops_space = small == large, small == spaced
+        self.most_bytes = REMEMBERED_BYTES
         self.forget()
 
     def forget(self) -> None:
@@ -70,9 +79,13 @@ class PieceEncoder:
 
     def _words(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words of western letters that follow a space."""
-        before = "" if self.drops_space else self.spelled[ord(" ")]
-        found = [self.model.tokenize(before + (w if w.isascii() else w.translate(self.spelled))) for w in words]
-        return np.array([token.id for tokens in found for token in tokens], "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+        before = "" if self.drops_space else " "
+        texts = ("".join([f"{before}{w}\n,\n" for w in part]) for part in batched(words, WORDS_AT_ONCE))
+        spelled = (charmap_decode(x.encode(), "strict", self.spelling)[0] for x in texts)
+        found = [np.array(self.model.encode_batch_fast([x])[0].ids, "<u4") for x in spelled]
+        ids = np.concatenate([np.empty(0, "<u4"), *found])
+        ends = ids == self.comma
+        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
     def _joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of numbered pieces in a row, and how many each has."""
@@ -112,18 +125,23 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if self.held_bytes > REMEMBERED_BYTES:
+        if self.held_bytes > self.most_bytes:
             self.forget()
-        parts = [[] if _IRREGULAR.search(x) else x.split(" ") for x in texts]
-        number = self.pieces.__getitem__
-        numbers = np.fromiter(chain.from_iterable((self.tails[p[0]], *map(number, p[1:])) for p in parts if p), np.int64)
+        regular = [not _IRREGULAR.search(x) for x in texts]
+        parts = pc.split_pattern(pa.array(compress(texts, regular), pa.large_string()), " ")
+        bounds, pieces = parts.offsets.to_numpy(), parts.values
+        spaced = np.ones(len(pieces), bool)
+        spaced[bounds[:-1]] = False
+        numbers = np.empty(len(pieces), np.int64)
+        for own, known in ((~spaced, self.tails), (spaced, self.pieces)):
+            found = pieces.filter(pa.array(own)).dictionary_encode()
+            different = found.dictionary.to_numpy(zero_copy_only=False)
+            numbers[own] = np.fromiter(map(known.__getitem__, different), np.int64, len(different))[found.indices.to_numpy()]
         self._learn()
         ids, sizes = self._joined(numbers)
-        ends = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, parts)])].tolist()
-        return [
-            ids[first:end].tobytes() if p else self._direct([text])[0].tobytes()
-            for text, p, first, end in zip(texts, parts, ends[:-1], ends[1:], strict=True)
-        ]
+        ends = np.append(0, np.cumsum(sizes))[bounds]
+        found = (ids[first:end].tobytes() for first, end in pairwise(ends.tolist()))
+        return [next(found) if whole else self._direct([text])[0].tobytes() for text, whole in zip(texts, regular, strict=True)]
 
 
 def _numbered_since(numbers: dict[str, int], first: int) -> dict[str, int]:
@@ -142,13 +160,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[object, bytes]]:
+def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int, kept_bytes: int = 0) -> Iterator[tuple[object, bytes]]:
     """(doc_id, ids) of every row of doc_id and text, each ended by `end_id`; a null text is empty.
 
-    The remembered pieces go with the last row, as the Python worker lives on for other tasks.
+    The Python worker lives on for other tasks. The next one finds the remembered pieces again if they
+    take no more than `kept_bytes`; otherwise they go with the last row.
     """
     end = array("I", [end_id]).tobytes()
-    encode = encoder(path).encode
+    own = encoder(path)
+    own.most_bytes = max(REMEMBERED_BYTES, kept_bytes)
     for rows in batches:
         ids, texts = rows.column("doc_id").to_pylist(), rows.column("text")
         sizes = texts.cast(pa.large_string()).fill_null("")
@@ -157,7 +177,8 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
         for i, length in enumerate(lengths):
             size += length
             if size >= SLICE_BYTES or i + 1 == len(lengths):
-                for doc_id, own in zip(ids[first : i + 1], encode(sizes.slice(first, i + 1 - first).to_pylist()), strict=True):
-                    yield doc_id, own + end
+                for doc_id, found in zip(ids[first : i + 1], own.encode(sizes.slice(first, i + 1 - first).to_pylist()), strict=True):
+                    yield doc_id, found + end
                 first, size = i + 1, 0
-    encoder(path).forget()
+    if own.held_bytes > kept_bytes:
+        own.forget()

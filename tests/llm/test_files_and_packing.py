@@ -14,7 +14,7 @@ import pytest
 from staylens.llm import warc
 from staylens.llm.packing import pack, sequence_at
 from staylens.llm.token_files import TokenFile, TokenFileWriter, read_token_files, write_token_files
-from staylens.llm.tokens import PieceEncoder, tokenizer_path
+from staylens.llm.tokens import PieceEncoder, encoded, encoder, tokenizer_path
 from tests.llm.rows import DOCUMENTS, ODD_TEXTS, document_rows, prose
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
@@ -57,6 +57,19 @@ def test_each_word_is_encoded_once_until_forgotten(name, monkeypatch):
     assert encoder.encode(texts) == whole and len(asked) == 6
 
 
+def test_next_task_finds_the_words_of_the_last_one_only_where_asked(monkeypatch):
+    path = tokenizer_path("byte_bpe_50k.json")
+    own, asked = encoder(path), []
+    own.forget()
+    words = own._words
+    monkeypatch.setattr(own, "_words", lambda new: asked.extend(new := list(new)) or words(new))
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["so one two", None]})
+    found = [list(encoded(iter([rows]), path, 2, kept)) for kept in (1 << 20, 1 << 20, 0, 0)]
+    whole = [np.array([*own.tokenizer.encode(x, add_special_tokens=False).ids, 2], "<u4").tobytes() for x in ("so one two", "")]
+    assert found == [[(1, whole[0]), (2, whole[1])]] * 4
+    assert sorted(asked) == ["one", "one", "two", "two"] and not own.held_bytes
+
+
 def test_packing_places_every_id_once(spark):
     rows = pack(spark.createDataFrame(document_rows(TEXTS), DOCUMENTS).repartition(3), tokenizer_path("word_bpe_49k.json")).collect()
     ids, seen, used = ids_of("word_bpe_49k.json", 1), {}, {}
