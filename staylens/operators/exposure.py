@@ -101,9 +101,9 @@ periods AS ({_snapshot_latest_sql()}
     SELECT j.id AS listing_id, j.last_scraped AS from_date, s.last_scraped AS to_date,
            s.review_scores_rating - j.review_scores_rating AS rating_change
     FROM june j JOIN sept s ON j.id = s.id WHERE s.last_scraped > j.last_scraped)
-SELECT p.listing_id, from_date, to_date, point_latitude, point_longitude, count(d.date) AS days, avg(temp_mean_c) AS mean_temp_c,
-       sum(precipitation_sum_mm) AS precipitation_mm, count(*) FILTER (WHERE precipitation_sum_mm > 0) AS wet_days,
-       sum(sunshine_duration_s / 3600) AS sunshine_hours, rating_change
+SELECT p.listing_id, from_date, to_date, point_latitude, point_longitude, count(d.date) AS days, round(sum(temp_mean_c), 9) / count(temp_mean_c) AS mean_temp_c,
+       round(sum(precipitation_sum_mm), 9) AS precipitation_mm, count(*) FILTER (WHERE precipitation_sum_mm > 0) AS wet_days,
+       round(sum(sunshine_duration_s / 3600), 9) AS sunshine_hours, rating_change
 FROM periods p JOIN near n ON p.listing_id = n.listing_id
 LEFT JOIN daily d ON d.latitude = point_latitude AND d.longitude = point_longitude AND d.date > from_date AND d.date <= to_date
 GROUP BY ALL"""
